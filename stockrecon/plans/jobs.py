@@ -334,7 +334,7 @@ def lines_with_book_rows(spark: SparkSession, folder: str) -> DataFrame:
 def lines_not_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Count lines whose key no correction holds."""
     run = FirstRun(spark, folder)
-    return reconcile.exclude_corrected(run.counts, run.corrections)
+    return reconcile.exclude_corrected(run.counts, run.corrections).select(*cnt.COUNT_COLUMNS)
 
 
 def unbalanced_lines(spark: SparkSession, folder: str) -> DataFrame:
