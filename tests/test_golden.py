@@ -41,4 +41,5 @@ def test_golden_rejects_and_recounts(spark, tmp_folder):
 def test_golden_unmatched_causes(spark, tmp_folder):
     folder = write_inputs(spark, tmp_folder)
     causes = {r.sku: r.cause for r in jobs.unmatched_lines_explained(spark, folder).collect()}
-    assert causes == {"D": "no_snapshot", "E": "no_meta", "H": "not_on_books"}
+    # D2 has a depot-00 snapshot (the F row), so D is simply not on the books that day.
+    assert causes == {"D": "not_on_books", "E": "no_meta", "H": "not_on_books"}
