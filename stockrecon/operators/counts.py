@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.functions import calendar_day, canonical_sku, timestamp_to_seconds
-from stockrecon.operators.joins import bounded_broadcast, first_wins, null_reason
+from stockrecon.operators.joins import first_wins, null_reason
 from stockrecon.schemas import COUNTS_REQUIRED, LINE_KEY
 
 COUNT_COLUMNS = ["sku", "qty", "location", "section", "site", "counted_at", "modified_at",
@@ -27,14 +27,14 @@ def flatten_counts(raw: DataFrame, products: DataFrame, sites: DataFrame,
                    users: DataFrame) -> DataFrame:
     """Resolve product, site and user ids with left joins; unmatched ids give NULL.
 
-    Sites and users are small lookup tables, broadcast after a size check.  The catalog
-    join is left to the planner: it is broadcast at runtime when small, otherwise a
-    partitioned join whose hot product ids adaptive execution splits.
+    No broadcast is forced: the planner broadcasts a lookup whose Parquet size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (sites and users always are), and adaptive
+    execution re-checks sizes at runtime.  A catalog too large to broadcast is joined by
+    partition, and adaptive execution splits the partitions of hot product ids.
     """
     prod = product_skus(products).withColumnRenamed("id", "__pid")
-    site = bounded_broadcast(sites.select(F.col("id").alias("__sid"), F.col("nome").alias("site")))
-    user = bounded_broadcast(
-        users.select(F.col("id").alias("__uid"), F.col("username").alias("counted_by")))
+    site = sites.select(F.col("id").alias("__sid"), F.col("nome").alias("site"))
+    user = users.select(F.col("id").alias("__uid"), F.col("username").alias("counted_by"))
     return (
         raw.join(prod, raw.id_prod == prod.__pid, "left")
         .join(site, raw.id_sede == site.__sid, "left")
@@ -108,8 +108,7 @@ def orphan_count_rows(raw: DataFrame, products: DataFrame, sites: DataFrame,
     def known(df, alias):
         return df.select(F.col("id").alias(alias), F.lit(True).alias(alias + "_hit"))
 
-    p, s, u = known(products, "__p"), bounded_broadcast(known(sites, "__s")), \
-        bounded_broadcast(known(users, "__u"))
+    p, s, u = known(products, "__p"), known(sites, "__s"), known(users, "__u")
     flagged = (
         raw.select("id", "id_prod", "id_sede", "id_user")
         .join(p, F.col("id_prod") == F.col("__p"), "left")

@@ -48,15 +48,17 @@ def unseen_files(listed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def sheet_headers(sheet_rows: DataFrame) -> DataFrame:
-    """Per workbook path, its row-1 headers made distinct ('.1', '.2' on repeats)."""
+    """Per workbook path, its row-1 headers made distinct ('.1', '.2' on repeats).
+
+    A decoded sheet holds one row per (path, row_number), so this is one row per file.
+    """
     return (sheet_rows.where(F.col("row_number") == 1)
-            .select("path", distinct_headers("cells").alias("headers"))
-            .dropDuplicates(["path"]))
+            .select("path", distinct_headers("cells").alias("headers")))
 
 
 def data_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Data rows (row_number > 1); copies of one (path, row_number) collapse to one."""
-    return sheet_rows.where(F.col("row_number") > 1).dropDuplicates(["path", "row_number"])
+    """Data rows: every sheet row below the header."""
+    return sheet_rows.where(F.col("row_number") > 1)
 
 
 def require_columns(files: DataFrame, sheet_rows: DataFrame,

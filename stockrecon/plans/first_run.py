@@ -1,9 +1,16 @@
-"""The state one run produces from empty tables, as lazy DataFrames.
+"""The state one run produces from empty tables.
 
 Used by the read-only jobs: the counts, book-stock, corrections and metadata tables a
-run would store, computed directly from the inputs without writing anything.  The
-stored ledger and metadata inputs are honoured (files already in the ledger are skipped,
-stored metadata is kept and only backfilled).
+run would store, derived from the inputs.  The stored ledger and metadata inputs are
+honoured (files already in the ledger are skipped, stored metadata is kept and only
+backfilled).
+
+With ``materialize=True`` the counts table is written once to a fresh folder under the
+session's checkpoint directory and read back, as a real run stores it: the deduplicated
+counts feed the report lines, the site totals and the metadata backfill, and without the
+written table each of those would repeat the resolve-validate-dedup shuffle over all
+count rows.  The written table also cuts lineage and gives adaptive execution exact
+sizes.  The other state tables are read once by the report and stay lazy.
 """
 
 from __future__ import annotations
@@ -12,25 +19,30 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockrecon.config import DEFAULT_RULES, ReconcileRules
+from stockrecon.config import DEFAULT_RULES, ReconcileRules, new_work_dir
 from stockrecon.operators import catalog, counts as cnt, reconcile
 from stockrecon.plans import ingest
-from stockrecon.schemas import BOOK_STOCK, CORRECTIONS, COUNTS
 from stockrecon.sources.tables import Inputs
 
 
 class FirstRun:
-    """Lazily derived state tables and report for one input folder."""
+    """Derived state tables and report for one input folder."""
 
     def __init__(self, spark: SparkSession, folder: str,
-                 rules: ReconcileRules = DEFAULT_RULES, loaded_at=None):
+                 rules: ReconcileRules = DEFAULT_RULES, loaded_at=None,
+                 materialize: bool = False):
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.rules = rules
         self.loaded_at = loaded_at
+        self.work = new_work_dir(spark, "first-run") if materialize else None
 
-    def _empty(self, schema) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.work is None:
+            return df
+        path = f"{self.work}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def flat_counts(self) -> DataFrame:
@@ -44,30 +56,29 @@ class FirstRun:
     @cached_property
     def counts_stage(self) -> ingest.IngestResult:
         i = self.inputs
-        return ingest.counts_stage(i.raw_counts, i.products, i.sites, i.users,
-                                   self._empty(COUNTS))
+        return ingest.counts_stage(i.raw_counts, i.products, i.sites, i.users, None)
 
-    @property
+    @cached_property
     def counts(self) -> DataFrame:
-        return self.counts_stage.new_rows
+        return self._keep("counts", self.counts_stage.new_rows)
 
     @cached_property
     def book_stage(self) -> ingest.IngestResult:
         i = self.inputs
-        return ingest.book_stock_stage(i.landing, i.sheet_rows, i.ledger,
-                                       self._empty(BOOK_STOCK), self.rules, self.loaded_at)
+        return ingest.book_stock_stage(i.landing, i.sheet_rows, i.ledger, None, self.rules,
+                                       self.loaded_at)
 
-    @property
+    @cached_property
     def book_stock(self) -> DataFrame:
         return self.book_stage.new_rows
 
     @cached_property
     def corrections_stage(self) -> ingest.IngestResult:
         i = self.inputs
-        return ingest.corrections_stage(i.landing, i.sheet_rows, i.ledger,
-                                        self._empty(CORRECTIONS), self.rules, self.loaded_at)
+        return ingest.corrections_stage(i.landing, i.sheet_rows, i.ledger, None, self.rules,
+                                        self.loaded_at)
 
-    @property
+    @cached_property
     def corrections(self) -> DataFrame:
         return self.corrections_stage.new_rows
 

@@ -32,13 +32,18 @@ def _checked_files(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
     return sheets.file_checks(sheets.unseen_files(listed, ledger), sheet_rows, rules)
 
 
+def new_keys(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
+    """Rows whose key is not stored yet; with nothing stored, all of them."""
+    return rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
+
+
 def _ledger_rows(accepted: DataFrame, kind: str, loaded_at) -> DataFrame:
     return accepted.select(F.lit(kind).alias("kind"), "file_name",
                            load_timestamp(loaded_at).alias("loaded_at")).distinct()
 
 
 def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
-                     stored_book: DataFrame, rules: ReconcileRules = DEFAULT_RULES,
+                     stored_book: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
                      loaded_at=None) -> IngestResult:
     """New dated book-stock rows from unseen, valid workbooks (first row per key wins).
 
@@ -50,7 +55,7 @@ def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFram
     rows = sheets.book_rows_checked(accepted, sheet_rows, rules)
     valid = rows.where(F.col("reason").isNull())
     winners = sheets.book_stock_first_wins(valid).select(*BOOK_KEY, "qty")
-    new = winners.join(stored_book.select(*BOOK_KEY), BOOK_KEY, "left_anti")
+    new = new_keys(winners, stored_book, BOOK_KEY)
     return IngestResult(
         new_rows=new.select("sku", "stock_date", "qty", "depot"),
         rejected_rows=sheets.rejected_sheet_rows(rows, "book_stock"),
@@ -60,13 +65,13 @@ def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFram
 
 
 def corrections_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
-                      stored: DataFrame, rules: ReconcileRules = DEFAULT_RULES,
+                      stored: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
                       loaded_at=None) -> IngestResult:
     """New line keys flagged as resolved in unseen, valid reviewed workbooks."""
     checks = _checked_files(listing, sheet_rows, ledger, REVIEW_KIND, rules)
     accepted = sheets.accepted_files(checks, REVIEW_KIND)
     rows = sheets.correction_rows_checked(accepted, sheet_rows, rules)
-    new = sheets.correction_keys(rows).join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+    new = new_keys(sheets.correction_keys(rows), stored, LINE_KEY)
     return IngestResult(
         new_rows=new.select(*LINE_KEY, load_timestamp(loaded_at).alias("loaded_at"),
                             F.lit(None).cast("string").alias("note")),
@@ -77,11 +82,11 @@ def corrections_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFra
 
 
 def counts_stage(raw: DataFrame, products: DataFrame, sites: DataFrame, users: DataFrame,
-                 stored: DataFrame) -> IngestResult:
+                 stored: DataFrame | None) -> IngestResult:
     """New count lines: resolved, validated, lowest id per line key, keys not yet stored."""
     flat = cnt.flatten_counts(raw, products, sites, users)
     winners = cnt.first_wins_dedup(cnt.conform_to_schema(flat))
-    new = winners.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+    new = new_keys(winners, stored, LINE_KEY)
     return IngestResult(new_rows=new.select(*cnt.COUNT_COLUMNS),
                         rejected_rows=cnt.rejected_counts(flat))
 

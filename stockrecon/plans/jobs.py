@@ -65,13 +65,13 @@ def description_previews(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
     """Book quantity minus counted site total for every count line."""
-    return FirstRun(spark, folder).lines.select(
+    return FirstRun(spark, folder, materialize=True).lines.select(
         *LINE_KEY, fx.signed_discrepancy("book_qty", "counted_total").alias("discrepancy"))
 
 
 def metadata_load_times(spark: SparkSession, folder: str) -> DataFrame:
     """Load time stamped on the metadata rows a backfill adds."""
-    return FirstRun(spark, folder).meta_added.select("sku", "loaded_at")
+    return FirstRun(spark, folder, materialize=True).meta_added.select("sku", "loaded_at")
 
 # ------------------------------------------------------------------ counts
 
@@ -115,28 +115,28 @@ def recounts_ignored(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Counted quantity per SKU and site."""
-    return cnt.site_totals(FirstRun(spark, folder).counts)
+    return cnt.site_totals(FirstRun(spark, folder, materialize=True).counts)
 
 
 def lines_with_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every count line with its SKU's total at its site."""
-    return reconcile.attach_site_totals(FirstRun(spark, folder).counts).select(
+    return reconcile.attach_site_totals(FirstRun(spark, folder, materialize=True).counts).select(
         *LINE_KEY, "qty", "counted_total")
 
 
 def progress_by_counter(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, quantity and distinct SKUs per site, day and counter."""
-    return cnt.counting_progress(FirstRun(spark, folder).counts)
+    return cnt.counting_progress(FirstRun(spark, folder, materialize=True).counts)
 
 
 def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Count lines with a negative or implausibly high quantity."""
-    return reconcile.qty_outlier_lines(FirstRun(spark, folder).counts)
+    return reconcile.qty_outlier_lines(FirstRun(spark, folder, materialize=True).counts)
 
 
 def distinct_skus_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct counted SKUs per site."""
-    return reconcile.approx_distinct_skus_per_site(FirstRun(spark, folder).counts)
+    return reconcile.approx_distinct_skus_per_site(FirstRun(spark, folder, materialize=True).counts)
 
 
 def counts_in_ranges(spark: SparkSession, folder: str, ranges: int = 8) -> DataFrame:
@@ -150,25 +150,25 @@ def counts_in_ranges(spark: SparkSession, folder: str, ranges: int = 8) -> DataF
 
 def counted_skus_without_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Counted SKUs with no stored metadata."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return catalog.missing_meta_skus(run.counts, run.inputs.known_meta)
 
 
 def catalog_hits_for_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog products whose current or old code is a counted SKU lacking metadata."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     wanted = catalog.missing_meta_skus(run.counts, run.inputs.known_meta)
     return catalog.lookup_by_either_code(run.inputs.products, wanted)
 
 
 def metadata_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Metadata rows a backfill appends for counted SKUs lacking them."""
-    return FirstRun(spark, folder).meta_added.select("sku", "alt_code", "description")
+    return FirstRun(spark, folder, materialize=True).meta_added.select("sku", "alt_code", "description")
 
 
 def skus_still_without_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Counted SKUs still lacking metadata after the backfill, with the cause."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return catalog.unresolved_meta_skus(run.counts, run.meta, run.inputs.products)
 
 
@@ -310,89 +310,89 @@ def ledger_vs_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 def report(spark: SparkSession, folder: str) -> DataFrame:
     """The discrepancy report of a first run."""
-    return FirstRun(spark, folder).report
+    return FirstRun(spark, folder, materialize=True).report
 
 
 def report_all_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every count line in report columns, balanced and corrected lines included."""
-    return reconcile.report_projection(FirstRun(spark, folder).lines)
+    return reconcile.report_projection(FirstRun(spark, folder, materialize=True).lines)
 
 
 def lines_with_meta(spark: SparkSession, folder: str) -> DataFrame:
     """Every count line with its metadata SKU, alternative code and description."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return reconcile.enrich_with_meta(run.counts, run.meta).select(
         *LINE_KEY, "meta_sku", "alt_code", "description")
 
 
 def lines_with_book_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every count line with its matched book row (NULL without one)."""
-    return FirstRun(spark, folder).lines.select(
+    return FirstRun(spark, folder, materialize=True).lines.select(
         *LINE_KEY, "counted_at", "book_qty", "depot", "stock_date")
 
 
 def lines_not_corrected(spark: SparkSession, folder: str) -> DataFrame:
     """Count lines whose key no correction holds."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return reconcile.exclude_corrected(run.counts, run.corrections).select(*cnt.COUNT_COLUMNS)
 
 
 def unbalanced_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Count lines whose total differs from the book or that have no book row."""
-    return reconcile.discrepancy_filter(FirstRun(spark, folder).lines).select(
+    return reconcile.discrepancy_filter(FirstRun(spark, folder, materialize=True).lines).select(
         *LINE_KEY, "counted_total", "book_qty")
 
 
 def report_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """The report with a blank flag column in front."""
-    return reconcile.review_sheet(FirstRun(spark, folder).report)
+    return reconcile.review_sheet(FirstRun(spark, folder, materialize=True).report)
 
 
 def report_by_site(spark: SparkSession, folder: str) -> DataFrame:
     """Report summary per site."""
-    return reconcile.discrepancy_summary_by_site(FirstRun(spark, folder).report)
+    return reconcile.discrepancy_summary_by_site(FirstRun(spark, folder, materialize=True).report)
 
 
 def report_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Report summary per counting day."""
-    return reconcile.discrepancy_by_day(FirstRun(spark, folder).report)
+    return reconcile.discrepancy_by_day(FirstRun(spark, folder, materialize=True).report)
 
 
 def largest_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, the ten SKUs with the largest absolute discrepancy."""
-    return reconcile.top_discrepant_skus(FirstRun(spark, folder).report)
+    return reconcile.top_discrepant_skus(FirstRun(spark, folder, materialize=True).report)
 
 
 def discrepancy_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per site, approximate median and 90th percentile of |discrepancy|."""
-    return reconcile.approx_discrepancy_quantiles(FirstRun(spark, folder).report)
+    return reconcile.approx_discrepancy_quantiles(FirstRun(spark, folder, materialize=True).report)
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable 5% sample of report lines for a physical audit."""
-    return reconcile.audit_sample_lines(FirstRun(spark, folder).report)
+    return reconcile.audit_sample_lines(FirstRun(spark, folder, materialize=True).report)
 
 
 def unmatched_lines_explained(spark: SparkSession, folder: str) -> DataFrame:
     """Why each reported line without a book figure has none."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return reconcile.unmatched_count_lines(run.report, run.meta, run.book_stock)
 
 
 def book_rows_never_counted(spark: SparkSession, folder: str) -> DataFrame:
     """Book-stock rows no count line reaches."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return reconcile.uncounted_book_stock(run.counts, run.meta, run.book_stock)
 
 
 def snapshot_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Book rows on file against count lines needing them, per day and depot."""
-    run = FirstRun(spark, folder)
+    run = FirstRun(spark, folder, materialize=True)
     return reconcile.snapshot_coverage(run.counts, run.book_stock)
 
 
 def review_column_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Column widths of the review workbook."""
     from stockrecon.operators.review import column_widths
-    return column_widths(reconcile.review_sheet(FirstRun(spark, folder).report),
+    return column_widths(reconcile.review_sheet(FirstRun(spark, folder, materialize=True).report),
                          ["Corretto"] + [h for _, h in REPORT_COLUMNS])
