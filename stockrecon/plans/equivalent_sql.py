@@ -356,3 +356,11 @@ WHERE l.kind = 'ts_by_date'
   AND d.cells[list_position(h.headers, 'Codice articolo')] IS NOT NULL
   AND d.cells[list_position(h.headers, 'Giac.att.1')] IS NOT NULL
   AND d.cells[list_position(h.headers, 'Dep')] IS NOT NULL""")
+
+# A full run against the given ledger and stored metadata reports what a first run does.
+RECONCILE_RUN_SQL = DISCREPANCY_REPORT_SQL
+# A reset starts with no ledger and no stored metadata.
+FULL_REFRESH_SQL = (FIRST_RUN
+                    .replace("FROM loaded_files f", "FROM (SELECT * FROM loaded_files WHERE false) f")
+                    .replace("FROM known_meta", "FROM (SELECT * FROM known_meta WHERE false)")
+                    + "SELECT * FROM report")
