@@ -78,3 +78,34 @@ def scratch_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the scratch root for one run's tables."""
     return f"{scratch_root(spark)}/stockrecon/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, module) -> None:
+    """Make a Python package importable in executor Python workers (once per session).
+
+    Jobs that run Python on executors (workbook decoding and writing) need the package
+    there.  When it is not installed on the executors, a zip of it is written to the
+    shared scratch folder and added with ``addPyFile``.
+    """
+    import importlib
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    name = module.__name__.split(".")[0]
+    key = (sc.applicationId, name)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(importlib.import_module(name).__file__)
+    target = new_work_dir(spark, f"pyfiles-{name}")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError(f"install {name} on the executors; cannot ship it to {target}")
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, name), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,6 +54,27 @@ class Sources:
                    listing=lambda: i.landing, sheet_rows=lambda: i.sheet_rows)
 
 
+def landing_sources(spark: SparkSession, root: str, base: Sources | None = None) -> Sources:
+    """Sources whose workbooks come from real landing folders under ``root``.
+
+    The listing and the decoded sheet rows replace those of ``base`` (other inputs are
+    kept); decoding runs only when a workbook stage reads the sheet rows.
+    """
+    from stockrecon.sources import workbooks
+
+    def listing():
+        return workbooks.list_landing(spark, root)
+
+    def sheet_rows():
+        return workbooks.sheet_rows_of(workbooks.read_landing_workbooks(spark, root))
+
+    if base is None:
+        def none():
+            raise ValueError("this source was not given")
+        base = Sources(none, none, none, none, none, none)
+    return replace(base, listing=listing, sheet_rows=sheet_rows)
+
+
 def _log(store: StateStore, stage: str, **metrics) -> None:
     rows = [(stage, k, int(v or 0)) for k, v in metrics.items()]
     store.spark.createDataFrame(rows, "stage string, metric string, value bigint") \

@@ -33,3 +33,19 @@ def refresh_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A reset: every state table rebuilt from the inputs alone, then the report."""
     return pipelines.full_refresh(spark, Sources.from_folder(spark, folder),
                                   new_work_dir(spark, "refresh"))
+
+
+def export_report_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Report, then write it as review workbooks per site plus a Parquet table.
+
+    Returns the manifest of written workbooks (site, part, file_name, path, rows).
+    """
+    from stockrecon.sources.workbooks import export_review_workbooks
+
+    report = pipelines.reconcile_run(seeded_store(spark, folder),
+                                     Sources.from_folder(spark, folder))
+    manifest_dir = new_work_dir(spark, "review-export")
+    manifest = export_review_workbooks(report, manifest_dir)
+    path = f"{manifest_dir}/manifest"
+    manifest.write.parquet(path)
+    return spark.read.parquet(path)
