@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from stockrecon.schemas import STATE_TABLES
@@ -40,15 +41,51 @@ class StateStore:
         schema = schema if schema is not None else STATE_TABLES.get(name)
         if self.exists(name):
             try:
-                reader = self.spark.read
-                return reader.schema(schema).parquet(self.path(name)) if schema is not None \
-                    else reader.parquet(self.path(name))
+                df = self.spark.read.parquet(self.path(name))
+                return df.select(*schema.fieldNames()) if schema is not None else df
             except AnalysisException:
                 pass
         if schema is None:
             raise ValueError(f"no stored table {name!r} and no schema to give it")
         return self.spark.createDataFrame([], schema)
 
+    def read_all(self, name: str) -> DataFrame | None:
+        """The stored table with every column it was written with (None if absent)."""
+        if not self.exists(name):
+            return None
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return None
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: int, key: list[str]) -> None:
+        """Append one micro-batch's rows under partition ``ingest_batch=<id>``.
+
+        Rows whose key an earlier attempt of the same batch already stored are skipped,
+        so replaying a batch after a failure completes it without duplicates and without
+        deleting anything.
+        """
+        schema = STATE_TABLES.get(name)
+        cols = schema.fieldNames() if schema is not None else list(df.columns)
+        rows = df.select(*cols)
+        stored = self.read_all(name)
+        if stored is not None and "ingest_batch" in stored.columns:
+            done = stored.where(F.col("ingest_batch") == F.lit(int(batch_id))).select(*key)
+            rows = rows.join(done, key, "left_anti")
+        (rows.withColumn("ingest_batch", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("append").partitionBy("ingest_batch").parquet(self.path(name)))
+
+    def before_batch(self, name: str, batch_id: int) -> DataFrame:
+        """The stored table without rows of ``batch_id``: the state the batch started from,
+        also when the batch is replayed after a partial attempt."""
+        df = self.read_all(name)
+        if df is None:
+            return self.read(name)
+        if "ingest_batch" in df.columns:
+            df = df.where(F.col("ingest_batch") != F.lit(int(batch_id)))
+        schema = STATE_TABLES.get(name)
+        return df.select(*schema.fieldNames()) if schema is not None else df
+
     def append(self, name: str, df: DataFrame) -> None:
         schema = STATE_TABLES.get(name)
         out = df.select(*schema.fieldNames()) if schema is not None else df
