@@ -364,3 +364,19 @@ FULL_REFRESH_SQL = (FIRST_RUN
                     .replace("FROM loaded_files f", "FROM (SELECT * FROM loaded_files WHERE false) f")
                     .replace("FROM known_meta", "FROM (SELECT * FROM known_meta WHERE false)")
                     + "SELECT * FROM report")
+
+SKU_CODE_LINEAGE_SQL = """
+WITH RECURSIVE
+links AS (
+  SELECT cod AS a, old_cod AS b FROM product_catalog
+  WHERE cod IS NOT NULL AND old_cod IS NOT NULL AND cod <> old_cod
+  UNION SELECT old_cod, cod FROM product_catalog
+  WHERE cod IS NOT NULL AND old_cod IS NOT NULL AND cod <> old_cod),
+codes AS (
+  SELECT cod AS code FROM product_catalog WHERE cod IS NOT NULL
+  UNION SELECT old_cod FROM product_catalog WHERE old_cod IS NOT NULL),
+reach(code, other) AS (
+  SELECT code, code FROM codes
+  UNION SELECT r.code, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT code, min(other) AS lineage, count(DISTINCT other) AS group_size
+FROM reach GROUP BY code"""

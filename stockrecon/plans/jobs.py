@@ -396,3 +396,9 @@ def review_column_widths(spark: SparkSession, folder: str) -> DataFrame:
     from stockrecon.operators.review import column_widths
     return column_widths(reconcile.review_sheet(FirstRun(spark, folder, materialize=True).report),
                          ["Corretto"] + [h for _, h in REPORT_COLUMNS])
+
+
+def code_lineages(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes grouped into lineages across recodings of any length."""
+    from stockrecon.operators.lineage import sku_code_lineage
+    return sku_code_lineage(Inputs(spark, folder).products)
