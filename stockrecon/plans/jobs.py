@@ -402,3 +402,10 @@ def code_lineages(spark: SparkSession, folder: str) -> DataFrame:
     """Codes grouped into lineages across recodings of any length."""
     from stockrecon.operators.lineage import sku_code_lineage
     return sku_code_lineage(Inputs(spark, folder).products)
+
+
+def resolve_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that reviewers mark each current report line resolved."""
+    from stockrecon.operators.review_model import correction_likelihood
+    run = FirstRun(spark, folder, materialize=True)
+    return correction_likelihood(run.inputs.landing, run.inputs.sheet_rows, run.report)
