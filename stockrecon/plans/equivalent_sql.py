@@ -380,3 +380,37 @@ reach(code, other) AS (
   UNION SELECT r.code, l.b FROM reach r JOIN links l ON l.a = r.other)
 SELECT code, min(other) AS lineage, count(DISTINCT other) AS group_size
 FROM reach GROUP BY code"""
+
+# Review workbook column widths: 2 + max(header length, longest value as text).
+COLUMN_WIDTHS_SQL = _q("""
+SELECT CAST(0 AS INTEGER) AS position, 'Corretto' AS header, CAST(greatest(coalesce(max(length('')), 0), 8) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(1 AS INTEGER) AS position, 'sku' AS header, CAST(greatest(coalesce(max(length(sku)), 0), 3) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(2 AS INTEGER) AS position, 'uf_cod' AS header, CAST(greatest(coalesce(max(length(alt_code)), 0), 6) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(3 AS INTEGER) AS position, 'descrizione' AS header, CAST(greatest(coalesce(max(length(description)), 0), 11) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(4 AS INTEGER) AS position, 'qta_rilevata' AS header, CAST(greatest(coalesce(max(length(CAST(counted_qty AS VARCHAR))), 0), 12) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(5 AS INTEGER) AS position, 'totale_qta_rilevata' AS header, CAST(greatest(coalesce(max(length(CAST(counted_total AS VARCHAR))), 0), 19) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(6 AS INTEGER) AS position, 'qta_ts' AS header, CAST(greatest(coalesce(max(length(CAST(book_qty AS VARCHAR))), 0), 6) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(7 AS INTEGER) AS position, 'discrepanza' AS header, CAST(greatest(coalesce(max(length(CAST(discrepancy AS VARCHAR))), 0), 11) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(8 AS INTEGER) AS position, 'sede' AS header, CAST(greatest(coalesce(max(length(site)), 0), 4) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(9 AS INTEGER) AS position, 'luogo' AS header, CAST(greatest(coalesce(max(length(location)), 0), 5) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(10 AS INTEGER) AS position, 'sez' AS header, CAST(greatest(coalesce(max(length(CAST(section AS VARCHAR))), 0), 3) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(11 AS INTEGER) AS position, 'deposito' AS header, CAST(greatest(coalesce(max(length(depot)), 0), 8) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(12 AS INTEGER) AS position, 'data_rilevazione' AS header, CAST(greatest(coalesce(max(length(strftime(counted_at, '%Y-%m-%d %H:%M:%S'))), 0), 16) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(13 AS INTEGER) AS position, 'data_ts' AS header, CAST(greatest(coalesce(max(length(strftime(stock_date, '%Y-%m-%d'))), 0), 7) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(14 AS INTEGER) AS position, 'note_rilevazione' AS header, CAST(greatest(coalesce(max(length(note)), 0), 16) + 2 AS INTEGER) AS width FROM report
+UNION ALL
+SELECT CAST(15 AS INTEGER) AS position, 'operatore' AS header, CAST(greatest(coalesce(max(length(counted_by)), 0), 9) + 2 AS INTEGER) AS width FROM report""")
