@@ -1,27 +1,10 @@
-"""Join helpers that keep broadcasts bounded and dedup steps skew-safe."""
+"""Skew-safe first-wins deduplication and reject reasons."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when a count proves it holds at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking its size; otherwise leave it alone.
-
-    Without the hint the planner (and adaptive execution, which measures the finished
-    shuffle) chooses between a broadcast and a partitioned join.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
 def first_wins(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """Keep, per ``key``, the first row by ``order`` - what insert-or-ignore keeps.

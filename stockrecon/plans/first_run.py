@@ -10,7 +10,8 @@ session's checkpoint directory and read back, as a real run stores it: the dedup
 counts feed the report lines, the site totals and the metadata backfill, and without the
 written table each of those would repeat the resolve-validate-dedup shuffle over all
 count rows.  The written table also cuts lineage and gives adaptive execution exact
-sizes.  The other state tables are read once by the report and stay lazy.
+sizes.  The other state tables are read once by the report and stay lazy; the report
+itself is written as a table, which its summaries then read.
 """
 
 from __future__ import annotations
@@ -93,8 +94,9 @@ class FirstRun:
 
     @cached_property
     def report(self) -> DataFrame:
-        return reconcile.discrepancy_report(self.counts, self.meta, self.book_stock,
-                                            self.corrections, self.rules)
+        """The discrepancy report; with ``materialize`` it is written as a table first."""
+        return self._keep("report", reconcile.discrepancy_report(
+            self.counts, self.meta, self.book_stock, self.corrections, self.rules))
 
     @cached_property
     def lines(self) -> DataFrame:

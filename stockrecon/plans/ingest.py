@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockrecon.config import BOOK_KIND, DEFAULT_RULES, REVIEW_KIND, ReconcileRules
 from stockrecon.functions import load_timestamp
 from stockrecon.operators import catalog, counts as cnt, sheets
+from stockrecon.operators.state import ledger_entries
 from stockrecon.schemas import BOOK_KEY, LINE_KEY
 
 
@@ -37,11 +38,6 @@ def new_keys(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataF
     return rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
 
 
-def _ledger_rows(accepted: DataFrame, kind: str, loaded_at) -> DataFrame:
-    return accepted.select(F.lit(kind).alias("kind"), "file_name",
-                           load_timestamp(loaded_at).alias("loaded_at")).distinct()
-
-
 def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
                      stored_book: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
                      loaded_at=None) -> IngestResult:
@@ -59,7 +55,7 @@ def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFram
     return IngestResult(
         new_rows=new.select("sku", "stock_date", "qty", "depot"),
         rejected_rows=sheets.rejected_sheet_rows(rows, "book_stock"),
-        ledger_rows=_ledger_rows(accepted, BOOK_KIND, loaded_at),
+        ledger_rows=ledger_entries(accepted, BOOK_KIND, loaded_at),
         rejected_files=sheets.rejected_files(checks),
     )
 
@@ -76,7 +72,7 @@ def corrections_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFra
         new_rows=new.select(*LINE_KEY, load_timestamp(loaded_at).alias("loaded_at"),
                             F.lit(None).cast("string").alias("note")),
         rejected_rows=sheets.rejected_sheet_rows(rows, "corrections"),
-        ledger_rows=_ledger_rows(accepted, REVIEW_KIND, loaded_at),
+        ledger_rows=ledger_entries(accepted, REVIEW_KIND, loaded_at),
         rejected_files=sheets.rejected_files(checks),
     )
 
