@@ -87,12 +87,14 @@ def ship_package(spark: SparkSession, module) -> None:
     """Make a Python package importable in executor Python workers (once per session).
 
     Jobs that run Python on executors (workbook decoding and writing) need the package
-    there.  When it is not installed on the executors, a zip of it is written to the
-    shared scratch folder and added with ``addPyFile``.
+    there.  When it is not installed on the executors, a zip of it is built in memory,
+    written through Spark's file system layer to the shared scratch folder and added with
+    ``addPyFile``, which works for local, HDFS and object-store paths alike.
     """
     import importlib
+    import io
     import os
-    import shutil
+    import zipfile
 
     sc = spark.sparkContext
     name = module.__name__.split(".")[0]
@@ -100,12 +102,21 @@ def ship_package(spark: SparkSession, module) -> None:
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(importlib.import_module(name).__file__)
-    target = new_work_dir(spark, f"pyfiles-{name}")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError(f"install {name} on the executors; cannot ship it to {target}")
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local, name), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir=name)
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{new_work_dir(spark, 'pyfiles')}/{name}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(key)

@@ -132,3 +132,25 @@ def counting_progress(counts: DataFrame) -> DataFrame:
 def site_totals(counts: DataFrame) -> DataFrame:
     """Counted quantity per (sku, site) over all dates; partial sums run before the shuffle."""
     return counts.groupBy("sku", "site").agg(F.sum("qty").alias("total"))
+
+
+def count_time_anomalies(raw: DataFrame, far_back_days: int = 180) -> DataFrame:
+    """Count rows with suspicious timestamps, one row per (id, kind).
+
+    'edited_before_counted': the last edit is earlier than the count itself.
+    'dated_far_back': counted more than ``far_back_days`` days before the latest count of
+    the same site id (e.g. a handheld clock a year off).  The per-site latest count is a
+    grouped maximum (partial maxima before the shuffle) joined back to the rows.
+    """
+    latest = raw.groupBy("id_sede").agg(F.max("data_creazione").alias("__latest"))
+    flagged = raw.join(latest, raw.id_sede.eqNullSafe(latest.id_sede), "left").select(
+        raw.id, raw.data_creazione, raw.ultima_modifica,
+        F.array_compact(F.array(
+            F.when(F.col("ultima_modifica") < F.col("data_creazione"),
+                   F.lit("edited_before_counted")),
+            F.when(F.col("data_creazione") < F.col("__latest")
+                   - F.make_dt_interval(F.lit(far_back_days)), F.lit("dated_far_back")),
+        )).alias("__kinds"))
+    return flagged.select("id", F.explode("__kinds").alias("kind"),
+                          F.col("data_creazione").alias("counted_at"),
+                          F.col("ultima_modifica").alias("modified_at"))

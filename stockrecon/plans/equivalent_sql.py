@@ -414,3 +414,14 @@ UNION ALL
 SELECT CAST(14 AS INTEGER) AS position, 'note_rilevazione' AS header, CAST(greatest(coalesce(max(length(note)), 0), 16) + 2 AS INTEGER) AS width FROM report
 UNION ALL
 SELECT CAST(15 AS INTEGER) AS position, 'operatore' AS header, CAST(greatest(coalesce(max(length(counted_by)), 0), 9) + 2 AS INTEGER) AS width FROM report""")
+
+COUNT_TIME_ANOMALIES_SQL = """
+WITH latest AS (SELECT id_sede, max(data_creazione) AS latest FROM inventory_counts
+                GROUP BY id_sede)
+SELECT c.id, 'edited_before_counted' AS kind, c.data_creazione AS counted_at,
+       c.ultima_modifica AS modified_at
+FROM inventory_counts c WHERE c.ultima_modifica < c.data_creazione
+UNION ALL
+SELECT c.id, 'dated_far_back', c.data_creazione, c.ultima_modifica
+FROM inventory_counts c JOIN latest l ON l.id_sede IS NOT DISTINCT FROM c.id_sede
+WHERE c.data_creazione < l.latest - INTERVAL 180 DAY"""

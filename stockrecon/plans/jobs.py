@@ -409,3 +409,9 @@ def resolve_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     from stockrecon.operators.review_model import correction_likelihood
     run = FirstRun(spark, folder, materialize=True)
     return correction_likelihood(run.inputs.landing, run.inputs.sheet_rows, run.report)
+
+
+def suspicious_count_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Count rows edited before they were counted, or dated far before their site's
+    other counts."""
+    return cnt.count_time_anomalies(Inputs(spark, folder).raw_counts)

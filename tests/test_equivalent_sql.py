@@ -46,6 +46,8 @@ PAIRS = [
     ("outdated_meta", "STALE_PRODUCT_META_SQL"), ("meta_after_insert", "INSERT_IF_ABSENT_SQL"),
     ("workbook_header_check", "REQUIRE_COLUMNS_SQL"),
     ("book_sheet_dates", "STAMP_SNAPSHOT_DATE_SQL"), ("complete_book_rows", "DROP_INCOMPLETE_SQL"),
+    ("code_lineages", "SKU_CODE_LINEAGE_SQL"), ("review_column_widths", "COLUMN_WIDTHS_SQL"),
+    ("suspicious_count_times", "COUNT_TIME_ANOMALIES_SQL"),
 ]
 
 
