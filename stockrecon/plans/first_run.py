@@ -43,7 +43,7 @@ class FirstRun:
             return df
         path = f"{self.work}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def flat_counts(self) -> DataFrame:

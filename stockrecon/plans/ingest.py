@@ -7,6 +7,7 @@ Passing empty stored tables gives the result of a first run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,13 @@ class IngestResult:
     rejected_files: DataFrame | None = None
 
 
+Keep = Callable[[str, DataFrame], DataFrame]
+
+
+def _as_is(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def _checked_files(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame, kind: str,
                    rules: ReconcileRules) -> DataFrame:
     listed = sheets.landing_file_scan(listing).where(F.col("kind") == kind)
@@ -40,15 +48,18 @@ def new_keys(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataF
 
 def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
                      stored_book: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
-                     loaded_at=None) -> IngestResult:
+                     loaded_at=None, keep: Keep = _as_is) -> IngestResult:
     """New dated book-stock rows from unseen, valid workbooks (first row per key wins).
 
     Stored rows always win over new ones: new rows are first deduplicated by
-    (file_name, row_number) and then anti-joined with the stored keys.
+    (file_name, row_number) and then anti-joined with the stored keys.  ``keep`` may
+    write the per-file checks and the checked rows once (each feeds several outputs),
+    so the sheet rows are scanned once for headers and once for data.
     """
-    checks = _checked_files(listing, sheet_rows, ledger, BOOK_KIND, rules)
+    checks = keep("book_file_checks",
+                  _checked_files(listing, sheet_rows, ledger, BOOK_KIND, rules))
     accepted = sheets.accepted_files(checks, BOOK_KIND)
-    rows = sheets.book_rows_checked(accepted, sheet_rows, rules)
+    rows = keep("book_rows", sheets.book_rows_checked(accepted, sheet_rows, rules))
     valid = rows.where(F.col("reason").isNull())
     winners = sheets.book_stock_first_wins(valid).select(*BOOK_KEY, "qty")
     new = new_keys(winners, stored_book, BOOK_KEY)
@@ -62,11 +73,12 @@ def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFram
 
 def corrections_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
                       stored: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
-                      loaded_at=None) -> IngestResult:
+                      loaded_at=None, keep: Keep = _as_is) -> IngestResult:
     """New line keys flagged as resolved in unseen, valid reviewed workbooks."""
-    checks = _checked_files(listing, sheet_rows, ledger, REVIEW_KIND, rules)
+    checks = keep("review_file_checks",
+                  _checked_files(listing, sheet_rows, ledger, REVIEW_KIND, rules))
     accepted = sheets.accepted_files(checks, REVIEW_KIND)
-    rows = sheets.correction_rows_checked(accepted, sheet_rows, rules)
+    rows = keep("review_rows", sheets.correction_rows_checked(accepted, sheet_rows, rules))
     new = new_keys(sheets.correction_keys(rows), stored, LINE_KEY)
     return IngestResult(
         new_rows=new.select(*LINE_KEY, load_timestamp(loaded_at).alias("loaded_at"),

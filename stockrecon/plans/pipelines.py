@@ -82,6 +82,16 @@ def _log(store: StateStore, stage: str, **metrics) -> None:
         .coalesce(1).write.mode("append").parquet(store.path(RUN_LOG_TABLE))
 
 
+def scratch_keeper(store: StateStore):
+    """A ``keep`` hook that writes an intermediate table once under the state folder's
+    ``_work`` area (a fresh folder per call) and reads it back."""
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = store.path(f"_work/{name}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return store.spark.read.schema(df.schema).parquet(path)
+    return keep
+
+
 def _append_counted(store: StateStore, table: str, rows: DataFrame) -> int:
     """Append rows and return how many were written, measured during the write itself."""
     obs = Observation(f"append_{table}")
@@ -105,7 +115,7 @@ def ingest_book_stock(store: StateStore, sources: Sources,
     """Load new dated book-stock workbooks into ``book_stock`` and record them."""
     result = ingest.book_stock_stage(sources.listing(), sources.sheet_rows(),
                                      store.read("import_ledger"), store.read("book_stock"),
-                                     rules, loaded_at)
+                                     rules, loaded_at, keep=scratch_keeper(store))
     metrics = _workbook_stage(store, "book_stock", result, "book_stock")
     _log(store, "book_stock", **metrics)
     return metrics
@@ -116,7 +126,7 @@ def ingest_corrections(store: StateStore, sources: Sources,
     """Load flagged lines of new reviewed workbooks into ``corrections`` and record them."""
     result = ingest.corrections_stage(sources.listing(), sources.sheet_rows(),
                                       store.read("import_ledger"), store.read("corrections"),
-                                      rules, loaded_at)
+                                      rules, loaded_at, keep=scratch_keeper(store))
     metrics = _workbook_stage(store, "corrections", result, "corrections")
     _log(store, "corrections", **metrics)
     return metrics
@@ -156,7 +166,7 @@ def report(store: StateStore, rules: ReconcileRules = DEFAULT_RULES) -> DataFram
     run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     path = f"{store.path(REPORT_TABLE)}/run={run}"
     df.write.parquet(path)
-    return store.spark.read.parquet(path)
+    return store.spark.read.schema(df.schema).parquet(path)
 
 
 def reconcile_run(store: StateStore, sources: Sources, *, skip_book_stock: bool = False,

@@ -41,8 +41,13 @@ class StateStore:
         schema = schema if schema is not None else STATE_TABLES.get(name)
         if self.exists(name):
             try:
-                df = self.spark.read.parquet(self.path(name))
-                return df.select(*schema.fieldNames()) if schema is not None else df
+                reader = self.spark.read
+                if schema is not None:
+                    # A known schema skips the footer-reading job; partition columns of
+                    # stream-written tables are still discovered and then dropped.
+                    return reader.schema(schema).parquet(self.path(name)).select(
+                        *schema.fieldNames())
+                return reader.parquet(self.path(name))
             except AnalysisException:
                 pass
         if schema is None:
