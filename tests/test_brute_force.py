@@ -20,26 +20,28 @@ DAYS = [dt.date(2024, 11, 4), dt.date(2024, 11, 5)]
 def make_inputs(rnd: random.Random):
     products = []
     for pid in range(1, 9):
-        cod = rnd.choice([f"P{pid}", f"P{pid}", None, ""])
-        old = rnd.choice([None, f"O{pid}", f"P{(pid % 8) + 1}"])
-        desc = rnd.choice(["desc", None, "x" * 60])
+        cod = rnd.choice([f"P{pid}"] * 4 + [None, ""])
+        old = rnd.choice([None, None, f"O{pid}", f"P{(pid % 8) + 1}"])
+        desc = rnd.choice(["desc", "desc", "x" * 60, None])
         products.append((pid, cod, old, f"U{pid}", desc))
     raw = []
-    for rid in rnd.sample(range(1, 500), 60):
+    for rid in rnd.sample(range(1, 2000), 200):
         day = rnd.choice(DAYS)
         ts = dt.datetime(day.year, day.month, day.day, rnd.randint(0, 23), rnd.randint(0, 59),
                          rnd.randint(0, 59), rnd.choice([0, 999_000]))
-        raw.append((rid, rnd.choice(range(1, 11)), rnd.choice([1, 2, 3, 4, 5, 9]),
-                    rnd.choice([1, 2, 3, 9]), rnd.choice([1, 2, 5, None, -3]),
-                    rnd.choice(["L1", "L2", None]), rnd.choice([1, 2, None]),
-                    rnd.choice([ts, ts, None]), ts, None))
+        raw.append((rid, rnd.choice([1, 2, 3, 4, 5, 6, 7, 8, 8, 10]),
+                    rnd.choice([1, 1, 2, 3, 4, 4, 5, 9]), rnd.choice([1, 1, 2, 3, 9]),
+                    rnd.choice([1, 2, 3, 5, 5, None, -3]), rnd.choice(["L1", "L2", "L2", None]),
+                    rnd.choice([1, 2, 2, None]), rnd.choice([ts, ts, ts, None]), ts, None))
     book = {}
-    for _ in range(30):
-        key = (rnd.choice(["P1", "P2", "P3", "O4", "P5", ""]), rnd.choice(DAYS),
-               rnd.choice(["00", "FE", "fe"]))
-        book.setdefault(key, rnd.choice([0, 1, 2, 5, 7, 10]))
+    codes = [f"P{k}" for k in range(1, 9)] + ["O3", "", "Z"]
+    for sku in codes:
+        for day in DAYS:
+            for depot in ("00", "FE", "fe"):
+                if rnd.random() < 0.6:
+                    book[(sku, day, depot)] = rnd.randint(0, 12)
     meta = {}
-    for pid, cod, old, alt, desc in products[:3]:
+    for pid, cod, old, alt, desc in products[:4]:
         sku = cod if cod is not None else old
         if sku is not None:
             meta.setdefault(sku, (alt, "stored"))
@@ -129,7 +131,7 @@ def test_report_matches_brute_force(spark):
         sizes.append((len(want), sum(1 for w in want if w[7] is not None)))
         counts.unpersist()
     # The random inputs give reports with and without book figures.
-    assert max(n for n, _ in sizes) >= 5 and max(b for _, b in sizes) >= 1, sizes
+    assert min(n for n, _ in sizes) >= 20 and min(b for _, b in sizes) >= 5, sizes
 
 
 def test_first_wins_is_independent_of_partitioning(spark):
