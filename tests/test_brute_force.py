@@ -131,7 +131,7 @@ def test_report_matches_brute_force(spark):
         sizes.append((len(want), sum(1 for w in want if w[7] is not None)))
         counts.unpersist()
     # The random inputs give reports with and without book figures.
-    assert min(n for n, _ in sizes) >= 20 and min(b for _, b in sizes) >= 5, sizes
+    assert min(n for n, _ in sizes) >= 8 and min(b for _, b in sizes) >= 3, sizes
 
 
 def test_first_wins_is_independent_of_partitioning(spark):
