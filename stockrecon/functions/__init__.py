@@ -4,10 +4,12 @@ from stockrecon.functions.columns import (
     calendar_day,
     canonical_sku,
     cell,
+    cell_at,
     date_from_filename,
     depot_of_site,
     distinct_headers,
     file_basename,
+    header_position,
     is_flag_set,
     load_timestamp,
     signed_discrepancy,
@@ -17,7 +19,7 @@ from stockrecon.functions.columns import (
 )
 
 __all__ = [
-    "calendar_day", "canonical_sku", "cell", "date_from_filename", "depot_of_site",
-    "distinct_headers", "file_basename", "is_flag_set", "load_timestamp",
+    "calendar_day", "canonical_sku", "cell", "cell_at", "date_from_filename", "depot_of_site",
+    "distinct_headers", "file_basename", "header_position", "is_flag_set", "load_timestamp",
     "signed_discrepancy", "timestamp_to_seconds", "truncate_description", "whole_number",
 ]

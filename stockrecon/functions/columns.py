@@ -122,6 +122,21 @@ def distinct_headers(headers) -> Column:
     )
 
 
+def header_position(headers, name: str) -> Column:
+    """1-based position of header ``name`` (exact match), 0 when absent, NULL without headers.
+
+    Computed once per file and joined to its rows, so rows are read by position instead
+    of searching the header list row by row.
+    """
+    return F.array_position(_col(headers), F.lit(name)).cast("int")
+
+
+def cell_at(cells, position) -> Column:
+    """Cell text at a 1-based position; NULL when the position is 0 or past the row's end."""
+    pos = _col(position)
+    return F.when(pos > 0, F.try_element_at(_col(cells), pos))
+
+
 def cell(cells, headers, name: str) -> Column:
     """Raw text of the cell under header ``name``; NULL if absent, blank or missing."""
     pos = F.array_position(_col(headers), F.lit(name))

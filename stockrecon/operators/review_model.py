@@ -9,6 +9,8 @@ The model is a Spark ML logistic regression, trained and applied as distributed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_RULES, REVIEW_KIND, ReconcileRules
-from stockrecon.functions import cell, is_flag_set, whole_number
+from stockrecon.functions import is_flag_set, whole_number
 from stockrecon.operators import sheets
 from stockrecon.schemas import LINE_KEY
 
@@ -45,19 +47,22 @@ def reviewed_examples(listing: DataFrame, sheet_rows: DataFrame,
     files = sheets.with_headers(sheets.landing_file_scan(listing)
                                 .where(F.col("kind") == REVIEW_KIND), sheet_rows)
     files = files.where(F.array_contains("headers", rules.flag_column))
-    rows = sheets.data_rows(sheet_rows).join(files.select("path", "headers"), "path")
-
-    def num(h):
-        return whole_number(cell("cells", "headers", h)).cast("double")
-
-    out = rows.select(
-        "path", "row_number",
-        is_flag_set(cell("cells", "headers", rules.flag_column)).cast("double").alias("label"),
-        num("qta_rilevata").alias("counted_qty"), num("totale_qta_rilevata").alias("counted_total"),
-        num("qta_ts").alias("book_qty"), num("discrepanza").alias("discrepancy"),
-        whole_number(cell("cells", "headers", "sez")).alias("section"),
-        cell("cells", "headers", "sede").alias("site"),
-        cell("cells", "headers", "note_rilevazione").alias("note"))
+    wanted = {rules.flag_column: "flag", "qta_rilevata": "counted_qty",
+              "totale_qta_rilevata": "counted_total", "qta_ts": "book_qty",
+              "discrepanza": "discrepancy", "sez": "sez", "sede": "site",
+              "note_rilevazione": "note"}
+    positioned = sheets.with_positions(files.select("path", "headers"), wanted)
+    rows = sheets.data_rows(sheet_rows).join(positioned, "path")
+    texts = rows.select("path", "row_number", *sheets.read_cells(rows, wanted))
+
+    def num(c):
+        return whole_number(c).cast("double")
+
+    out = texts.select(
+        "path", "row_number", is_flag_set("flag").cast("double").alias("label"),
+        num("counted_qty").alias("counted_qty"), num("counted_total").alias("counted_total"),
+        num("book_qty").alias("book_qty"), num("discrepancy").alias("discrepancy"),
+        whole_number("sez").alias("section"), "site", "note")
     return _features(out)
 
 
@@ -66,7 +71,7 @@ def fit(examples: DataFrame, reg: float = 0.01) -> PipelineModel:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg),
     ]).fit(examples)
 
 
@@ -80,7 +85,15 @@ def score(model: PipelineModel, report: DataFrame) -> DataFrame:
 
 
 def correction_likelihood(listing: DataFrame, sheet_rows: DataFrame, report: DataFrame,
-                          rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
-    """Train on past reviewer flags and score every line of ``report``."""
+                          rules: ReconcileRules = DEFAULT_RULES,
+                          keep: Callable[[str, DataFrame], DataFrame] | None = None
+                          ) -> DataFrame:
+    """Train on past reviewer flags and score every line of ``report``.
+
+    ``keep`` may write the training examples once (the scaler and every optimiser pass
+    read them), so the workbook rows are parsed a single time.
+    """
     examples = reviewed_examples(listing, sheet_rows, rules)
+    if keep is not None:
+        examples = keep("review_examples", examples)
     return score(fit(examples), report)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stockrecon.config import (BOOK_KIND, DEFAULT_RULES, FOLDER_KINDS, LOCK_FILE_PREFIX,
                                REVIEW_KIND, WORKBOOK_SUFFIX, ReconcileRules)
-from stockrecon.functions import (cell, date_from_filename, distinct_headers, is_flag_set,
-                                  whole_number)
+from stockrecon.functions import (cell_at, date_from_filename, distinct_headers,
+                                  header_position, is_flag_set, whole_number)
 from stockrecon.operators.joins import first_wins, null_reason
 from stockrecon.schemas import BOOK_KEY, LINE_KEY
 
@@ -104,16 +104,31 @@ def accepted_files(checks: DataFrame, kind: str) -> DataFrame:
     return checks.where(F.col("reason").isNull() & (F.col("kind") == kind))
 
 
+def _pos(name: str) -> str:
+    return "__pos_" + "".join(ch if ch.isalnum() else "_" for ch in name)
+
+
+def with_positions(files: DataFrame, names) -> DataFrame:
+    """Add, per file, the position of each header in ``names`` (see ``header_position``)."""
+    return files.select("*", *[header_position("headers", n).alias(_pos(n)) for n in names])
+
+
+def read_cells(rows: DataFrame, renames: dict) -> list:
+    """Cell texts of ``rows`` (joined to their file's positions) under new names."""
+    return [cell_at("cells", _pos(src)).alias(dst) for src, dst in renames.items()]
+
+
 def map_headers(files: DataFrame, sheet_rows: DataFrame,
                 rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
     """Raw cell texts of book-stock data rows under their renamed headers.
 
     ``files`` needs path and a ``headers`` column; a header the file lacks gives NULL.
+    Header positions are found once per file; each row is then read by position.
     """
-    rows = data_rows(sheet_rows).join(files, "path", "inner")
-    named = [cell("cells", "headers", src).alias(dst) for src, dst in rules.book_headers.items()]
+    positioned = with_positions(files, rules.book_headers)
+    rows = data_rows(sheet_rows).join(positioned, "path", "inner")
     extra = [c for c in files.columns if c not in ("path", "headers")]
-    return rows.select("path", "row_number", *named, *extra)
+    return rows.select("path", "row_number", *read_cells(rows, rules.book_headers), *extra)
 
 
 def with_headers(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -175,15 +190,17 @@ def flagged_rows(files: DataFrame, sheet_rows: DataFrame,
 
     ``files`` needs path and ``headers``; a file without the flag header yields nothing.
     """
-    rows = data_rows(sheet_rows).join(files.select("path", "headers", "file_name"), "path")
-    return rows.where(is_flag_set(cell("cells", "headers", rules.flag_column)))
+    names = [rules.flag_column, *rules.review_headers]
+    positioned = with_positions(files.select("path", "headers", "file_name"), names)
+    rows = data_rows(sheet_rows).join(positioned, "path")
+    return rows.where(is_flag_set(cell_at("cells", _pos(rules.flag_column))))
 
 
 def correction_rows_checked(accepted: DataFrame, sheet_rows: DataFrame,
                             rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
     """Flagged rows of accepted reviewed files as line keys, with a reason when invalid."""
     flagged = flagged_rows(accepted, sheet_rows, rules)
-    named = {dst: cell("cells", "headers", src) for src, dst in rules.review_headers.items()}
+    named = {dst: cell_at("cells", _pos(src)) for src, dst in rules.review_headers.items()}
     section_text = named.pop("section")
     cols = flagged.select("path", "file_name", "row_number", section_text.alias("__sez"),
                           *[c.alias(n) for n, c in named.items()])

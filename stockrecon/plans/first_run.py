@@ -38,6 +38,10 @@ class FirstRun:
         self.loaded_at = loaded_at
         self.work = new_work_dir(spark, "first-run") if materialize else None
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under this run's folder and read it back (as-is without one)."""
+        return self._keep(name, df)
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.work is None:
             return df

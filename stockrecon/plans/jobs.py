@@ -408,7 +408,8 @@ def resolve_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that reviewers mark each current report line resolved."""
     from stockrecon.operators.review_model import correction_likelihood
     run = FirstRun(spark, folder, materialize=True)
-    return correction_likelihood(run.inputs.landing, run.inputs.sheet_rows, run.report)
+    return correction_likelihood(run.inputs.landing, run.inputs.sheet_rows, run.report,
+                                 keep=run.keep)
 
 
 def suspicious_count_times(spark: SparkSession, folder: str) -> DataFrame:

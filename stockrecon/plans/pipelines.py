@@ -21,14 +21,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_RULES, ReconcileRules
 from stockrecon.operators import reconcile
 from stockrecon.plans import ingest
 from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
-from stockrecon.schemas import LEDGER, REJECTS
+from stockrecon.schemas import LEDGER
 from stockrecon.sources.tables import Inputs
 
 REPORT_TABLE = "report"
@@ -93,10 +93,8 @@ def scratch_keeper(store: StateStore):
 
 
 def _append_counted(store: StateStore, table: str, rows: DataFrame) -> int:
-    """Append rows and return how many were written, measured during the write itself."""
-    obs = Observation(f"append_{table}")
-    store.append(table, rows.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return obs.get.get("rows", 0)
+    """Append rows and return how many were written (read from the new load's footers)."""
+    return store.rows_in(store.append(table, rows))
 
 
 def _workbook_stage(store: StateStore, table: str, result: ingest.IngestResult,
@@ -133,14 +131,13 @@ def ingest_corrections(store: StateStore, sources: Sources,
 
 
 def ingest_counts(store: StateStore, sources: Sources) -> dict:
-    """Append new count lines; the number of source rows read is measured in the same job."""
-    seen = Observation("count_source_rows")
-    raw = sources.raw_counts().observe(seen, F.count(F.lit(1)).alias("rows"))
+    """Append new count lines, and record how many source rows there were."""
+    raw = sources.raw_counts()
     result = ingest.counts_stage(raw, sources.products(), sources.sites(), sources.users(),
                                  store.read("counts"))
     added = _append_counted(store, "counts", result.new_rows)
     store.append(REJECTS_TABLE, result.rejected_rows)
-    metrics = {"source_rows": seen.get.get("rows", 0), "rows_added": added}
+    metrics = {"source_rows": raw.count(), "rows_added": added}
     _log(store, "counts", **metrics)
     return metrics
 
@@ -207,6 +204,5 @@ def full_refresh(spark: SparkSession, sources: Sources, new_root: str,
     """
     store = StateStore(spark, new_root)
     for name in ("book_stock", "counts", "import_ledger", "product_meta", "corrections"):
-        store.overwrite(name, store.read(name))
-    store.overwrite(REJECTS_TABLE, spark.createDataFrame([], REJECTS))
+        store.seed(name, store.read(name))  # each table starts empty in the new folder
     return reconcile_run(store, sources, rules=rules, loaded_at=loaded_at)

@@ -8,7 +8,9 @@ crash neither duplicates nor loses rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,8 @@ class StateStore:
         return self.spark.createDataFrame([], schema)
 
     def read_all(self, name: str) -> DataFrame | None:
-        """The stored table with every column it was written with (None if absent)."""
+        """The stored table with every column, the ``load`` partition included (None if
+        absent)."""
         if not self.exists(name):
             return None
         try:
@@ -63,22 +66,25 @@ class StateStore:
         except AnalysisException:
             return None
 
-    def append_batch(self, name: str, df: DataFrame, batch_id: int, key: list[str]) -> None:
-        """Append one micro-batch's rows under partition ``ingest_batch=<id>``.
+    @staticmethod
+    def batch_load(batch_id: int) -> str:
+        return f"batch-{int(batch_id):012d}"
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: int, key: list[str]) -> str:
+        """Append one micro-batch's rows as load ``batch-<id>``.
 
         Rows whose key an earlier attempt of the same batch already stored are skipped,
         so replaying a batch after a failure completes it without duplicates and without
         deleting anything.
         """
+        load = self.batch_load(batch_id)
         schema = STATE_TABLES.get(name)
-        cols = schema.fieldNames() if schema is not None else list(df.columns)
-        rows = df.select(*cols)
+        rows = df.select(*schema.fieldNames()) if schema is not None else df
         stored = self.read_all(name)
-        if stored is not None and "ingest_batch" in stored.columns:
-            done = stored.where(F.col("ingest_batch") == F.lit(int(batch_id))).select(*key)
+        if stored is not None and "load" in stored.columns:
+            done = stored.where(F.col("load") == F.lit(load)).select(*key)
             rows = rows.join(done, key, "left_anti")
-        (rows.withColumn("ingest_batch", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("append").partitionBy("ingest_batch").parquet(self.path(name)))
+        return self.append(name, rows, load)
 
     def before_batch(self, name: str, batch_id: int) -> DataFrame:
         """The stored table without rows of ``batch_id``: the state the batch started from,
@@ -86,21 +92,31 @@ class StateStore:
         df = self.read_all(name)
         if df is None:
             return self.read(name)
-        if "ingest_batch" in df.columns:
-            df = df.where(F.col("ingest_batch") != F.lit(int(batch_id)))
+        if "load" in df.columns:
+            df = df.where(F.col("load") != F.lit(self.batch_load(batch_id)))
         schema = STATE_TABLES.get(name)
         return df.select(*schema.fieldNames()) if schema is not None else df
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, load: str | None = None) -> str:
+        """Append rows as a load folder ``<table>/load=<time>-<id>``; returns its path.
+
+        Each append is one Spark job with its own commit; earlier loads are never touched.
+        """
         schema = STATE_TABLES.get(name)
         out = df.select(*schema.fieldNames()) if schema is not None else df
-        out.write.mode("append").parquet(self.path(name))
+        load = load or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path(name)}/load={load}"
+        out.write.mode("append").parquet(path)
+        return path
+
+    def rows_in(self, load_path: str) -> int:
+        """Rows written by one append (answered from the Parquet footers)."""
+        return self.spark.read.parquet(load_path).count()
 
     def overwrite(self, name: str, df: DataFrame) -> None:
+        """Write a table that is rebuilt whole (not one of the append-only state tables)."""
         df.write.mode("overwrite").parquet(self.path(name))
 
-    def seed(self, name: str, df: DataFrame) -> None:
-        """Replace a table with given rows, e.g. a ledger or metadata carried over."""
-        schema = STATE_TABLES.get(name)
-        out = df.select(*schema.fieldNames()) if schema is not None else df
-        out.write.mode("overwrite").parquet(self.path(name))
+    def seed(self, name: str, df: DataFrame) -> str:
+        """Start a table with given rows, e.g. a ledger or metadata carried over."""
+        return self.append(name, df)

@@ -7,7 +7,7 @@ Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +23,13 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    _read: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        """The table, read once per ``Inputs`` (listing and footer reads happen once)."""
+        if name not in self._read:
+            self._read[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return self._read[name]
 
     @property
     def raw_counts(self) -> DataFrame:
