@@ -36,13 +36,17 @@ def count_rows_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 def _process(store: StateStore, products: DataFrame, sites: DataFrame, users: DataFrame,
              after: Callable[[StateStore], None] | None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        stored = store.before_batch("counts", batch_id)
-        result = ingest.counts_stage(batch, products, sites, users, stored)
-        # The batch's new rows are written once and reused for the counts table and the
-        # totals delta, so the anti join against stored keys runs once per batch.
+        spark = batch.sparkSession
+        result = ingest.counts_stage(batch, products, sites, users, None)
+        # The batch's first rows per line key are written once; the stored table is then
+        # only probed for those keys (a semi join whose small side can be broadcast), so a
+        # micro-batch never shuffles the whole stored counts table.
         path = store.path(f"_batches/counts-{batch_id}-{uuid.uuid4().hex[:8]}")
         result.new_rows.write.parquet(path)
-        new = store.spark.read.parquet(path)
+        winners = spark.read.schema(result.new_rows.schema).parquet(path)
+        stored = store.before_batch("counts", batch_id)
+        existing = stored.join(winners.select(*LINE_KEY), LINE_KEY, "left_semi")
+        new = winners.join(existing.select(*LINE_KEY), LINE_KEY, "left_anti")
         store.append_batch("counts", new, batch_id, LINE_KEY)
         store.append_batch(TOTALS_DELTA_TABLE,
                            site_totals(new).withColumnRenamed("total", "qty"), batch_id,
