@@ -25,6 +25,12 @@ def test_audit_sample_is_repeatable_and_binomial(spark):
     k = a.count()
     sd = math.sqrt(n * 0.05 * 0.95)
     assert abs(k - 0.05 * n) < 3.3 * sd
+    # Per site too: within the 99.9% binomial interval (normal approximation, +1 slack).
+    sizes = {r.site: r["count"] for r in report.groupBy("site").count().collect()}
+    picked = {r.site: r["count"] for r in a.groupBy("site").count().collect()}
+    for site, m in sizes.items():
+        got = picked.get(site, 0)
+        assert abs(got - 0.05 * m) <= 3.3 * math.sqrt(m * 0.05 * 0.95) + 1, site
 
 
 def test_quantiles_within_tolerance(spark):
