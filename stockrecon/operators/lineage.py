@@ -1,11 +1,7 @@
 """Group product codes linked by recodings into lineages (connected components).
 
-Every catalog row with both a current and an old code links the two.  Components are
-found by iterative label propagation on DataFrames: each code takes the smallest label
-among itself and its neighbours, then jumps to its label's label (pointer jumping), until
-no label changes.  The loop runs on the driver over iterations, never over data; each
-iteration's labels are checkpointed to cut lineage.  A chain of length n settles in
-about log2(n) rounds thanks to the jumps.
+Every catalog row with both a current and an old code links the two; a lineage is a
+connected component of those links, whatever the length or order of the chain.
 """
 
 from __future__ import annotations
@@ -13,15 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
-
-def code_links(products: DataFrame) -> DataFrame:
-    """Undirected links between a product's current and old code (both non-NULL)."""
-    pairs = (products.where(F.col("cod").isNotNull() & F.col("old_cod").isNotNull()
-                            & (F.col("cod") != F.col("old_cod")))
-             .select(F.col("cod").alias("a"), F.col("old_cod").alias("b")))
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+from stockrecon.operators.components import connected_components
 
 
 def all_codes(products: DataFrame) -> DataFrame:
@@ -30,24 +18,10 @@ def all_codes(products: DataFrame) -> DataFrame:
             .where(F.col("code").isNotNull()).distinct())
 
 
-def sku_code_lineage(products: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def sku_code_lineage(products: DataFrame) -> DataFrame:
     """Per code: lineage = the smallest code of its group (binary order), group_size."""
-    links = code_links(products).checkpoint()
-    labels = all_codes(products).withColumn("label", F.col("code")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (links.join(labels.withColumnRenamed("code", "b"), "b")
-                   .groupBy(F.col("a").alias("code")).agg(F.min("label").alias("offer")))
-        stepped = (labels.join(offered, "code", "left")
-                   .select("code", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = stepped.select(F.col("code").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("code", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "code")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("code", F.col("label").alias("lineage"),
-                                              "group_size")
+    groups = connected_components(products.select("cod", "old_cod"))
+    labels = (all_codes(products).join(groups.withColumnRenamed("node", "code"), "code", "left")
+              .select("code", F.coalesce("component", "code").alias("lineage")))
+    sizes = labels.groupBy("lineage").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "lineage").select("code", "lineage", "group_size")
