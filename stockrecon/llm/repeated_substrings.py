@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
 from stockrecon.llm.columns import flat, slices, spread
-from stockrecon.llm.shingles import mix, run_hashes
+from stockrecon.llm.shingles import mix, run_hashes, window_minima
 
 LENGTH, ANCHOR = 50, 20
 WINDOWS = LENGTH - ANCHOR + 1
@@ -120,16 +120,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     eight = _packed(data)
     m = len(data) - ANCHOR + 1
     h = mix(eight[:m] * np.uint64(0x9E3779B97F4A7C15) + mix(eight[8:8 + m]) * np.uint64(0xC2B2AE3D27D4EB4F) + eight[12:12 + m])
-    least, size = h, 1
-    while size < WINDOWS:
-        step = min(size, WINDOWS - size)
-        least, size = np.minimum(least[:-step], least[step:]), size + step
-    # An anchor is the least of some window: the largest window minimum around it is its own hash.
-    most, size = np.concatenate([np.zeros(WINDOWS - 1, np.uint64), least, np.zeros(WINDOWS - 1, np.uint64)]), 1
-    while size < WINDOWS:
-        step = min(size, WINDOWS - size)
-        most, size = np.maximum(most[:-step], most[step:]), size + step
-    place = np.flatnonzero(most == h)
+    place = window_minima(h, WINDOWS)
     text = np.searchsorted(offsets, place, "right") - 1
     inside = place + ANCHOR <= offsets[text + 1]
     return h[place[inside]], place[inside], text[inside]

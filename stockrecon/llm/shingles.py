@@ -40,9 +40,11 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words without regard to case, the n + 1 word offsets of the texts, and where each word starts and ends in bytes.
 
-    The places are offsets into the lower-case text.
+    A text that changes its size in lower case (a few letters do) keeps its letters outside ASCII.
     """
-    data, offsets = flat(pc.utf8_lower(pc.fill_null(column, "")))
+    column = pc.fill_null(column, "")
+    lower = pc.utf8_lower(column)
+    data, offsets = flat(pc.if_else(pc.equal(pc.binary_length(lower), pc.binary_length(column)), lower, pc.ascii_lower(column)))
     inside = IN_WORD[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -69,3 +71,20 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.nda
             h = (h * BASE + w) & MASK
         out[offsets[i]] = h
     return mix(out[spread(offsets[:-1], counts)]), np.concatenate([[0], np.cumsum(counts)])
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Places whose hash is the least in some window of ``width`` places."""
+    if len(hashes) < width:
+        return np.zeros(0, np.int64)
+    least, size = hashes, 1
+    while size < width:
+        step = min(size, width - size)
+        least, size = np.minimum(least[:-step], least[step:]), size + step
+    # Of the windows around such a place, the largest minimum is its own hash.
+    none = np.zeros(width - 1, np.uint64)
+    most, size = np.concatenate([none, least, none]), 1
+    while size < width:
+        step = min(size, width - size)
+        most, size = np.maximum(most[:-step], most[step:]), size + step
+    return np.flatnonzero(most == hashes)
