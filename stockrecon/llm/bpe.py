@@ -133,7 +133,10 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-codec = lru_cache(1)(BytePairCodec)
+@lru_cache(1)
+def codec(spec: str) -> BytePairCodec:
+    """One codec in each worker process, with what it remembers."""
+    return BytePairCodec(spec)
 
 
 def with_token_ids(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:

@@ -28,7 +28,7 @@ PARTS = "conv_id long, n_turns long, text string, loss_starts array<int>, loss_e
 
 
 def escaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescaped(text: str) -> str:

@@ -55,7 +55,10 @@ class PieceEncoder:
         return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-encoder = lru_cache(1)(PieceEncoder)
+@lru_cache(1)
+def encoder(spec: str) -> PieceEncoder:
+    """One encoder in each worker process, with what it remembers."""
+    return PieceEncoder(spec)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, shards: int,
