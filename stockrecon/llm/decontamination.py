@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockrecon.llm.scratch import written
+
 WINDOW = 8
 STEP = 4
 # Units that may follow a number.
@@ -64,7 +66,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
            .select("key", "key2", F.col("w.place").alias("place"), F.col("w.window").alias("window"))
            .join(sought, "window")
            .select("key", "key2", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-    copies = met.groupBy("key", "key2").agg(F.collect_list(F.struct("item", "shift")).alias("met"))
+    copies = written(met.groupBy("key", "key2").agg(F.collect_list(F.struct("item", "shift")).alias("met")), "met")
     laid = (texts.select(*_text_key(F.col("text")), "text").join(copies, ["key", "key2"]).dropDuplicates(["key", "key2"])
             .select("key", "key2", plain_words(F.col("text")).alias("plain"), template_words(F.col("text")).alias("words"), F.explode("met").alias("m"))
             .select("key", "key2", "plain", "words", F.col("m.item").alias("item"), F.col("m.shift").alias("shift"))
@@ -85,7 +87,7 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold benchmark items, with all their columns and ``items``."""
-    found = contaminated_texts(docs, benchmark, text, **options).withColumnsRenamed({"key": "_key", "key2": "_key2", "items": "_items"})
+    found = written(contaminated_texts(docs, benchmark, text, **options), "found").withColumnsRenamed({"key": "_key", "key2": "_key2", "items": "_items"})
     key, key2 = _text_key(F.col(text))
     return docs.join(found, (F.col("_key") == key) & (F.col("_key2") == key2)).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "items"], F.col("_items").alias("items"))
@@ -93,6 +95,6 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = contaminated_texts(docs, benchmark, text, **options).select(F.col("key").alias("_key"), F.col("key2").alias("_key2"))
+    found = written(contaminated_texts(docs, benchmark, text, **options), "found").select(F.col("key").alias("_key"), F.col("key2").alias("_key2"))
     key, key2 = _text_key(F.col(text))
     return docs.join(found, (F.col("_key") == key) & (F.col("_key2") == key2), "left_anti")

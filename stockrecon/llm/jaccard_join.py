@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
 from stockrecon.llm.columns import slices
+from stockrecon.llm.scratch import written
 from stockrecon.llm.shingles import BASE, mix, powers, shingles, words
 from stockrecon.operators.components import connected_components
 
@@ -38,11 +39,6 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _kept(df: DataFrame, folder: str, name: str) -> DataFrame:
-    df.write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-
 def text_prints(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
     """Per row: first_id, text_key, words_key (hex, equal for equal words), bytes, tokens."""
     rows = docs.select(F.col(doc_id).alias("first_id"), text_key(F.col(text)).alias("text_key"),
@@ -213,20 +209,20 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     similarity over runs of ``size`` words is at least ``threshold``, copies included.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "similar-texts")
-    prints = _kept(text_prints(docs, doc_id, text, size), folder, "prints")
-    texts = _kept(prints.groupBy("words_key").agg(F.count(F.lit(1)).alias("weight"), F.min("first_id").alias("first_id"), F.min("text_key").alias("text_key"),
-                                                  F.min("bytes").alias("bytes"), F.min("tokens").alias("tokens")), folder, "texts")
-    groups = connected_components(_kept(candidate_links(texts, threshold, recall), folder, "candidates"))
+    prints = written(text_prints(docs, doc_id, text, size), "prints", folder)
+    texts = written(prints.groupBy("words_key").agg(F.count(F.lit(1)).alias("weight"), F.min("first_id").alias("first_id"), F.min("text_key").alias("text_key"),
+                                                  F.min("bytes").alias("bytes"), F.min("tokens").alias("tokens")), "texts", folder)
+    groups = connected_components(written(candidate_links(texts, threshold, recall), "candidates", folder))
     members = texts.drop("tokens", "first_id").join(groups.select(F.col("node").alias("words_key"), F.col("component").alias("group")), "words_key")
     whole = docs.select(F.col(text).alias("text"), text_key(F.col(text)).alias("text_key"))
     members = members.join(whole, "text_key").dropDuplicates(["text_key"])
-    exact = _kept(exact_links(members, threshold, size), folder, "links")
+    exact = written(exact_links(members, threshold, size), "links", folder)
     classes = connected_components(exact.where("other IS NOT NULL").select("words_key", "other")).select(F.col("node").alias("words_key"), F.col("component").alias("class"))
     counted = (texts.select("words_key", "weight", "first_id").join(classes, "words_key", "left")
                .join(exact.groupBy("words_key").agg(F.sum("linked").alias("linked")), "words_key", "left")
                .withColumn("class", F.coalesce("class", "words_key")))
     first = counted.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    result = _kept(counted.join(first, "class").select("words_key", "class_id", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("links")), folder, "classes")
+    result = written(counted.join(first, "class").select("words_key", "class_id", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("links")), "classes", folder)
     return prints.select("text_key", "words_key").distinct().join(result, "words_key").select("text_key", "class_id", "links")
 
 
@@ -245,7 +241,7 @@ def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **
     found = similarity_classes(docs, doc_id, text, **options)
     first = (docs.select(F.col(doc_id).alias("_id"), text_key(F.col(text)).alias("text_key")).join(found, "text_key")
              .where(F.col("_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("_key")))
-    kept = _kept(first.select(F.col("_key"), F.col("class_id").alias("_first")), folder, "first")
+    kept = written(first.select(F.col("_key"), F.col("class_id").alias("_first")), "first", folder)
     has_words = F.col(text).rlike(r"[A-Za-z0-9]|[^\x00-\x7F]")
     chosen = (docs.join(kept, (text_key(F.col(text)) == F.col("_key")) & F.col(doc_id).eqNullSafe(F.col("_first")))
               .dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
