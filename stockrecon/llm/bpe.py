@@ -4,7 +4,7 @@ A text is cut into pieces (words with their leading space, digits, punctuation,
 The bytes of a piece form a doubly linked list of symbols; a priority queue holds the merge
 rank of every neighbouring pair.  The lowest rank is merged first, the leftmost of equals, and
 queue entries whose symbols have changed since are skipped.  So a piece of n bytes costs
-O(n log n), however long it is.  Pieces repeat a lot, so each worker keeps the ids of those it
+O(n log n), however long it is.  Words repeat a lot, so each worker keeps the ids of those it
 has seen, up to a bound.  Decoding concatenates the vocabulary's byte strings.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,12 +20,18 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from stockrecon.llm.columns import slices
+from stockrecon.llm.columns import flat, slices, spread
+from stockrecon.llm.shingles import run_hashes
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CHUNKS = re.compile(r"(?= \S)")
-ODD_SPACE = re.compile(r" \s|\0")
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 300_000, 2_000_000
+# ASCII white space, and the first bytes of all other white space in UTF-8.
+MAYBE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Spaces before a word: a piece begins at each, whatever stands around it."""
+    return np.flatnonzero((data[:-1] == 32) & ~MAYBE_SPACE[data[1:]])
 
 
 def byte_letters() -> dict[int, str]:
@@ -50,16 +55,54 @@ class Remembered(dict):
         self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        return self.keep(piece, self.encode(piece) if ids is None else ids)
+
+    def keep(self, piece: str, ids: bytes) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.older = dict(self)
             self.clear()
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = self.encode(piece)
         self[piece] = ids
         return ids
 
 
+class ChunkTable:
+    """Ids of whole columns of texts, for texts that can be cut into chunks encoded alone.
+
+    Chunks are looked up by 64-bit hashes of their bytes in one sorted array, for all texts at once,
+    and only those not met before are encoded.  When full, the table starts anew.
+    """
+
+    def __init__(self, encode):
+        self.encode = encode  # of distinct chunks: their ids as int32 bytes
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def look_up(self, texts: pa.Array, cuts) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, and the n + 1 offsets of the texts.  ``cuts``: where chunks may begin, given the bytes."""
+        data, offsets = flat(texts)
+        starts = np.union1d(cuts(data), offsets[:-1][np.diff(offsets) > 0])
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        hashes, first, of = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > REMEMBERED_CHUNKS:
+            self.clear()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        if len(new):
+            raw = data.tobytes()
+            encoded = self.encode([raw[i:j].decode() for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            sizes = np.array([len(x) // 4 for x in encoded])
+            self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes, self.hashes = np.insert(self.sizes, at[new], sizes), np.insert(self.hashes, at[new], hashes[new])
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.int32)])
+            at = np.searchsorted(self.hashes, hashes)
+        sizes = self.sizes[at][of]
+        ids = self.ids[spread(self.starts[at][of], sizes)]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
+
+
 class BytePairCodec:
     """Encodes and decodes with the vocabulary, merges and special tokens of a JSON file."""
 
@@ -76,12 +119,14 @@ class BytePairCodec:
         self.ranks = {vocab[a] << 32 | vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
         self.merged = [vocab[a + b] for a, b in pairs]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        if any(" " in t for t in self.special):
+            raise ValueError("special tokens with spaces are not supported")
         known = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items() if i not in self.special.values()}
         known |= {i: t.encode() for t, i in self.special.items()}
         self.bytes_of = [known.get(i, b"") for i in range(max(known) + 1)]
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.pieces = Remembered(lambda piece: np.array(self.merge(piece), np.int32).tobytes())
-        self.chunks = Remembered(self.encode_chunk)
+        self.chunks = ChunkTable(lambda chunks: list(map(self.encode_chunk, chunks)))
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece.
@@ -111,23 +156,14 @@ class BytePairCodec:
         return [s for s in symbols if s >= 0]
 
     def encode_chunk(self, chunk: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(chunk)))
-
-    def encode_plain(self, text: str) -> bytes:
-        """The ids of a text without special tokens.
-
-        A piece begins at every space before a word, so the text is cut there and each distinct
-        chunk is encoded once.  Runs of white space hold on to each other and stay in one chunk.
-        """
-        chunks = CHUNKS.split(text) if ODD_SPACE.search(text) else text.replace(" ", "\0 ").split("\0")
-        return b"".join(map(self.chunks.__getitem__, chunks))
+        plain = lambda text: b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        if not self.split or not any(t in chunk for t in self.special):
+            return plain(chunk)
+        return b"".join(np.int32(self.special[part]).tobytes() if part in self.special else plain(part) for part in self.split.split(chunk))
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as int32 bytes."""
-        if not self.split or not any(t in text for t in self.special):
-            return self.encode_plain(text)
-        return b"".join(np.int32(self.special[part]).tobytes() if part in self.special else self.encode_plain(part)
-                        for part in self.split.split(text))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the n + 1 offsets of the texts."""
+        return self.chunks.look_up(texts, word_starts)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -151,10 +187,8 @@ def with_token_ids(df: DataFrame, vocabulary: str, text: str = "text", ids: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(spec.value)
         for batch in slices(batches, text):
-            encoded = [bpe.encode(t or "") for t in batch.column(text).to_pylist()]
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            values = np.frombuffer(b"".join(encoded), np.int32)
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+            values, offsets = bpe.encode(batch.column(text))
+            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
 
     return df.mapInArrow(encode, f"{_schema(df)}`{ids}` array<int>")

@@ -14,8 +14,6 @@ from pyspark.sql.types import LongType
 from stockrecon.config import new_work_dir
 from stockrecon.llm import bpe, chat_format, decontamination, fuzzy_passages, jaccard_join, language_id, line_dedup, repeated_substrings, token_files, topk_search
 
-SHARD_BYTES = 64 << 20
-
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default that which TOKENIZER_DIR names."""
@@ -84,8 +82,7 @@ def ids_crc32(ids: pd.Series) -> pd.Series:
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as packed token files and read each document's ids from them."""
     docs, path = table(spark, folder, "documents"), new_work_dir(spark, "token-files")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(size // SHARD_BYTES + 1, spark.sparkContext.defaultParallelism)
+    shards = max(1, docs.rdd.getNumPartitions())  # about as large as the files' splits
     token_files.write_token_files(docs, path, vocabulary("word_bpe_49k.json"), end_id=2, shards=shards)
     return token_files.read_token_files(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
 

@@ -13,6 +13,7 @@ import numpy as np
 # Integers in a word and bits for each, by selector from 1.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 LIMITS = np.array([1 << bits for _, bits in LAYOUTS], np.uint64)
+COUNTS, BITS = np.array([(1, 60), *LAYOUTS]).T
 SMALL = np.searchsorted(LIMITS, np.arange(1 << 16, dtype=np.uint64), "right").astype(np.uint8)
 
 
@@ -42,14 +43,11 @@ def pack(values: np.ndarray) -> tuple[bytes, int]:
         i += steps[i]
     starts = np.array(starts)
     chosen = np.where(width[starts] == len(LAYOUTS), 0, selector[starts])
-    words = chosen.astype(np.uint64) << np.uint64(60)
-    for s in np.unique(chosen[chosen > 0]):
-        count, bits = LAYOUTS[s - 1]
-        own = np.flatnonzero(chosen == s)
-        for j in range(count):
-            words[own] |= values[starts[own] + j] << np.uint64(j * bits)
+    counts, bits = COUNTS[chosen], BITS[chosen]
+    shift = (np.arange(n) - np.repeat(starts, counts)) * np.repeat(bits, counts)
+    words = np.add.reduceat(values << shift.astype(np.uint64), starts) | chosen.astype(np.uint64) << np.uint64(60)
     escaped = np.flatnonzero(chosen == 0)
-    words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
+    words[escaped] = np.arange(len(escaped), dtype=np.uint64)
     return np.concatenate([words, values[starts[escaped]]]).astype("<u8").tobytes(), len(words)
 
 
@@ -58,15 +56,11 @@ def unpack(packed: bytes, n_words: int) -> np.ndarray:
     both = np.frombuffer(packed, "<u8")
     words, escaped = both[:n_words], both[n_words:]
     chosen = (words >> np.uint64(60)).astype(np.int64)
-    counts = np.array([1, *(c for c, _ in LAYOUTS)])[chosen]
-    starts = np.cumsum(counts) - counts
-    values = np.zeros(int(counts.sum()), np.uint64)
-    for s in np.unique(chosen):
-        own = np.flatnonzero(chosen == s)
-        if s == 0:
-            values[starts[own]] = escaped[(words[own] & np.uint64((1 << 60) - 1)).astype(np.int64)]
-            continue
-        count, bits = LAYOUTS[s - 1]
-        for j in range(count):
-            values[starts[own] + j] = (words[own] >> np.uint64(j * bits)) & np.uint64((1 << bits) - 1)
+    counts, bits = COUNTS[chosen], BITS[chosen]
+    ends = np.cumsum(counts)
+    width = np.repeat(bits, counts)
+    shift = (np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)) * width
+    values = np.repeat(words, counts) >> shift.astype(np.uint64) & (np.uint64(1) << width.astype(np.uint64)) - np.uint64(1)
+    own = np.flatnonzero(chosen == 0)
+    values[ends[own] - 1] = escaped[words[own].astype(np.int64)]
     return values

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockrecon.llm.bpe import Remembered
+from stockrecon.llm.bpe import ChunkTable, Remembered
 from stockrecon.llm.columns import slices
 from stockrecon.llm.simple8b import pack, unpack
 
@@ -41,18 +41,29 @@ class PieceEncoder:
         tokenizer.no_padding()
         if tokenizer.encode("a b", add_special_tokens=False).ids != [i for t in "ab" for i in tokenizer.encode(t, add_special_tokens=False).ids]:
             raise ValueError("this vocabulary keeps spaces in its tokens")
-        self.pieces = Remembered(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.int32).tobytes())
-        self.chunks = Remembered(self.encode_chunk)
+        self.tokenizer = tokenizer
+        self.pieces, self.chunks = Remembered(None), ChunkTable(self.encode_chunks)
         self.lower = tokenizer.encode("Aé.", add_special_tokens=False).ids == [i for t in ("aé", ".") for i in tokenizer.encode(t, add_special_tokens=False).ids]
 
-    def encode_chunk(self, chunk: str) -> bytes:
+    def pieces_of(self, chunk: str) -> tuple[str, ...]:
         """A word's ids do not depend on its capitals or on the full stop behind it."""
-        if self.lower and (m := WORD.fullmatch(chunk)):
-            return self.pieces[m[1].lower()] + (self.pieces[m[2]] if m[2] else b"")
-        return self.pieces[chunk]
+        m = WORD.fullmatch(chunk) if self.lower else None
+        return (chunk,) if m is None else (m[1].lower(), m[2]) if m[2] else (m[1].lower(),)
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Pieces not seen before are encoded in one call."""
+        cut = [self.pieces_of(chunk.strip(" \n")) for chunk in chunks]
+        known = {p: self.pieces.get(p) or self.pieces.older.get(p) for pieces in cut for p in pieces}
+        if unknown := [p for p, ids in known.items() if ids is None]:
+            encoded = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
+            ids, ends = np.array(encoded.ids, np.int32).tobytes(), np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(unknown) + 1)) * 4
+            for piece, i, j in zip(unknown, ends.tolist(), ends[1:].tolist()):
+                known[piece] = self.pieces.keep(piece, ids[i:j])
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the n + 1 offsets of the texts."""
+        return self.chunks.look_up(texts, lambda data: np.flatnonzero((data == 32) | (data == 10)))
 
 
 @lru_cache(1)
@@ -71,16 +82,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     spec = docs.sparkSession.sparkContext.broadcast(open(vocabulary, encoding="utf-8").read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = encoder(spec.value), np.int32(end_id).tobytes()
-        shard, first = TaskContext.get().partitionId(), 0
+        tokens, shard, first = encoder(spec.value), TaskContext.get().partitionId(), 0
         for block, batch in enumerate(slices(batches, "text")):
-            encoded = [tokens.encode(t or "") + end for t in batch.column("text").to_pylist()]
-            lengths = [len(x) // 4 for x in encoded]
-            words, n_words = pack(np.frombuffer(b"".join(encoded), np.int32))
+            ids, offsets = tokens.encode(batch.column("text"))
+            ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            words, n_words = pack(ids)
             row = [[shard], [block], [first], [batch.column("doc_id").to_pylist()], [lengths], [n_words], [words]]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types)], names=["shard", "block", "first_id", "doc_ids", "lengths", "n_words", "words"])
-            first += sum(lengths)
+            first += len(ids)
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     (rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
