@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from stockrecon.config import new_work_dir
 from stockrecon.llm import bpe, chat_format, decontamination, fuzzy_passages, jaccard_join, language_id, line_dedup, repeated_substrings, token_files, topk_search
@@ -73,18 +69,12 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.with_decoded_text(digests, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: zlib.crc32(np.asarray(x).astype("<u4").tobytes()))
-
-
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as packed token files and read each document's ids from them."""
     docs, path = table(spark, folder, "documents"), new_work_dir(spark, "token-files")
     shards = max(1, docs.rdd.getNumPartitions())  # about as large as the files' splits
     token_files.write_token_files(docs, path, vocabulary("word_bpe_49k.json"), end_id=2, shards=shards)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

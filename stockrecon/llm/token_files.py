@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from stockrecon.llm.bpe import ChunkTable, Remembered
 from stockrecon.llm.columns import slices
+from stockrecon.llm.scratch import written
 from stockrecon.llm.simple8b import pack, unpack
 
+BLOCK_BYTES = 2 << 20  # of text
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 BLOCKS = "shard int, block int, first_id long, doc_ids array<long>, lengths array<long>, n_words int, words binary"
 
@@ -83,7 +85,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, shard, first = encoder(spec.value), TaskContext.get().partitionId(), 0
-        for block, batch in enumerate(slices(batches, "text")):
+        for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             ids, offsets = tokens.encode(batch.column("text"))
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             words, n_words = pack(ids)
@@ -98,18 +100,18 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: doc_id, start (ids in all documents before it), ids."""
+    """Per document: doc_id, start (ids in all documents before it), ids (32-bit little-endian, end to end)."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    starts = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
+    starts = written(sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start")), "shard-starts")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in batch.to_pylist():
-                lengths = np.array(b["lengths"], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(lengths)])
-                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(unpack(b["words"], b["n_words"]).astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(b["doc_ids"], pa.int64()), pa.array(b["shard_start"] + b["first_id"] + offsets[:-1]), ids], names=["doc_id", "start", "ids"])
+                offsets = np.concatenate([[0], np.cumsum(b["lengths"], dtype=np.int64)])
+                ids = unpack(b["words"], b["n_words"]).astype("<u4").view(np.uint8)
+                column = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([pa.array(b["doc_ids"], pa.int64()), pa.array(b["shard_start"] + b["first_id"] + offsets[:-1]), column], names=["doc_id", "start", "ids"])
 
-    return blocks.join(starts, "shard").mapInArrow(decode, "doc_id long, start long, ids array<long>")
+    return blocks.join(starts, "shard").mapInArrow(decode, "doc_id long, start long, ids binary")
