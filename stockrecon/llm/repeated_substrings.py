@@ -9,8 +9,8 @@ A corpus has no suffix array that fits in one task, so only places that can repe
 
 1. Texts are written once, in blocks by a hash of the row, and later steps read the blocks as they lie.
 2. Every 50-byte string contains an anchor: of its 31 runs of 20 bytes, the one with the least hash.
-   Equal strings have equal anchors.  Each block sends its distinct anchors, and learns which of
-   them other documents have too.
+   Equal strings have equal anchors, and agree on 15 more bytes before or after it.  Each block sends
+   the distinct hashes of anchors with those bytes, and learns which of them other documents have too.
 3. Around those anchors a context of 80 bytes holds every 50-byte string with that anchor.
    Contexts that are equal within a block need no more than the smallest document.
 4. Contexts meet by anchor, and the repeats among them are found with the suffix array.  An anchor
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from stockrecon.llm.shingles import mix, run_hashes, window_minima
 
 LENGTH, ANCHOR = 50, 20
 WINDOWS = LENGTH - ANCHOR + 1
+SIDE = (LENGTH - ANCHOR) // 2
 BLOCK_BYTES = 16 << 20
 MANY_CONTEXTS = 100_000
 LAST = np.iinfo(np.int64).max  # stands for a NULL id, which is larger than all others
@@ -126,6 +128,21 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return h[place[inside]], place[inside], text[inside]
 
 
+def _sides(data: np.ndarray, offsets: np.ndarray, place: np.ndarray, text: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each anchor with the bytes before it, and with those after it; 0 where the text has not as many.
+
+    The upper half of a hash is its bucket.  Strings that share a hash by chance are told apart later.
+    """
+    out = []
+    for low, high in ((place - SIDE, place + ANCHOR), (place, place + ANCHOR + SIDE)):
+        whole = (low >= offsets[text]) & (high <= offsets[text + 1])
+        h = np.zeros(len(place), np.uint64)
+        h[whole] = run_hashes(data, low[whole], high[whole])
+        h = ((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)) << np.uint64(32) | h & np.uint64(0xFFFFFFFF)
+        out.append(np.where(whole, h, 0))
+    return out[0], out[1]
+
+
 def _ids(column: pa.Array) -> np.ndarray:
     return column.fill_null(LAST).to_numpy()
 
@@ -143,15 +160,19 @@ def _block_anchors(buckets: int):
     def send(table: pa.Table) -> pa.Table:
         pairs = []
         for batch in slices(table.to_batches(), "text"):
-            h, _, text = anchors(*flat(batch.column("text")))
-            pairs.append(np.stack([h, _ids(batch.column("doc_id"))[text].astype(np.uint64)]))
+            data, offsets = flat(batch.column("text"))
+            _, place, text = anchors(data, offsets)
+            ids = _ids(batch.column("doc_id"))[text].astype(np.uint64)
+            for h in _sides(data, offsets, place, text, buckets):
+                pairs.append(np.stack([h, ids])[:, h > 0])
         h, ids = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), np.uint64)
         order = np.lexsort((ids, h))
         h, ids = h[order], ids[order]
         new = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])) if len(h) else np.zeros(0, int)
         last = np.append(new[1:], len(h)) - 1
         many, h = ids[new] != ids[last], h[new]
-        cut = np.searchsorted((h >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+        cut = np.searchsorted(h >> np.uint64(32), np.arange(buckets + 1))
+        h = h.astype(np.uint32)
         rows = [(b, h[i:j][~many[i:j]].tobytes(), h[i:j][many[i:j]].tobytes()) for b, (i, j) in enumerate(zip(cut, cut[1:])) if i < j]
         block = table.column("block")[0].as_py()
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "block": pa.array([block] * len(rows), pa.int32()),
@@ -160,10 +181,11 @@ def _block_anchors(buckets: int):
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
-    rows = [(np.frombuffer(r["once"], np.uint64), np.frombuffer(r["many"], np.uint64)) for r in table.select(["once", "many"]).to_pylist()]
-    seen, counts = np.unique(np.concatenate([x for r in rows for x in r]), return_counts=True)
-    shared = np.union1d(seen[counts > 1], np.concatenate([r[1] for r in rows]))
-    return pa.table({"block": table.column("block"), "anchors": pa.array([np.intersect1d(np.concatenate(r), shared, True).tobytes() for r in rows], pa.binary())})
+    once, many = ([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column(c)] for c in ("once", "many"))
+    hashes = np.sort(np.concatenate([*once, *many]))
+    shared = np.union1d(hashes[1:][hashes[1:] == hashes[:-1]], np.concatenate(many))
+    found = [np.intersect1d(np.concatenate(x), shared, True).tobytes() for x in zip(once, many)]
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "anchors": pa.array(found, pa.binary())})
 
 
 FOUND = "anchor long, doc_id long, row_key long, block int, start int, stop int, place int, context binary"
@@ -173,15 +195,17 @@ def _spans(row_key, block, start, stop) -> pa.Table:
     return pa.table({"row_key": pa.array(row_key, pa.int64()), "block": pa.array(block, pa.int32()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
 
 
-def _contexts(texts: pa.Table, replies: pa.Table) -> pa.Table:
+def _contexts(buckets: int, texts: pa.Table, replies: pa.Table) -> pa.Table:
     """Contexts of shared anchors; those that equal one of a smaller document come without context."""
-    shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x.as_py(), np.uint64) for x in replies.column("anchors")]]))
+    shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x.as_buffer(), np.uint32) | np.uint64(b.as_py()) << np.uint64(32)
+                                                                 for b, x in zip(replies.column("bucket"), replies.column("anchors"))]]))
     parts = []
     for batch in slices(texts.to_batches(), "text"):
         data, offsets = flat(batch.column("text"))
         h, place, text = anchors(data, offsets)
-        at = np.minimum(np.searchsorted(shared, h), max(len(shared) - 1, 0))
-        keep = shared[at] == h if len(shared) else np.zeros(len(h), bool)
+        keep = np.zeros(len(h), bool)
+        for side in _sides(data, offsets, place, text, buckets) if len(shared) else ():
+            keep |= (shared[np.minimum(np.searchsorted(shared, side), len(shared) - 1)] == side) & (side > 0)
         h, place, text = h[keep], place[keep], text[keep]
         low, high = np.maximum(offsets[text], place - (WINDOWS - 1)), np.minimum(offsets[text + 1], place + LENGTH)
         full = high - low >= LENGTH
@@ -274,10 +298,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     (rows.withColumn("row_key", F.xxhash64("doc_id", "text")).withColumn("block", F.pmod("row_key", F.lit(blocks)).cast("int"))
      .repartition(blocks, "block").write.bucketBy(blocks, "block").option("path", f"{folder}/texts").saveAsTable(name))
     texts = spark.table(name)
-    buckets = blocks // 8 + 1
+    buckets = blocks // 2 + 1
     replies = (texts.groupBy("block").applyInArrow(_block_anchors(buckets), "bucket int, block int, once binary, many binary")
-               .groupBy("bucket").applyInArrow(_shared_anchors, "block int, anchors binary"))
-    (texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_contexts, FOUND)).write.parquet(f"{folder}/found")
+               .groupBy("bucket").applyInArrow(_shared_anchors, "block int, bucket int, anchors binary"))
+    (texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(partial(_contexts, buckets), FOUND)).write.parquet(f"{folder}/found")
     found = spark.read.schema(FOUND).parquet(f"{folder}/found")
     contexts = found.where("anchor IS NOT NULL")
     many = contexts.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_CONTEXTS).select("of").checkpoint()
