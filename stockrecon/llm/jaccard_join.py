@@ -96,10 +96,10 @@ def candidate_links(texts: DataFrame, threshold: float, recall: float) -> DataFr
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _with_end(batches):
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None])
-            if not len(table):
+            parts = [x for x in (rest, batch) if x is not None and len(x)]
+            if not parts:
                 continue
-            table = table.combine_chunks().to_batches()[0]
+            table = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
             path = table.column("path").to_numpy()
             whole = len(table) if batch is None else int(np.searchsorted(path, path[-1]))
             rest, table, path = table.slice(whole), table.slice(0, whole), path[:whole]

@@ -62,3 +62,13 @@ def test_one_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert with_similarity_class(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_more_partitions_than_rows(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        docs = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f!"), (3, "g h i j k l")], "doc_id long, text string")
+        got = {(r.doc_id, r.class_id, r.links) for r in with_similarity_class(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {(1, 1, 1), (2, 1, 1), (3, 3, 0)}
