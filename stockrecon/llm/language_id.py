@@ -141,7 +141,7 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = model.value
-        for batch in slices(batches, text, 8 << 20):
+        for batch in slices(batches, text, 2 << 20):
             texts = pc.fill_null(batch.column(text), "")
             known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             names, scores = np.full(len(batch), NO_LANGUAGE, object), np.zeros(len(batch))

@@ -23,7 +23,7 @@ from stockrecon.llm.columns import slices
 from stockrecon.llm.scratch import written
 from stockrecon.llm.simple8b import pack, unpack
 
-BLOCK_BYTES = 2 << 20  # of text
+BLOCK_BYTES = 1 << 20  # of text
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 BLOCKS = "shard int, block int, first_id long, doc_ids array<long>, lengths array<long>, n_words int, words binary"
 
