@@ -24,7 +24,7 @@ from stockrecon.llm.columns import flat, slices, spread
 from stockrecon.llm.shingles import run_hashes
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_PIECES, REMEMBERED_CHUNKS = 100_000, 1_000_000
+REMEMBERED_PIECES, REMEMBERED_CHUNKS = 250_000, 2_500_000
 # ASCII white space, and the first bytes of all other white space in UTF-8.
 MAYBE_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
