@@ -90,14 +90,14 @@ def whole_number(text) -> Column:
 
     Anything else ('2.5', 'n.d.', blank, out of range) gives NULL.
     """
-    num = _col(text).try_cast("decimal(38,8)")
-    return F.when(num == F.floor(num), num.try_cast("bigint"))
+    c = _col(text).cast("string")
+    return F.when(c.rlike(r"^\s*[+-]?\d+(\.0*)?\s*$"), F.regexp_replace(c, r"\.0*\s*$", "").try_cast("bigint"))
 
 
 def is_flag_set(text) -> Column:
     """A reviewer flag is set when the cell is 'TRUE' or reads as a number equal to 1."""
     c = _col(text)
-    return F.coalesce((c == F.lit("TRUE")) | (c.try_cast("double") == F.lit(1.0)), F.lit(False))
+    return F.coalesce((c == F.lit("TRUE")) | c.cast("string").rlike(r"^\s*\+?0*1(\.0*)?\s*$"), F.lit(False))
 
 
 def distinct_headers(headers) -> Column:

@@ -42,16 +42,11 @@ class StateStore:
         """The stored table; a table never written reads as empty."""
         schema = schema if schema is not None else STATE_TABLES.get(name)
         if self.exists(name):
-            try:
-                reader = self.spark.read
-                if schema is not None:
-                    # A known schema skips the footer-reading job; partition columns of
-                    # stream-written tables are still discovered and then dropped.
-                    return reader.schema(schema).parquet(self.path(name)).select(
-                        *schema.fieldNames())
-                return reader.parquet(self.path(name))
-            except AnalysisException:
-                pass
+            if schema is None:
+                return self.spark.read.parquet(self.path(name))
+            # A known schema skips the footer-reading job; partition columns of
+            # stream-written tables are still discovered and then dropped.
+            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
         if schema is None:
             raise ValueError(f"no stored table {name!r} and no schema to give it")
         return self.spark.createDataFrame([], schema)
