@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockrecon.functions import calendar_day, canonical_sku, timestamp_to_seconds
-from stockrecon.operators.joins import first_wins, null_reason
+from stockrecon.operators.joins import first_wins, null_reason, with_group_figures
 from stockrecon.schemas import COUNTS_REQUIRED, LINE_KEY
 
 COUNT_COLUMNS = ["sku", "qty", "location", "section", "site", "counted_at", "modified_at",
@@ -89,7 +89,8 @@ def ignored_recounts(conformed: DataFrame) -> DataFrame:
     """
     kept = first_wins_dedup(conformed).select(
         *LINE_KEY, F.col("id").alias("kept_id"), F.col("qty").alias("kept_qty"))
-    return (conformed.join(kept, LINE_KEY, "inner").where(F.col("id") != F.col("kept_id"))
+    return (with_group_figures(conformed, kept, LINE_KEY)
+            .where(F.col("id") != F.col("kept_id"))
             .select("id", "sku", "site", "qty", "counted_at", "kept_id", "kept_qty"))
 
 

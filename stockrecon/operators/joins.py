@@ -1,4 +1,4 @@
-"""Skew-safe first-wins deduplication and reject reasons."""
+"""Skew-safe first-wins deduplication, group figures and reject reasons."""
 
 from __future__ import annotations
 
@@ -16,6 +16,19 @@ def first_wins(df: DataFrame, key: list[str], order: list[Column | str]) -> Data
     return df.withColumn("__rank", F.row_number().over(w)).where("__rank = 1").drop("__rank")
 
 
+def with_group_figures(rows: DataFrame, figures: DataFrame, key: list[str]) -> DataFrame:
+    """Attach to every row the figures of its group; ``figures`` has one row per ``key``.
+
+    Figures aggregated by ``key`` arrive partitioned by it, and a join on the same columns
+    would reuse that partitioning, which keeps adaptive execution from splitting a hot group.
+    Joining on a struct of the key gives both sides a shuffle of their own (the figures are
+    the small side), so the rows of a hot group spread over several tasks.
+    """
+    left = rows.withColumn("__group", F.struct(*key))
+    right = figures.withColumn("__group", F.struct(*key)).drop(*key)
+    return left.join(right, "__group", "inner").drop("__group")
+
+
 def null_reason(columns: list[str], prefix: str = "missing ") -> Column:
     """Short text naming the NULL columns among ``columns``; NULL when there are none."""
     names = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stockrecon.config import DEFAULT_RULES, ReconcileRules
 from stockrecon.functions import calendar_day, depot_of_site, signed_discrepancy
 from stockrecon.operators.counts import site_totals
+from stockrecon.operators.joins import with_group_figures
 from stockrecon.schemas import BOOK_KEY, LINE_KEY, REPORT_COLUMNS
 
 REPORT_NAMES = [name for name, _ in REPORT_COLUMNS]
@@ -31,7 +32,7 @@ def _depot(rules: ReconcileRules):
 def attach_site_totals(counts: DataFrame) -> DataFrame:
     """Each line with ``counted_total``: the sum of qty over its SKU and site, all dates."""
     totals = site_totals(counts).withColumnRenamed("total", "counted_total")
-    return counts.join(totals, ["sku", "site"], "inner")
+    return with_group_figures(counts, totals, ["sku", "site"])
 
 
 def enrich_with_meta(lines: DataFrame, meta: DataFrame) -> DataFrame:
@@ -206,14 +207,15 @@ def qty_outlier_lines(counts: DataFrame, high_min: int = 100, high_factor: float
     """Lines with a negative quantity, or one at least ``high_min`` and over
     ``high_factor`` times the SKU's median count.
 
-    The exact median keeps a value-to-frequency map per SKU, so even a SKU holding a
-    large share of all lines aggregates partially before its shuffle.
+    The exact median is taken over each SKU's distinct quantities weighted by their lines,
+    so a SKU holding a large share of all lines is condensed before its shuffle.
     """
-    medians = counts.groupBy("sku").agg(F.percentile("qty", 0.5).alias("sku_median"))
+    medians = (counts.groupBy("sku", "qty").agg(F.count(F.lit(1)).alias("__lines"))
+               .groupBy("sku").agg(F.percentile("qty", 0.5, F.col("__lines")).alias("sku_median")))
     kind = (F.when(F.col("qty") < 0, F.lit("negative"))
             .when((F.col("qty") >= high_min) & (F.col("qty") > F.col("sku_median") * high_factor),
                   F.lit("high")))
-    return (counts.join(medians, "sku", "inner").withColumn("kind", kind)
+    return (with_group_figures(counts, medians, ["sku"]).withColumn("kind", kind)
             .where(F.col("kind").isNotNull())
             .select(*LINE_KEY, "qty", "sku_median", "kind"))
 

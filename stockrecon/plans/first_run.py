@@ -10,8 +10,8 @@ session's checkpoint directory and read back, as a real run stores it: the dedup
 counts feed the report lines, the site totals and the metadata backfill, and without the
 written table each of those would repeat the resolve-validate-dedup shuffle over all
 count rows.  The written table also cuts lineage and gives adaptive execution exact
-sizes.  The other state tables are read once by the report and stay lazy; the report
-itself is written as a table, which its summaries then read.
+sizes.  Jobs that use the counts once leave it out, which keeps column pruning down to the
+scan.  The other state tables are read once by the report and stay lazy.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ class FirstRun:
     @cached_property
     def book_stage(self) -> ingest.IngestResult:
         i = self.inputs
-        return ingest.book_stock_stage(i.landing, i.sheet_rows, i.ledger, None, self.rules,
+        return ingest.book_stock_stage(i.landing, lambda files: i.sheet_rows, i.ledger, None, self.rules,
                                        self.loaded_at)
 
     @cached_property
@@ -80,7 +80,7 @@ class FirstRun:
     @cached_property
     def corrections_stage(self) -> ingest.IngestResult:
         i = self.inputs
-        return ingest.corrections_stage(i.landing, i.sheet_rows, i.ledger, None, self.rules,
+        return ingest.corrections_stage(i.landing, lambda files: i.sheet_rows, i.ledger, None, self.rules,
                                         self.loaded_at)
 
     @cached_property
@@ -98,9 +98,9 @@ class FirstRun:
 
     @cached_property
     def report(self) -> DataFrame:
-        """The discrepancy report; with ``materialize`` it is written as a table first."""
-        return self._keep("report", reconcile.discrepancy_report(
-            self.counts, self.meta, self.book_stock, self.corrections, self.rules))
+        """The discrepancy report; lazy, so a summary computes only the columns it needs."""
+        return reconcile.discrepancy_report(
+            self.counts, self.meta, self.book_stock, self.corrections, self.rules)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -29,16 +29,16 @@ class IngestResult:
 
 
 Keep = Callable[[str, DataFrame], DataFrame]
+RowsOf = Callable[[DataFrame], DataFrame]
 
 
 def _as_is(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def _checked_files(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame, kind: str,
-                   rules: ReconcileRules) -> DataFrame:
+def _unseen(listing: DataFrame, ledger: DataFrame, kind: str) -> DataFrame:
     listed = sheets.landing_file_scan(listing).where(F.col("kind") == kind)
-    return sheets.file_checks(sheets.unseen_files(listed, ledger), sheet_rows, rules)
+    return sheets.unseen_files(listed, ledger)
 
 
 def new_keys(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataFrame:
@@ -46,20 +46,22 @@ def new_keys(rows: DataFrame, stored: DataFrame | None, key: list[str]) -> DataF
     return rows if stored is None else rows.join(stored.select(*key), key, "left_anti")
 
 
-def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
+def book_stock_stage(listing: DataFrame, sheet_rows: RowsOf, ledger: DataFrame,
                      stored_book: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
                      loaded_at=None, keep: Keep = _as_is) -> IngestResult:
     """New dated book-stock rows from unseen, valid workbooks (first row per key wins).
 
     Stored rows always win over new ones: new rows are first deduplicated by
-    (file_name, row_number) and then anti-joined with the stored keys.  ``keep`` may
+    (file_name, row_number) and then anti-joined with the stored keys.  ``sheet_rows`` is
+    asked for the rows of unseen files only, so files already loaded stay closed.  ``keep`` may
     write the per-file checks and the checked rows once (each feeds several outputs),
     so the sheet rows are scanned once for headers and once for data.
     """
-    checks = keep("book_file_checks",
-                  _checked_files(listing, sheet_rows, ledger, BOOK_KIND, rules))
+    unseen = _unseen(listing, ledger, BOOK_KIND)
+    cells = sheet_rows(unseen)
+    checks = keep("book_file_checks", sheets.file_checks(unseen, cells, rules))
     accepted = sheets.accepted_files(checks, BOOK_KIND)
-    rows = keep("book_rows", sheets.book_rows_checked(accepted, sheet_rows, rules))
+    rows = keep("book_rows", sheets.book_rows_checked(accepted, cells, rules))
     valid = rows.where(F.col("reason").isNull())
     winners = sheets.book_stock_first_wins(valid).select(*BOOK_KEY, "qty")
     new = new_keys(winners, stored_book, BOOK_KEY)
@@ -71,14 +73,15 @@ def book_stock_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFram
     )
 
 
-def corrections_stage(listing: DataFrame, sheet_rows: DataFrame, ledger: DataFrame,
+def corrections_stage(listing: DataFrame, sheet_rows: RowsOf, ledger: DataFrame,
                       stored: DataFrame | None, rules: ReconcileRules = DEFAULT_RULES,
                       loaded_at=None, keep: Keep = _as_is) -> IngestResult:
     """New line keys flagged as resolved in unseen, valid reviewed workbooks."""
-    checks = keep("review_file_checks",
-                  _checked_files(listing, sheet_rows, ledger, REVIEW_KIND, rules))
+    unseen = _unseen(listing, ledger, REVIEW_KIND)
+    cells = sheet_rows(unseen)
+    checks = keep("review_file_checks", sheets.file_checks(unseen, cells, rules))
     accepted = sheets.accepted_files(checks, REVIEW_KIND)
-    rows = keep("review_rows", sheets.correction_rows_checked(accepted, sheet_rows, rules))
+    rows = keep("review_rows", sheets.correction_rows_checked(accepted, cells, rules))
     new = new_keys(sheets.correction_keys(rows), stored, LINE_KEY)
     return IngestResult(
         new_rows=new.select(*LINE_KEY, load_timestamp(loaded_at).alias("loaded_at"),

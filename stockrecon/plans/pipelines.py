@@ -19,12 +19,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.config import DEFAULT_RULES, ReconcileRules
+from stockrecon.config import DEFAULT_RULES, ReconcileRules, new_work_dir
 from stockrecon.operators import reconcile
 from stockrecon.plans import ingest
 from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
@@ -37,36 +36,41 @@ RUN_LOG_TABLE = "run_log"
 
 @dataclass
 class Sources:
-    """Zero-argument readers of every input; a stage calls only the ones it needs."""
+    """Readers of every input; a stage calls only the ones it needs."""
 
     raw_counts: Callable[[], DataFrame]
     products: Callable[[], DataFrame]
     sites: Callable[[], DataFrame]
     users: Callable[[], DataFrame]
     listing: Callable[[], DataFrame]
-    sheet_rows: Callable[[], DataFrame]
+    sheet_rows: Callable[[DataFrame], DataFrame]  # given the files wanted: at least their rows
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         i = Inputs(spark, folder)
         return cls(raw_counts=lambda: i.raw_counts, products=lambda: i.products,
                    sites=lambda: i.sites, users=lambda: i.users,
-                   listing=lambda: i.landing, sheet_rows=lambda: i.sheet_rows)
+                   listing=lambda: i.landing, sheet_rows=lambda files: i.sheet_rows)
 
 
 def landing_sources(spark: SparkSession, root: str, base: Sources | None = None) -> Sources:
     """Sources whose workbooks come from real landing folders under ``root``.
 
     The listing and the decoded sheet rows replace those of ``base`` (other inputs are
-    kept); decoding runs only when a workbook stage reads the sheet rows.
+    kept).  Only the files a stage asks for are opened, each once: the decoded rows are
+    written and read back.  Their paths pass through the driver, which lists the files of
+    every read anyway.
     """
     from stockrecon.sources import workbooks
 
     def listing():
         return workbooks.list_landing(spark, root)
 
-    def sheet_rows():
-        return workbooks.sheet_rows_of(workbooks.read_landing_workbooks(spark, root))
+    def sheet_rows(files):
+        paths = [row.path for row in files.select("path").distinct().collect()]
+        decoded = new_work_dir(spark, "decoded")
+        workbooks.read_workbooks(spark, paths).write.parquet(decoded)
+        return workbooks.sheet_rows_of(spark.read.schema(workbooks.DECODED).parquet(decoded))
 
     if base is None:
         def none():
@@ -97,13 +101,12 @@ def _append_counted(store: StateStore, table: str, rows: DataFrame) -> int:
     return store.rows_in(store.append(table, rows))
 
 
-def _workbook_stage(store: StateStore, table: str, result: ingest.IngestResult,
-                    source: str) -> dict:
+def _workbook_stage(store: StateStore, table: str, result: ingest.IngestResult) -> dict:
     # Data first; the ledger rows are written only once the data is stored, so a crash
     # in between leaves the files unrecorded and a re-run loads them again, idempotently.
     added = _append_counted(store, table, result.new_rows)
-    store.append(REJECTS_TABLE, result.rejected_rows)
-    store.append(REJECTED_FILES_TABLE, result.rejected_files)
+    store.append_absent(REJECTS_TABLE, result.rejected_rows, ["source", "ref"])
+    store.append_absent(REJECTED_FILES_TABLE, result.rejected_files, ["path"])
     files = _append_counted(store, "import_ledger", result.ledger_rows)
     return {"rows_added": added, "files_recorded": files}
 
@@ -111,10 +114,10 @@ def _workbook_stage(store: StateStore, table: str, result: ingest.IngestResult,
 def ingest_book_stock(store: StateStore, sources: Sources,
                       rules: ReconcileRules = DEFAULT_RULES, loaded_at=None) -> dict:
     """Load new dated book-stock workbooks into ``book_stock`` and record them."""
-    result = ingest.book_stock_stage(sources.listing(), sources.sheet_rows(),
+    result = ingest.book_stock_stage(sources.listing(), sources.sheet_rows,
                                      store.read("import_ledger"), store.read("book_stock"),
                                      rules, loaded_at, keep=scratch_keeper(store))
-    metrics = _workbook_stage(store, "book_stock", result, "book_stock")
+    metrics = _workbook_stage(store, "book_stock", result)
     _log(store, "book_stock", **metrics)
     return metrics
 
@@ -122,21 +125,25 @@ def ingest_book_stock(store: StateStore, sources: Sources,
 def ingest_corrections(store: StateStore, sources: Sources,
                        rules: ReconcileRules = DEFAULT_RULES, loaded_at=None) -> dict:
     """Load flagged lines of new reviewed workbooks into ``corrections`` and record them."""
-    result = ingest.corrections_stage(sources.listing(), sources.sheet_rows(),
+    result = ingest.corrections_stage(sources.listing(), sources.sheet_rows,
                                       store.read("import_ledger"), store.read("corrections"),
                                       rules, loaded_at, keep=scratch_keeper(store))
-    metrics = _workbook_stage(store, "corrections", result, "corrections")
+    metrics = _workbook_stage(store, "corrections", result)
     _log(store, "corrections", **metrics)
     return metrics
 
 
 def ingest_counts(store: StateStore, sources: Sources) -> dict:
-    """Append new count lines, and record how many source rows there were."""
-    raw = sources.raw_counts()
+    """Append new count lines, and record how many source rows there were.
+
+    The source rows are landed once: the lines, the rejects and the row count then come from
+    the same extract, and a remote database is read a single time.
+    """
+    raw = scratch_keeper(store)("count_rows", sources.raw_counts())
     result = ingest.counts_stage(raw, sources.products(), sources.sites(), sources.users(),
                                  store.read("counts"))
     added = _append_counted(store, "counts", result.new_rows)
-    store.append(REJECTS_TABLE, result.rejected_rows)
+    store.append_absent(REJECTS_TABLE, result.rejected_rows, ["source", "ref"])
     metrics = {"source_rows": raw.count(), "rows_added": added}
     _log(store, "counts", **metrics)
     return metrics
@@ -154,15 +161,13 @@ def backfill_product_meta(store: StateStore, sources: Sources, loaded_at=None) -
 def report(store: StateStore, rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
     """Write the discrepancy report over the stored state and return it (read back).
 
-    Each run writes its own folder ``report/run=<time>-<id>``, so a report returned
-    earlier stays readable and past reports remain for audit.  State tables are only read.
+    Each run is a numbered load of its own, so a report returned earlier stays readable and
+    past reports remain for audit.  State tables are only read.
     """
     df = reconcile.discrepancy_report(store.read("counts"), store.read("product_meta"),
                                       store.read("book_stock"), store.read("corrections"),
                                       rules)
-    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    path = f"{store.path(REPORT_TABLE)}/run={run}"
-    df.write.parquet(path)
+    path = store.append(REPORT_TABLE, df)
     return store.spark.read.schema(df.schema).parquet(path)
 
 
@@ -192,17 +197,18 @@ def seed_state(store: StateStore, ledger: DataFrame | None = None,
         store.seed("product_meta", meta)
 
 
-def full_refresh(spark: SparkSession, sources: Sources, new_root: str,
-                 rules: ReconcileRules = DEFAULT_RULES, loaded_at=None) -> DataFrame:
-    """Rebuild all state from the current inputs into ``new_root`` and report.
+def full_refresh(store: StateStore, sources: Sources, rules: ReconcileRules = DEFAULT_RULES,
+                 loaded_at=None) -> DataFrame:
+    """Discard the stored state, rebuild it from the current inputs and report.
 
-    The five state tables are written afresh (overwrite) with an empty ledger and no
-    stored metadata, so every file still in the folders is loaded again and all
-    metadata comes from the catalog.  The previous state folder is left untouched for
-    the caller to archive or remove; stream checkpoints live in the state folder, so
-    streams restart from scratch against the new one.
+    The tables are built as a new generation with an empty ledger and no stored metadata, so
+    every file still in the folders is loaded again and all metadata comes from the catalog.
+    Stores opened afterwards, and ``store`` itself, see the new generation; one that was not
+    completed is never used.  Stream checkpoints lie beside the tables, so streams restart
+    from scratch.  The old generation stays on disk for the caller to archive or remove.
     """
-    store = StateStore(spark, new_root)
-    for name in ("book_stock", "counts", "import_ledger", "product_meta", "corrections"):
-        store.seed(name, store.read(name))  # each table starts empty in the new folder
-    return reconcile_run(store, sources, rules=rules, loaded_at=loaded_at)
+    fresh = store.next_generation()
+    report_rows = reconcile_run(fresh, sources, rules=rules, loaded_at=loaded_at)
+    fresh.publish()
+    store.generation = fresh.generation
+    return report_rows

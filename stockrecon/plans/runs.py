@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockrecon.config import new_work_dir
 from stockrecon.plans import pipelines
 from stockrecon.plans.pipelines import Sources
-from stockrecon.plans.state import StateStore
+from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
+from stockrecon.schemas import LINE_KEY
 from stockrecon.sources.tables import Inputs
 
 
@@ -23,6 +24,54 @@ def seeded_store(spark: SparkSession, folder: str, purpose: str = "state") -> St
     return store
 
 
+def _after(spark: SparkSession, folder: str, *stages) -> StateStore:
+    """A seeded state folder on which the given pipeline stages have run."""
+    store, sources = seeded_store(spark, folder), Sources.from_folder(spark, folder)
+    for stage in stages:
+        stage(store, sources)
+    return store
+
+
+def store_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every remote count row; returns the stored counts."""
+    return _after(spark, folder, pipelines.ingest_counts).read("counts")
+
+
+def store_book_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the new dated book-stock workbooks; returns the stored book stock."""
+    return _after(spark, folder, pipelines.ingest_book_stock).read("book_stock")
+
+
+def store_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the new reviewed workbooks; returns the line keys stored as resolved."""
+    return _after(spark, folder, pipelines.ingest_corrections).read("corrections").select(
+        *LINE_KEY)
+
+
+def store_missing_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the counts, then the metadata they lack; returns the metadata rows added."""
+    store = _after(spark, folder, pipelines.ingest_counts, pipelines.backfill_product_meta)
+    return store.read_newest("product_meta").select("sku", "alt_code", "description")
+
+
+def ledger_of_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both kinds of workbooks; returns the ledger of all files loaded so far."""
+    return _after(spark, folder, pipelines.ingest_book_stock,
+                  pipelines.ingest_corrections).read("import_ledger")
+
+
+def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the three ingests; returns the input rows they refused and stored as rejects."""
+    return _after(spark, folder, pipelines.ingest_book_stock, pipelines.ingest_counts,
+                  pipelines.ingest_corrections).read(REJECTS_TABLE)
+
+
+def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both kinds of workbooks; returns the files refused, which no ledger row names."""
+    return _after(spark, folder, pipelines.ingest_book_stock,
+                  pipelines.ingest_corrections).read(REJECTED_FILES_TABLE)
+
+
 def reconcile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A full run (all four ingests, then the report) against the given stored state."""
     store = seeded_store(spark, folder)
@@ -31,8 +80,8 @@ def reconcile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A reset: every state table rebuilt from the inputs alone, then the report."""
-    return pipelines.full_refresh(spark, Sources.from_folder(spark, folder),
-                                  new_work_dir(spark, "refresh"))
+    return pipelines.full_refresh(seeded_store(spark, folder, "refresh"),
+                                  Sources.from_folder(spark, folder))
 
 
 def export_report_from_folder(spark: SparkSession, folder: str) -> DataFrame:

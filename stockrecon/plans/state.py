@@ -1,117 +1,142 @@
 """Append-only state tables stored as Parquet folders under one root.
 
-There is no transactional table format here, so the rules are: one writer at a time,
-data is appended before the ledger rows that mark its files as loaded, and every ingest
-is idempotent (it appends only keys that are not stored yet), so re-running after a
-crash neither duplicates nor loses rows.
+There is no transactional table format here, so the rules are:
+
+* one writer at a time;
+* every append is a load folder of its own, and only loads with Spark's ``_SUCCESS`` marker
+  are read, so an append that was stopped midway is invisible and is simply made again;
+* data is appended before the ledger rows that mark its files as loaded, and every ingest
+  appends only keys that are not stored yet, so re-running after a crash neither duplicates
+  nor loses rows;
+* a reset builds a new generation of all tables beside the current one and switches to it
+  once it is complete, so readers never meet half-built state.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from stockrecon.schemas import STATE_TABLES
 
 REJECTS_TABLE = "rejected_rows"
 REJECTED_FILES_TABLE = "rejected_files"
+COMMITTED = "_SUCCESS"
+PUBLISHED = "_PUBLISHED"
 
 
 @dataclass
 class StateStore:
-    """The five state tables (plus reject tables) under ``root``."""
+    """The five state tables (plus reject tables) of one generation under ``root``.
+
+    Without a ``generation`` the newest published one is opened (0 in a new folder).
+    """
 
     spark: SparkSession
     root: str
+    generation: int | None = None
+
+    def __post_init__(self):
+        if self.generation is None:
+            self.generation = max(self._generations(f"/{PUBLISHED}"), default=0)
+
+    def _glob(self, pattern: str) -> list[str]:
+        """Paths under the root that match a pattern, sorted; none if nothing is there."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{pattern}")
+        found = path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(f.getPath().toString() for f in found or [])
+
+    def _generations(self, marker: str = "") -> list[int]:
+        found = self._glob(f"generation=*{marker}")
+        return [int(p.removesuffix(marker).rsplit("=", 1)[1]) for p in found]
+
+    def next_generation(self) -> "StateStore":
+        """A store with no tables yet, in a folder that no earlier reset has used."""
+        newest = max([self.generation, *self._generations()])
+        return StateStore(self.spark, self.root, newest + 1)
+
+    def publish(self) -> None:
+        """Make this generation the one that is opened from now on."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(self.path(PUBLISHED))
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True).close()
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{self.root.rstrip('/')}/generation={self.generation:06d}/{name}"
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+    def loads(self, name: str) -> list[str]:
+        """Folders of the table's complete loads, oldest first."""
+        found = self._glob(f"generation={self.generation:06d}/{name}/load=*/{COMMITTED}")
+        return [p.removesuffix(f"/{COMMITTED}") for p in found]
 
     def read(self, name: str, schema=None) -> DataFrame:
         """The stored table; a table never written reads as empty."""
         schema = schema if schema is not None else STATE_TABLES.get(name)
-        if self.exists(name):
-            if schema is None:
-                return self.spark.read.parquet(self.path(name))
-            # A known schema skips the footer-reading job; partition columns of
-            # stream-written tables are still discovered and then dropped.
-            return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        loads = self.loads(name)
+        if loads:
+            # A known schema skips the footer-reading job.
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(*loads)
         if schema is None:
             raise ValueError(f"no stored table {name!r} and no schema to give it")
         return self.spark.createDataFrame([], schema)
 
-    def read_all(self, name: str) -> DataFrame | None:
-        """The stored table with every column, the ``load`` partition included (None if
-        absent)."""
-        if not self.exists(name):
-            return None
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+    def read_newest(self, name: str) -> DataFrame:
+        """The rows of the table's last load alone."""
+        return self.spark.read.parquet(self.loads(name)[-1])
 
     @staticmethod
-    def batch_load(batch_id: int) -> str:
-        return f"batch-{int(batch_id):012d}"
+    def _batch(batch_id: int) -> str:
+        return f"/load=batch-{int(batch_id):012d}-"
 
     def append_batch(self, name: str, df: DataFrame, batch_id: int, key: list[str]) -> str:
-        """Append one micro-batch's rows as load ``batch-<id>``.
+        """Append one micro-batch's rows as load ``batch-<id>-<attempt>``.
 
         Rows whose key an earlier attempt of the same batch already stored are skipped,
         so replaying a batch after a failure completes it without duplicates and without
         deleting anything.
         """
-        load = self.batch_load(batch_id)
-        schema = STATE_TABLES.get(name)
-        rows = df.select(*schema.fieldNames()) if schema is not None else df
-        stored = self.read_all(name)
-        if stored is not None and "load" in stored.columns:
-            done = stored.where(F.col("load") == F.lit(load)).select(*key)
-            rows = rows.join(done, key, "left_anti")
-        return self.append(name, rows, load)
+        done = [p for p in self.loads(name) if self._batch(batch_id) in p]
+        if done:
+            df = df.join(self.spark.read.parquet(*done).select(*key), key, "left_anti")
+        return self.append(name, df, f"batch-{int(batch_id):012d}-{uuid.uuid4().hex[:8]}")
 
     def before_batch(self, name: str, batch_id: int) -> DataFrame:
         """The stored table without rows of ``batch_id``: the state the batch started from,
-        also when the batch is replayed after a partial attempt."""
-        df = self.read_all(name)
-        if df is None:
-            return self.read(name)
-        if "load" in df.columns:
-            df = df.where(F.col("load") != F.lit(self.batch_load(batch_id)))
-        schema = STATE_TABLES.get(name)
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        also when the batch is replayed after an attempt that stored some tables."""
+        earlier = [p for p in self.loads(name) if self._batch(batch_id) not in p]
+        if not earlier:
+            return self.spark.createDataFrame([], STATE_TABLES[name])
+        return self.spark.read.schema(STATE_TABLES[name]).parquet(*earlier)
 
     def append(self, name: str, df: DataFrame, load: str | None = None) -> str:
-        """Append rows as a load folder ``<table>/load=<time>-<id>``; returns its path.
+        """Append rows as a load folder ``<table>/load=<number>-<id>``; returns its path.
 
         Each append is one Spark job with its own commit; earlier loads are never touched.
         """
         schema = STATE_TABLES.get(name)
         out = df.select(*schema.fieldNames()) if schema is not None else df
-        load = load or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        if load is None:
+            taken = self._glob(f"generation={self.generation:06d}/{name}/load=[0-9]*")
+            last = int(taken[-1].rsplit("=", 1)[1].split("-")[0]) if taken else 0
+            load = f"{last + 1:012d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path(name)}/load={load}"
-        out.write.mode("append").parquet(path)
+        (out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+         .parquet(path))
         return path
 
+    def append_absent(self, name: str, df: DataFrame, key: list[str]) -> str:
+        """Append the rows whose key the table does not hold yet."""
+        stored = self.read(name).select(*key)
+        return self.append(name, df.join(stored, key, "left_anti"))
+
     def rows_in(self, load_path: str) -> int:
         """Rows written by one append (answered from the Parquet footers)."""
         return self.spark.read.parquet(load_path).count()
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Write a table that is rebuilt whole (not one of the append-only state tables)."""
-        df.write.mode("overwrite").parquet(self.path(name))
-
     def seed(self, name: str, df: DataFrame) -> str:
         """Start a table with given rows, e.g. a ledger or metadata carried over."""
         return self.append(name, df)

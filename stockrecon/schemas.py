@@ -38,7 +38,8 @@ CORRECTIONS = _schema(
     ("loaded_at", TS), ("note", S),
 )
 
-REJECTS = _schema(("source", S), ("ref", S), ("reason", S))
+REJECTED_ROWS = _schema(("source", S), ("ref", S), ("reason", S))
+REJECTED_FILES = _schema(("path", S), ("kind", S), ("file_name", S), ("reason", S))
 
 # Remote count rows as the handheld database holds them.
 RAW_COUNTS = _schema(
@@ -67,4 +68,6 @@ STATE_TABLES = {
     "import_ledger": LEDGER,
     "product_meta": PRODUCT_META,
     "corrections": CORRECTIONS,
+    "rejected_rows": REJECTED_ROWS,
+    "rejected_files": REJECTED_FILES,
 }

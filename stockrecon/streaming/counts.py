@@ -21,6 +21,7 @@ from stockrecon.plans.state import REJECTS_TABLE, StateStore
 from stockrecon.schemas import LINE_KEY, RAW_COUNTS
 
 TOTALS_DELTA_TABLE = "site_totals_delta"
+SITE_DELTAS = "sku string, site string, qty bigint"
 
 
 def count_rows_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -75,7 +76,5 @@ def start_count_ingest(rows: DataFrame, store: StateStore, products: DataFrame,
 
 def streamed_site_totals(store: StateStore) -> DataFrame:
     """Current totals per (sku, site): the sum of all stored batch deltas."""
-    deltas = store.read_all(TOTALS_DELTA_TABLE)
-    if deltas is None:
-        return store.spark.createDataFrame([], "sku string, site string, total bigint")
+    deltas = store.read(TOTALS_DELTA_TABLE, SITE_DELTAS)
     return deltas.groupBy("sku", "site").agg(F.sum("qty").alias("total"))

@@ -61,7 +61,7 @@ def _process(store: StateStore, base: Sources, rules: ReconcileRules,
             "path", F.lit(None).cast("string").alias("kind"), "file_name",
             F.concat(F.lit("cannot decode: "), F.col("error")).alias("reason")))
         sources = Sources(base.raw_counts, base.products, base.sites, base.users,
-                          lambda: listing, lambda: workbooks.sheet_rows_of(decoded))
+                          lambda: listing, lambda files: workbooks.sheet_rows_of(decoded))
         pipelines.ingest_book_stock(store, sources, rules)
         pipelines.ingest_corrections(store, sources, rules)
         if after is not None:

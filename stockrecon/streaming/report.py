@@ -27,8 +27,4 @@ def refresher(sources: Sources, rules: ReconcileRules = DEFAULT_RULES):
 
 def current_report(store: StateStore) -> DataFrame:
     """The most recently written report."""
-    spark = store.spark
-    runs = (spark.read.parquet(store.path(REPORT_TABLE)).select("run").distinct()
-            .orderBy("run", ascending=False).limit(1))
-    return (spark.read.parquet(store.path(REPORT_TABLE)).join(runs, "run", "left_semi")
-            .drop("run"))
+    return store.read_newest(REPORT_TABLE)
