@@ -135,23 +135,25 @@ def site_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("sku", "site").agg(F.sum("qty").alias("total"))
 
 
-def count_time_anomalies(raw: DataFrame, far_back_days: int = 180) -> DataFrame:
+def count_time_anomalies(raw: DataFrame, far_days: int = 180) -> DataFrame:
     """Count rows with suspicious timestamps, one row per (id, kind).
 
     'edited_before_counted': the last edit is earlier than the count itself.
-    'dated_far_back': counted more than ``far_back_days`` days before the latest count of
-    the same site id (e.g. a handheld clock a year off).  The per-site latest count is a
-    grouped maximum (partial maxima before the shuffle) joined back to the rows.
+    'dated_far_back', 'dated_far_ahead': counted more than ``far_days`` days before or after
+    the median counting day of the same site id (e.g. a handheld clock a year off).  The
+    median is taken over a site's days weighted by their rows, so one wrong clock does not
+    move it and a site with many rows is condensed before its shuffle.
     """
-    latest = raw.groupBy("id_sede").agg(F.max("data_creazione").alias("__latest"))
-    flagged = raw.join(latest, raw.id_sede.eqNullSafe(latest.id_sede), "left").select(
-        raw.id, raw.data_creazione, raw.ultima_modifica,
-        F.array_compact(F.array(
-            F.when(F.col("ultima_modifica") < F.col("data_creazione"),
-                   F.lit("edited_before_counted")),
-            F.when(F.col("data_creazione") < F.col("__latest")
-                   - F.make_dt_interval(F.lit(far_back_days)), F.lit("dated_far_back")),
-        )).alias("__kinds"))
-    return flagged.select("id", F.explode("__kinds").alias("kind"),
-                          F.col("data_creazione").alias("counted_at"),
-                          F.col("ultima_modifica").alias("modified_at"))
+    day = F.unix_date(calendar_day("data_creazione"))
+    usual = (raw.groupBy("id_sede", day.alias("__day")).agg(F.count(F.lit(1)).alias("__rows"))
+             .groupBy("id_sede")
+             .agg(F.percentile("__day", 0.5, F.col("__rows")).alias("__usual")))
+    kinds = F.array_compact(F.array(
+        F.when(F.col("ultima_modifica") < F.col("data_creazione"),
+               F.lit("edited_before_counted")),
+        F.when(day < F.col("__usual") - far_days, F.lit("dated_far_back")),
+        F.when(day > F.col("__usual") + far_days, F.lit("dated_far_ahead"))))
+    rows = raw.select("id", "id_sede", "data_creazione", "ultima_modifica")
+    return with_group_figures(rows, usual, ["id_sede"]).select(
+        "id", F.explode(kinds).alias("kind"), F.col("data_creazione").alias("counted_at"),
+        F.col("ultima_modifica").alias("modified_at"))

@@ -3,7 +3,7 @@
 Training rows are the data rows of reviewed workbooks that carry the flag column: a
 row is positive when its flag is set.  Features come from the report figures each row
 shows (counted quantity, site total, book quantity, discrepancy and its size relative
-to the total, whether a book figure exists, section parity, the Rende depot, a note).
+to the total, whether a book figure exists, a note).
 The model is a Spark ML logistic regression, trained and applied as distributed jobs.
 """
 
@@ -24,7 +24,7 @@ from stockrecon.operators import sheets
 from stockrecon.schemas import LINE_KEY
 
 FEATURES = ["counted_qty", "counted_total", "book_qty", "discrepancy", "abs_discrepancy",
-            "relative_gap", "no_book", "even_section", "rende", "has_note"]
+            "relative_gap", "no_book", "has_note"]
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -35,8 +35,6 @@ def _features(df: DataFrame) -> DataFrame:
         F.abs(d).alias("abs_discrepancy"),
         (F.abs(d) / F.greatest(F.abs(total), F.lit(1.0))).alias("relative_gap"),
         F.col("book_qty").isNull().cast("double").alias("no_book"),
-        (F.pmod(F.coalesce("section", F.lit(1)), F.lit(2)) == 0).cast("double").alias("even_section"),
-        F.coalesce(F.col("site") == F.lit("Rende"), F.lit(False)).cast("double").alias("rende"),
         (F.length(F.trim(F.coalesce("note", F.lit("")))) > 0).cast("double").alias("has_note"),
     ).fillna(0.0, subset=["counted_qty", "counted_total", "book_qty", "discrepancy"])
 

@@ -416,12 +416,14 @@ UNION ALL
 SELECT CAST(15 AS INTEGER) AS position, 'operatore' AS header, CAST(greatest(coalesce(max(length(counted_by)), 0), 9) + 2 AS INTEGER) AS width FROM report""")
 
 COUNT_TIME_ANOMALIES_SQL = """
-WITH latest AS (SELECT id_sede, max(data_creazione) AS latest FROM inventory_counts
-                GROUP BY id_sede)
-SELECT c.id, 'edited_before_counted' AS kind, c.data_creazione AS counted_at,
-       c.ultima_modifica AS modified_at
-FROM inventory_counts c WHERE c.ultima_modifica < c.data_creazione
+WITH days AS (SELECT *, CAST(data_creazione AS DATE) - DATE '1970-01-01' AS day
+              FROM inventory_counts),
+usual AS (SELECT id_sede, quantile_cont(day, 0.5) AS day FROM days GROUP BY id_sede)
+SELECT id, 'edited_before_counted' AS kind, data_creazione AS counted_at,
+       ultima_modifica AS modified_at
+FROM days WHERE ultima_modifica < data_creazione
 UNION ALL
-SELECT c.id, 'dated_far_back', c.data_creazione, c.ultima_modifica
-FROM inventory_counts c JOIN latest l ON l.id_sede IS NOT DISTINCT FROM c.id_sede
-WHERE c.data_creazione < l.latest - INTERVAL 180 DAY"""
+SELECT d.id, CASE WHEN d.day < u.day THEN 'dated_far_back' ELSE 'dated_far_ahead' END,
+       d.data_creazione, d.ultima_modifica
+FROM days d JOIN usual u ON u.id_sede IS NOT DISTINCT FROM d.id_sede
+WHERE abs(d.day - u.day) > 180"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from stockrecon.operators.counts import count_time_anomalies
 from stockrecon.operators import catalog, counts as cnt, reconcile
 from stockrecon.plans import ingest
 
@@ -148,3 +149,16 @@ def test_first_wins_is_independent_of_partitioning(spark):
     one = cnt.counts_from_raw(r.coalesce(1), p, s, u)
     many = cnt.counts_from_raw(r.repartition(7), p, s, u)
     assert sorted(map(str, one.collect())) == sorted(map(str, many.collect()))
+
+
+def test_one_count_dated_ahead_flags_only_itself(spark):
+    def at(text):
+        return dt.datetime.fromisoformat(text)
+
+    rows = [(i, 1, at("2024-11-04 09:00"), at("2024-11-04 09:05")) for i in range(5)]
+    rows += [(5, 1, at("2025-11-04 09:00"), at("2025-11-04 09:05")),  # clock a year ahead
+             (6, None, at("2024-01-01 09:00"), at("2023-12-31 09:00")), (7, 2, None, None)]
+    raw = spark.createDataFrame(rows, "id bigint, id_sede bigint, data_creazione timestamp_ntz, "
+                                      "ultima_modifica timestamp_ntz")
+    assert {(r.id, r.kind) for r in count_time_anomalies(raw).collect()} == {
+        (5, "dated_far_ahead"), (6, "edited_before_counted")}
