@@ -32,7 +32,7 @@ from stockrecon.operators.components import connected_components
 TOKENS = 32  # sampled from every text
 SPLITS = 4  # expected in a run; further ones reuse the tokens of other runs
 SMALL_BUCKET = 1000
-BLOCK_TEXTS, BLOCK_BYTES = 400, 8 << 20
+BLOCK_TEXTS, BLOCK_BYTES = 3000, 8 << 20
 
 
 def text_key(text: Column) -> Column:
@@ -147,20 +147,40 @@ def _with_end(batches: Iterator) -> Iterator:
     yield None
 
 
-def _overlaps(runs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Common shingles of every two texts, and the number of distinct ones in each."""
+def _alike(runs: np.ndarray, at: np.ndarray, split: int, threshold: float) -> np.ndarray:
+    """Whether each text of the first ``split`` is like each of the others; with ``split`` 0, all texts against all."""
     n = len(at) - 1
-    _, code = np.unique(runs, return_inverse=True)
-    text = np.repeat(np.arange(n), np.diff(at))
-    order = np.argsort(code, kind="stable")
-    code, text = code[order], text[order]
-    common, width = np.zeros((n, n), np.float32), max(256, (8 << 20) // n)
-    for low in range(0, int(code[-1]) + 1, width):
+    code, text = np.divmod(np.unique(np.unique(runs, return_inverse=True)[1] * n + np.repeat(np.arange(n), np.diff(at))), n)
+    sizes = np.bincount(text, minlength=n).astype(np.float32)
+    shared = np.bincount(code) > 1
+    text, code = text[shared[code]], (np.cumsum(shared) - 1)[code[shared[code]]]
+    ours, theirs = slice(0, split or n), slice(split, n)
+    common, width, kinds = np.zeros((split or n, n - split), np.float32), max(256, (8 << 20) // n), int(shared.sum())
+    for low in range(0, kinds, width):
         a, b = np.searchsorted(code, [low, low + width])
-        holds = np.zeros((n, min(width, int(code[-1]) + 1 - low)), np.float32)
+        holds = np.zeros((n, min(width, kinds - low)), np.float32)
         holds[text[a:b], code[a:b] - low] = 1
-        common += holds @ holds.T
-    return common, common.diagonal()
+        common += holds[ours] @ holds[theirs].T
+    # common / (size + other size - common) >= threshold
+    alike = np.empty(common.shape, bool)
+    for i, (row, size) in enumerate(zip(common, sizes[ours])):
+        alike[i] = row * (1 + threshold) >= threshold * (1 - 1e-6) * (size + sizes[theirs])
+    if not split:
+        np.fill_diagonal(alike, True)
+    return alike
+
+
+def _first_linked(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and column of a table of links the first row that is connected with it, or -1."""
+    rows, columns = np.full(alike.shape[0], -1), np.full(alike.shape[1], -1)
+    for i in np.flatnonzero(alike.any(1)):
+        new = np.array([i]) if rows[i] < 0 else np.zeros(0, int)
+        while len(new):
+            rows[new] = i
+            reached = np.flatnonzero(alike[new].any(0) & (columns < 0))
+            columns[reached] = i
+            new = np.flatnonzero(alike[:, reached].any(1) & (rows < 0))
+    return rows, columns
 
 
 def exact_links(members: DataFrame, threshold: float, size: int) -> DataFrame:
@@ -178,22 +198,20 @@ def exact_links(members: DataFrame, threshold: float, size: int) -> DataFrame:
              .select("task.*", "group", "own", "words_key", "weight", "text"))
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("group").combine_chunks()
-        across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+        table = table.sort_by([("group", "ascending"), ("own", "ascending")]).combine_chunks()
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
         hashes, offsets, _, _ = words(table.column("text").combine_chunks())
         runs, at = shingles(hashes, offsets, size)
-        group = table.column("group").to_numpy()
+        group, weight = table.column("group").to_numpy(), table.column("weight").to_numpy()
         edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-        weight, own = table.column("weight").to_numpy(), table.column("own").to_numpy()
+        split = 0 if low == high else int(np.searchsorted(table.column("own").to_numpy(), high))
         linked, label = np.zeros(len(table), np.int64), np.arange(len(table))
-        for a, b in zip(edges, edges[1:]):
-            common, sizes = _overlaps(runs[at[a]:at[b]], at[a:b + 1] - at[a])
-            alike = common >= threshold * (sizes[:, None] + sizes - common) * (1 - 1e-6)
-            np.fill_diagonal(alike, False)
-            if across:
-                alike &= own[a:b, None] != own[a:b]
-            linked[a:b] = alike @ weight[a:b]
-            label[a:b] = a + _forest(*np.nonzero(alike), b - a)
+        for a, b in zip(edges, edges[1:]) if low == high or 0 < split < len(table) else ():
+            alike = _alike(runs[at[a]:at[b]], at[a:b + 1] - at[a], split, threshold)
+            rows, columns = _first_linked(alike)
+            first = np.concatenate([rows, columns]) if split else rows
+            label[a:b] = np.where(first < 0, label[a:b], a + first)
+            linked[a:b] = np.concatenate([alike @ weight[split:], weight[:split] @ alike]) if split else alike @ weight[a:b] - weight[a:b]
         keys = table.column("words_key").combine_chunks()
         other = pa.compute.if_else(pa.array(label != np.arange(len(table))), keys.take(pa.array(label)), pa.scalar(None, pa.string()))
         return pa.table({"words_key": keys, "linked": linked, "other": other})

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from stockrecon.llm import jaccard_join
 from stockrecon.llm.jaccard_join import drop_similar, with_similarity_class
 
 
@@ -46,7 +49,9 @@ def made_up_rows():
     return [(i * 3 + 1, t) for i, t in enumerate(rows)]
 
 
-def test_same_as_all_pairs(spark):
+@pytest.mark.parametrize("block_texts", [7, jaccard_join.BLOCK_TEXTS])
+def test_same_as_all_pairs(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block_texts)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, "kept", "kept") for i, t in rows], "doc_id long, text string, links string, text_key string")
     got = sorted((r.doc_id, r.class_id, r.links) for r in with_similarity_class(docs).collect())
