@@ -42,14 +42,19 @@ def enrich_with_meta(lines: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def match_book_stock(lines: DataFrame, book: DataFrame,
-                     rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
+                     rules: ReconcileRules = DEFAULT_RULES,
+                     site_depots: DataFrame | None = None) -> DataFrame:
     """Attach book_qty, depot and stock_date of the book row for the metadata SKU, the
     calendar day of counted_at and the site's depot.  No metadata, no match; no fallback
-    to another day."""
+    to another day.  ``site_depots`` (site, depot; a site once) goes before the rules."""
     b = book.select(F.col("sku").alias("__bsku"), F.col("stock_date"),
                     F.col("depot").alias("__bdepot"), F.col("qty").alias("book_qty"))
+    own = F.lit(None)
+    if site_depots is not None:
+        lines = lines.join(site_depots.select("site", F.col("depot").alias("__own_depot")), "site", "left")
+        own = F.col("__own_depot")
     keyed = lines.withColumn("__day", calendar_day("counted_at")).withColumn(
-        "__want_depot", _depot(rules))
+        "__want_depot", F.coalesce(own, _depot(rules))).drop("__own_depot")
     cond = ((keyed.meta_sku == b.__bsku) & (keyed.__day == b.stock_date)
             & (keyed.__want_depot == b.__bdepot))
     return (keyed.join(b, cond, "left")
@@ -94,14 +99,15 @@ def full_report(counts: DataFrame, meta: DataFrame, book: DataFrame,
 
 def discrepancy_report(counts: DataFrame, meta: DataFrame, book: DataFrame,
                        corrections: DataFrame,
-                       rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
+                       rules: ReconcileRules = DEFAULT_RULES,
+                       site_depots: DataFrame | None = None) -> DataFrame:
     """Lines to review: unbalanced or without a book row, and not yet marked resolved.
 
     Totals are taken over all lines first, so corrected lines still count in them; the
     corrections anti join then drops resolved lines before the metadata and book joins.
     """
     lines = exclude_corrected(attach_site_totals(counts), corrections)
-    matched = match_book_stock(enrich_with_meta(lines, meta), book, rules)
+    matched = match_book_stock(enrich_with_meta(lines, meta), book, rules, site_depots)
     return report_projection(discrepancy_filter(matched))
 
 

@@ -427,3 +427,63 @@ SELECT d.id, CASE WHEN d.day < u.day THEN 'dated_far_back' ELSE 'dated_far_ahead
        d.data_creazione, d.ultima_modifica
 FROM days d JOIN usual u ON u.id_sede IS NOT DISTINCT FROM d.id_sede
 WHERE abs(d.day - u.day) > 180"""
+
+SITE_DEPOT_OVERRIDES_SQL = _q("""
+SELECT c.sku, m.alt_code, m.description, c.qty AS counted_qty, t.counted_total, b.qty AS book_qty,
+       b.qty - t.counted_total AS discrepancy, c.site, c.location, c.section, b.depot, c.counted_at,
+       b.stock_date, c.note, c.counted_by
+FROM counts c
+JOIN totals t ON t.sku = c.sku AND t.site = c.site
+LEFT JOIN meta m ON m.sku = c.sku
+LEFT JOIN site_depots d ON d.site = c.site
+LEFT JOIN (SELECT sku, stock_date, depot, qty FROM depot_stock
+           UNION ALL
+           SELECT sku, stock_date, depot, qty FROM book_stock s
+           WHERE NOT EXISTS (SELECT 1 FROM depot_stock o WHERE o.sku = s.sku
+                             AND o.stock_date = s.stock_date AND o.depot = s.depot)) b
+  ON b.sku = m.sku AND b.stock_date = CAST(c.counted_at AS DATE)
+ AND b.depot = coalesce(d.depot, CASE WHEN c.site = 'Rende' THEN '00' ELSE 'FE' END)
+WHERE (b.qty IS NULL OR b.qty <> t.counted_total)
+  AND NOT EXISTS (SELECT 1 FROM corrections k
+                  WHERE k.sku = c.sku AND k.section = c.section AND k.site = c.site
+                    AND k.location = c.location AND k.counted_by = c.counted_by)""")
+CONSOLIDATED_STOCK_SQL = _q("""
+SELECT sku, depot, (SELECT max(stock_date) FROM book_stock) AS stock_date,
+       (SELECT any_value(m.description) FROM meta m WHERE m.sku = f.sku) AS description,
+       CAST(sum(counted) AS BIGINT) AS counted_qty, CAST(sum(booked) AS BIGINT) AS book_qty,
+       CAST(sum(booked) - sum(counted) AS BIGINT) AS discrepancy
+FROM (SELECT sku, CASE WHEN site = 'Rende' THEN '00' ELSE 'FE' END AS depot, qty AS counted, NULL AS booked
+      FROM counts WHERE CAST(counted_at AS DATE) <= (SELECT max(stock_date) FROM book_stock)
+      UNION ALL
+      SELECT sku, depot, NULL, qty FROM book_stock
+      WHERE stock_date = (SELECT max(stock_date) FROM book_stock)) f
+GROUP BY sku, depot""")
+BOOK_STOCK_PERIODS_SQL = _q("""
+, days AS (SELECT depot, stock_date, lag(stock_date) OVER (PARTITION BY depot ORDER BY stock_date) AS before
+           FROM (SELECT DISTINCT depot, stock_date FROM book_stock)),
+starts AS (
+  SELECT b.*, sum(CASE WHEN p.sku IS NULL THEN 1 ELSE 0 END)
+                OVER (PARTITION BY b.sku, b.depot ORDER BY b.stock_date) AS period
+  FROM book_stock b JOIN days d ON d.depot = b.depot AND d.stock_date = b.stock_date
+  LEFT JOIN book_stock p ON p.sku = b.sku AND p.depot = b.depot AND p.stock_date = d.before AND p.qty = b.qty)
+SELECT sku, depot, min(stock_date) AS valid_from, max(stock_date) AS valid_to, any_value(qty) AS qty,
+       count(*) AS snapshots
+FROM starts GROUP BY sku, depot, period""")
+DOUBLE_COUNTED_SHELVES_SQL = _q("""
+SELECT sku, site, location, section, count(DISTINCT counted_by) AS counters,
+       CAST(sum(qty) AS BIGINT) AS total_qty, max(qty) AS largest_qty,
+       CAST(sum(qty) - max(qty) AS BIGINT) AS excess_qty, min(counted_at) AS first_counted_at,
+       max(counted_at) AS last_counted_at
+FROM counts GROUP BY sku, site, location, section HAVING count(DISTINCT counted_by) >= 2""")
+SPELLING_VARIANTS_SQL = _q("""
+, spelled AS (
+  SELECT 'sku' AS field, sku AS value, 1 AS c, 0 AS b FROM counts
+  UNION ALL SELECT 'site', site, 1, 0 FROM counts
+  UNION ALL SELECT 'location', location, 1, 0 FROM counts
+  UNION ALL SELECT 'counted_by', counted_by, 1, 0 FROM counts
+  UNION ALL SELECT 'sku', sku, 0, 1 FROM book_stock
+  UNION ALL SELECT 'depot', depot, 0, 1 FROM book_stock),
+forms AS (SELECT field, value, lower(trim(value, ' ')) AS folded, CAST(sum(c) AS BIGINT) AS count_rows,
+                 CAST(sum(b) AS BIGINT) AS book_rows FROM spelled GROUP BY field, value)
+SELECT f.* FROM forms f
+WHERE EXISTS (SELECT 1 FROM forms o WHERE o.field = f.field AND o.folded = f.folded AND o.value <> f.value)""")

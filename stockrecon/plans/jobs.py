@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from stockrecon import functions as fx
 from stockrecon.config import BOOK_KIND, REVIEW_KIND
-from stockrecon.operators import catalog, counts as cnt, reconcile, sheets
+from stockrecon.operators import catalog, counts as cnt, reconcile, sheets, stock_views
 from stockrecon.operators.state import insert_if_absent
 from stockrecon.plans.first_run import FirstRun
-from stockrecon.schemas import LINE_KEY, REPORT_COLUMNS
+from stockrecon.plans.ingest import new_keys
+from stockrecon.schemas import BOOK_KEY, LINE_KEY, REPORT_COLUMNS
 from stockrecon.sources.extract import chunked_extract, range_filter, table_id_ranges
 from stockrecon.sources.tables import Inputs
 
@@ -416,3 +417,38 @@ def suspicious_count_times(spark: SparkSession, folder: str) -> DataFrame:
     """Count rows edited before they were counted, or dated far before their site's
     other counts."""
     return cnt.count_time_anomalies(Inputs(spark, folder).raw_counts)
+
+
+def report_with_listed_depots(spark: SparkSession, folder: str) -> DataFrame:
+    """The discrepancy report with depots of sites, and their book figures, from tables.
+
+    Figures in depot_stock count as stored: sheets add only what they lack.
+    """
+    run = FirstRun(spark, folder, materialize=True)
+    stored = run.inputs.table("depot_stock").select("sku", "stock_date", "qty", "depot")
+    book = stored.unionByName(new_keys(run.book_stock, stored, BOOK_KEY))
+    return reconcile.discrepancy_report(run.counts, run.meta, book, run.corrections, run.rules,
+                                        run.inputs.table("site_depots"))
+
+
+def stock_by_depot(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted and book stock per SKU and depot on the latest day of the books."""
+    run = FirstRun(spark, folder, materialize=True)
+    return stock_views.consolidated_stock(run.counts, run.keep("book", run.book_stock), run.meta)
+
+
+def periods_of_book_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which the book figure of a SKU and depot did not move."""
+    run = FirstRun(spark, folder, materialize=True)
+    return stock_views.book_stock_periods(run.keep("book", run.book_stock))
+
+
+def shelves_counted_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Shelf positions where several people counted the same SKU."""
+    return stock_views.double_counted_shelves(FirstRun(spark, folder).counts)
+
+
+def values_spelled_differently(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs, sites, shelves, people and depots with more than one spelling."""
+    run = FirstRun(spark, folder, materialize=True)
+    return stock_views.spelling_variants(run.counts, run.keep("book", run.book_stock))

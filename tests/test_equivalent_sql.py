@@ -48,6 +48,11 @@ PAIRS = [
     ("book_sheet_dates", "STAMP_SNAPSHOT_DATE_SQL"), ("complete_book_rows", "DROP_INCOMPLETE_SQL"),
     ("code_lineages", "SKU_CODE_LINEAGE_SQL"), ("review_column_widths", "COLUMN_WIDTHS_SQL"),
     ("suspicious_count_times", "COUNT_TIME_ANOMALIES_SQL"),
+    ("report_with_listed_depots", "SITE_DEPOT_OVERRIDES_SQL"),
+    ("stock_by_depot", "CONSOLIDATED_STOCK_SQL"),
+    ("periods_of_book_stock", "BOOK_STOCK_PERIODS_SQL"),
+    ("shelves_counted_twice", "DOUBLE_COUNTED_SHELVES_SQL"),
+    ("values_spelled_differently", "SPELLING_VARIANTS_SQL"),
 ]
 
 
