@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, units behind a number and capitalised words inside a sentence
 turn into typed placeholders, the rest is lower case without punctuation.  Every window of
-template words of the benchmark, and every ``STEP``-th of the documents, is hashed and joined, so any
-run of ``WINDOW + STEP - 1`` equal words is met.  The few documents met are then laid against the
+template words of the benchmark and of the documents is hashed and joined, so any run of ``WINDOW``
+equal words is met; an item with fewer words is one window of its own length.  The few documents met are then laid against the
 item at that place: enough words must agree, and the slots must be filled consistently, which
 means that one value of the item always became the same value of the document and vice versa.
 Only DataFrame functions are used.  Documents meet by the hash of their text, so that NULL or
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stockrecon.llm.scratch import written
 
 WINDOW = 8
-STEP = 4
 # Units that may follow a number.
 UNITS = "%|km|m|cm|mm|kg|g|mg|lb|lbs|oz|l|ml|s|sec|seconds|min|minutes|h|hours|days|weeks|months|years|miles|feet|ft|inches|metres|meters|euros|dollars|usd|eur|mph|kmh|km/h"
 
@@ -37,11 +36,16 @@ def template_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(t, r"[^\p{L}<> ]+", "")), " ")
 
 
-def _windows(words: Column, step: int) -> Column:
-    """Place and hash of every ``step``-th window that has words beside placeholders."""
-    last = F.size(words) - WINDOW
-    places = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW)).alias("window")))
+def _windows(words: Column, size: int | Column) -> Column:
+    """Place and hash of every window of ``size`` words."""
+    last = F.size(words) - size
+    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("window")))
+
+
+def _literal(word: Column) -> Column:
+    """Whether a template word is a word, neither a placeholder nor bare punctuation."""
+    return (word != "") & ~word.startswith("<")
 
 
 def _text_key(text: Column) -> list[Column]:
@@ -53,16 +57,23 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Per distinct document text that holds items: key, key2 and ``items``.
 
     ``items``: for each item its id and the largest number of its words found in one place.  An item
-    counts when ``least_words`` of its words or ``least_share`` of them agree there.  NULL texts and
-    items shorter than a window match nothing.
+    counts when ``least_words`` of its words or ``least_share`` of them agree there.  Items shorter than
+    a window must agree as a whole.  NULL texts match nothing, nor do short items of numbers, units and
+    names only, as their template fits any others.
     """
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("item_text")).where("item_text IS NOT NULL")
     items = items.select("item", plain_words(F.col("item_text")).alias("item_plain"), template_words(F.col("item_text")).alias("item_words"))
-    sought = (items.select("item", F.explode(_windows(F.col("item_words"), 1)).alias("w"))
+    items = items.where((F.size("item_words") >= WINDOW) | F.exists("item_words", _literal))
+    window = F.least(F.size("item_words"), F.lit(WINDOW))
+    sizes = sorted(r.size for r in items.select(window.alias("size")).distinct().collect())
+    # Inside a sentence the item's first word may look like a name.
+    within = F.concat(F.array(F.lit("<p>")), F.slice("item_words", 2, window - 1))
+    inner = F.when(F.exists(within, _literal), F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(within).alias("window"))))
+    sought = (items.select("item", F.explode(F.concat(_windows(F.col("item_words"), window), F.coalesce(inner, F.array()))).alias("w"))
               .select("item", F.col("w.place").alias("item_place"), F.col("w.window").alias("window")))
     texts = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
     met = (texts.select(*_text_key(F.col("text")), template_words(F.col("text")).alias("words"))
-           .select("key", "key2", F.explode(_windows(F.col("words"), STEP)).alias("w"))
+           .select("key", "key2", F.explode(F.concat(*[_windows(F.col("words"), size) for size in sizes or [WINDOW]])).alias("w"))
            .select("key", "key2", F.col("w.place").alias("place"), F.col("w.window").alias("window"))
            .join(sought, "window")
            .select("key", "key2", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
@@ -72,15 +83,17 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             .select("key", "key2", "plain", "words", F.col("m.item").alias("item"), F.col("m.shift").alias("shift"))
             .join(items, "item"))
     here = lambda column, j: F.get(F.col(column), j + F.col("shift"))  # NULL outside the document
-    agree = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: F.get(F.col("item_words"), j) == here("words", j))
-    slots = F.filter("agree", lambda j: F.get(F.col("item_words"), j).startswith("<"))
     bare = lambda word: F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%]+$", ""))
+    agree = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: (F.get(F.col("item_words"), j) == here("words", j))
+                     | ((j == 0) & (bare(F.get(F.col("item_plain"), j)) == bare(here("plain", j)))))
+    whole = (F.size("item_words") >= WINDOW) | (F.size("agree") == F.size("item_words"))
+    slots = F.filter("agree", lambda j: F.get(F.col("item_words"), j).startswith("<"))
     filled = F.array_distinct(F.transform(slots, lambda j: F.struct(
         F.get(F.col("item_words"), j).alias("kind"), bare(F.get(F.col("item_plain"), j)).alias("was"), bare(here("plain", j)).alias("now"))))
     one_to_one = (F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.kind, s.was)))) == F.size("filled")) & (
         F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.kind, s.now)))) == F.size("filled"))
     return (laid.withColumn("agree", agree).withColumn("filled", filled)
-            .where(one_to_one & ((F.size("agree") >= least_words) | (F.size("agree") >= least_share * F.size("item_words"))))
+            .where(whole & one_to_one & ((F.size("agree") >= least_words) | (F.size("agree") >= least_share * F.size("item_words"))))
             .groupBy("key", "key2", "item").agg(F.max(F.size("agree")).alias("words"))
             .groupBy("key", "key2").agg(F.sort_array(F.collect_list(F.struct("item", "words"))).alias("items")))
 

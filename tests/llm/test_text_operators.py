@@ -53,3 +53,12 @@ def test_benchmark_with_other_values(spark):
     assert sorted(str(r.doc_id) for r in decontamination.find_contaminated(docs, bench).collect()) == ["1", "1", "2", "None"]
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()) == [3, 4, 5, 6]
     assert decontamination.find_contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_short_benchmark_items_at_every_place(spark):
+    # Made-up questions of eight words and of four; the last item fits any number.
+    bench = spark.createDataFrame([(1, "which river flows through the old town centre"), (2, "who wrote this poem?"), (3, "12")], "item_id long, text string")
+    docs = [(10 * k + i, "so " * i + item) for k, item in ((1, bench.first().text), (2, "Who wrote this poem")) for i in range(5)]
+    docs = spark.createDataFrame([*docs, (30, "who wrote that poem in 1990"), (31, "so Ann wrote this poem")], "doc_id long, text string")
+    got = {r.doc_id: [x.item for x in r["items"]] for r in decontamination.find_contaminated(docs, bench).collect()}
+    assert got == {10 * k + i: [k] for k in (1, 2) for i in range(5)}
