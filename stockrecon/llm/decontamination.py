@@ -5,7 +5,8 @@ turn into typed placeholders, the rest is lower case without punctuation.  Every
 template words of the benchmark and of the documents is hashed and joined, so any run of ``WINDOW``
 equal words is met; an item with fewer words is one window of its own length.  The few documents met are then laid against the
 item at that place: enough words must agree, and the slots must be filled consistently, which
-means that one value of the item always became the same value of the document and vice versa.
+means that one value of the item always became the same value of the document.  Two values may
+become the same one.  A long run of equal words without placeholders needs no consistent slots.
 Only DataFrame functions are used.  Documents meet by the hash of their text, so that NULL or
 repeated ids do no harm and copies share one comparison.
 """
@@ -90,10 +91,12 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     slots = F.filter("agree", lambda j: F.get(F.col("item_words"), j).startswith("<"))
     filled = F.array_distinct(F.transform(slots, lambda j: F.struct(
         F.get(F.col("item_words"), j).alias("kind"), bare(F.get(F.col("item_plain"), j)).alias("was"), bare(here("plain", j)).alias("now"))))
-    one_to_one = (F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.kind, s.was)))) == F.size("filled")) & (
-        F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.kind, s.now)))) == F.size("filled"))
+    consistent = F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.kind, s.was)))) == F.size("filled")
+    same = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: F.when(
+        F.array_contains("agree", j) & ~F.get(F.col("item_words"), j).startswith("<"), "=").otherwise("."))
+    verbatim = F.array_join(same, "").contains("=" * least_words)
     return (laid.withColumn("agree", agree).withColumn("filled", filled)
-            .where(whole & one_to_one & ((F.size("agree") >= least_words) | (F.size("agree") >= least_share * F.size("item_words"))))
+            .where(whole & (consistent | verbatim) & ((F.size("agree") >= least_words) | (F.size("agree") >= least_share * F.size("item_words"))))
             .groupBy("key", "key2", "item").agg(F.max(F.size("agree")).alias("words"))
             .groupBy("key", "key2").agg(F.sort_array(F.collect_list(F.struct("item", "words"))).alias("items")))
 

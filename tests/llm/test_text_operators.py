@@ -55,6 +55,15 @@ def test_benchmark_with_other_values(spark):
     assert decontamination.find_contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_benchmark_values_that_become_equal_or_differ_once(spark):
+    # Made-up questions: two numbers become one, and one of two mentions of a name changes in a long text.
+    sums = "a farmer has 3 cows and 5 goats in the barn, how many animals are there in all"
+    story = "every day Alice walks along the river to the market where she buys fresh bread and cheese, then Alice goes home"
+    bench = spark.createDataFrame([(1, sums), (2, story)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, sums.replace("3", "4").replace("5", "4")), (2, story.replace("Alice", "Carla", 1))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_contaminated(docs, bench).collect()) == [1, 2]
+
+
 def test_short_benchmark_items_at_every_place(spark):
     # Made-up questions of eight words and of four; the last item fits any number.
     bench = spark.createDataFrame([(1, "which river flows through the old town centre"), (2, "who wrote this poem?"), (3, "12")], "item_id long, text string")
