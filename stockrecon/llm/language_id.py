@@ -114,13 +114,15 @@ def labelled_samples(docs: DataFrame, text: str = "text", language: str = "lang"
                      passage_chars: int = 1000) -> dict[str, str]:
     """At most ``passages`` passages of ``passage_chars`` letters of every language.
 
-    The rows are those with the smallest hashes of their texts, so that every row has the same
-    chance whatever its place.  Each task sends on no more than that many rows per language.
+    The texts are those with the smallest hashes, so that every distinct text has the same chance
+    whatever its place and however many copies it has.  Only hashes are ranked, and only the chosen
+    passages are sent on.
     """
     rows = (docs.where(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
             .select(F.col(language).alias("language"), F.xxhash64(text).alias("key"), F.substring(text, 1, passage_chars).alias("passage")))
-    first = Window.partitionBy("language").orderBy("key", "passage")
-    rows = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= passages)
+    first = Window.partitionBy("language").orderBy("key")
+    chosen = rows.select("language", "key").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= passages)
+    rows = rows.join(F.broadcast(chosen), ["language", "key"]).dropDuplicates(["language", "key"])
     samples: dict[str, list] = {}
     for r in rows.orderBy("language", "n").collect():
         samples.setdefault(r.language, []).append(r.passage)

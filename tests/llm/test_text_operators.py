@@ -21,6 +21,14 @@ def test_language(spark):
     assert language_id.with_language(spark.createDataFrame([], "text string"), {}).count() == 0
 
 
+def test_copies_do_not_crowd_out_samples(spark):
+    # Made-up texts, each with more copies than passages are taken.
+    texts = [f"text {x}" for x in ("one", "two", "three", "four")]
+    labelled = spark.createDataFrame([(t, "en") for t in texts for _ in range(9)], "text string, lang string")
+    sample = language_id.labelled_samples(labelled, passages=4)["en"]
+    assert sorted(sample.replace("text", "").split()) == ["four", "one", "three", "two"]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns with control strings and odd roles.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<\\|a <\\\\| é\n"), (1, 1, "assistant", "<\\|a <\\\\| é\n"), (2, 0, None, None),
