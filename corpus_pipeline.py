@@ -21,8 +21,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that a source repeats on many pages; documents of such lines only go."""
-    left = line_dedup.drop_repeated_lines(docs).where((F.col("lines_dropped") == 0) | (F.trim("text") != ""))
+    """Drop lines that a source repeats on many pages.
+
+    Copies of a text repeat all its lines.  Documents that would lose most of their text stay whole,
+    so that the search for near-duplicates finds the copies and keeps one.
+    """
+    left = line_dedup.drop_repeated_lines(docs, least_left=0.5)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return left.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -41,10 +41,11 @@ def repeated_lines(pages: DataFrame, site: str = "source", text: str = "text", m
 
 
 def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "text", most: float = 0.1,
-                        least_pages: int = 5) -> DataFrame:
+                        least_pages: int = 5, least_left: float = 0.0) -> DataFrame:
     """The pages with ``text`` cleaned, plus ``lines_dropped``; all rows and columns are kept.
 
-    NULL texts stay NULL; a page of repeated lines only becomes empty.
+    NULL texts stay NULL; a page of repeated lines only becomes empty.  A page that would keep less
+    than ``least_left`` of its letters stays whole: it is rather one of many copies of a text.
     """
     dropped = (repeated_lines(pages, site, text, most, least_pages)
                .groupBy(F.col("site").alias("_site")).agg(F.collect_set("line").alias("_lines")))
@@ -53,6 +54,10 @@ def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "tex
     kept = F.filter(all_lines, lambda x: ~F.array_contains("_lines", _line_key(x)))
     cleaned = F.when(F.col("_lines").isNull(), F.struct(F.col(text).alias("text"), F.lit(0).alias("n"))).otherwise(
         F.struct(F.array_join(kept, "\n").alias("text"), (F.size(all_lines) - F.size(kept)).alias("n")))
+    if least_left:
+        short = F.length(F.trim("_cleaned.text")) < least_left * F.length(F.trim(text))
+        joined = joined.withColumn("_cleaned", cleaned)
+        cleaned = F.when(short, F.struct(F.col(text).alias("text"), F.lit(0).alias("n"))).otherwise(F.col("_cleaned"))
     return (joined.withColumn("_cleaned", cleaned)
             .select(*[F.col("_cleaned.text").alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns if c != "lines_dropped"],
                     F.when(F.col(text).isNull(), 0).otherwise(F.col("_cleaned.n")).alias("lines_dropped")))
