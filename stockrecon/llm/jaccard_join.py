@@ -221,9 +221,9 @@ def exact_links(members: DataFrame, threshold: float, size: int) -> DataFrame:
 
 def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8,
                        size: int = 5, recall: float = 0.98) -> DataFrame:
-    """Per distinct text with a word: text_key, class_id, links.
+    """Per distinct text with a word: text_key, class_key, class_id, links.
 
-    ``class_id`` is the smallest id in the class, ``links`` the number of other rows whose Jaccard
+    ``class_key`` tells classes apart, also where ids are NULL or repeated.  ``class_id`` is the smallest id in the class, ``links`` the number of other rows whose Jaccard
     similarity over runs of ``size`` words is at least ``threshold``, copies included.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "similar-texts")
@@ -240,8 +240,8 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                .join(exact.groupBy("words_key").agg(F.sum("linked").alias("linked")), "words_key", "left")
                .withColumn("class", F.coalesce("class", "words_key")))
     first = counted.groupBy("class").agg(F.min("first_id").alias("class_id"))
-    result = written(counted.join(first, "class").select("words_key", "class_id", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("links")), "classes", folder)
-    return prints.select("text_key", "words_key").distinct().join(result, "words_key").select("text_key", "class_id", "links")
+    result = written(counted.join(first, "class").select("words_key", F.col("class").alias("class_key"), "class_id", (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("links")), "classes", folder)
+    return prints.select("text_key", "words_key").distinct().join(result, "words_key").select("text_key", "class_key", "class_id", "links")
 
 
 def with_similarity_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -258,8 +258,8 @@ def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **
     folder = new_work_dir(docs.sparkSession, "kept-texts")
     found = similarity_classes(docs, doc_id, text, **options)
     first = (docs.select(F.col(doc_id).alias("_id"), text_key(F.col(text)).alias("text_key")).join(found, "text_key")
-             .where(F.col("_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("_key")))
-    kept = written(first.select(F.col("_key"), F.col("class_id").alias("_first")), "first", folder)
+             .groupBy("class_key").agg(F.min(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "text_key")).alias("first")))
+    kept = written(first.select(F.col("first.text_key").alias("_key"), F.col("first._id").alias("_first")), "first", folder)
     has_words = F.col(text).rlike(r"[A-Za-z0-9]|[^\x00-\x7F]")
     chosen = (docs.join(kept, (text_key(F.col(text)) == F.col("_key")) & F.col(doc_id).eqNullSafe(F.col("_first")))
               .dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))

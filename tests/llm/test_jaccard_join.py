@@ -65,6 +65,13 @@ def test_one_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in drop_similar(docs).collect()) == expected
 
 
+def test_classes_without_own_ids_all_stay(spark):
+    texts = ["a b c d e f", "g h i j k l", "m n o p q r", "s t u v w x"]
+    rows = [(None, texts[0]), (None, texts[0].upper()), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3])]
+    got = drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in got) == [("7", texts[2]), ("7", texts[3]), ("None", texts[0]), ("None", texts[1])]
+
+
 def test_empty_table(spark):
     assert with_similarity_class(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
