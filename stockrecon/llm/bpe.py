@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from stockrecon.llm.columns import flat, slices, spread
-from stockrecon.llm.shingles import run_hashes
+from stockrecon.llm.shingles import equal_runs, run_hashes
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 REMEMBERED_PIECES, REMEMBERED_CHUNKS = 250_000, 2_500_000
@@ -67,21 +67,27 @@ class Remembered(dict):
 
 
 class ChunkTable:
-    """Ids of whole columns of texts, for texts that can be cut into chunks encoded alone.
+    """Values (int32, such as token ids) of whole columns of texts that can be cut into chunks valued alone.
 
     Chunks are looked up by 64-bit hashes of their bytes in one sorted array, for all texts at once,
-    and only those not met before are encoded.  When full, the table starts anew.
+    and only those not met before are encoded.  Every chunk is then compared with the bytes that its
+    hash stands for, so that words of equal hash keep values of their own.  When full, the table
+    starts anew.
     """
 
     def __init__(self, encode):
-        self.encode = encode  # of distinct chunks: their ids as int32 bytes
+        self.encode = encode  # of chunks: their values as int32 bytes
         self.clear()
 
     def clear(self) -> None:
-        self.hashes, self.starts, self.sizes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.hashes, self.ids, self.bytes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.uint8)
+        self.places = np.zeros((4, 0), np.int64)  # start and size in ids, start and size in bytes
 
-    def look_up(self, texts: pa.Array, cuts) -> tuple[np.ndarray, np.ndarray]:
-        """All ids end to end, and the n + 1 offsets of the texts.  ``cuts``: where chunks may begin, given the bytes."""
+    def look_up(self, texts: pa.Array, cuts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All values end to end, the offsets of the m chunks in them (m + 1), and of the n texts in the chunks (n + 1).
+
+        ``cuts``: where chunks may begin, given the bytes.
+        """
         data, offsets = flat(texts)
         starts = np.union1d(cuts(data), offsets[:-1][np.diff(offsets) > 0])
         ends = np.append(starts[1:], len(data))[:len(starts)]
@@ -91,16 +97,23 @@ class ChunkTable:
         at = np.searchsorted(self.hashes, hashes)
         new = np.flatnonzero(np.append(self.hashes, 0)[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if len(new):
-            raw = data.tobytes()
-            encoded = self.encode([raw[i:j].decode() for i, j in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-            sizes = np.array([len(x) // 4 for x in encoded])
-            self.starts = np.insert(self.starts, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
-            self.sizes, self.hashes = np.insert(self.sizes, at[new], sizes), np.insert(self.hashes, at[new], hashes[new])
-            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(encoded), np.int32)])
+            i, j = starts[first[new]], ends[first[new]]
+            values, sizes = self._encoded(data, i, j)
+            places = np.array([len(self.ids) + np.cumsum(sizes) - sizes, sizes, len(self.bytes) + np.cumsum(j - i) - (j - i), j - i])
+            self.places, self.hashes = np.insert(self.places, at[new], places, axis=1), np.insert(self.hashes, at[new], hashes[new])
+            self.ids, self.bytes = np.concatenate([self.ids, values]), np.concatenate([self.bytes, data[spread(i, j - i)]])
             at = np.searchsorted(self.hashes, hashes)
-        sizes = self.sizes[at][of]
-        ids = self.ids[spread(self.starts[at][of], sizes)]
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
+        value_at, sizes, byte_at, n_bytes = self.places[:, at[of]]
+        ids, other = self.ids, np.flatnonzero(~equal_runs(data, starts, ends - starts, self.bytes, byte_at, n_bytes))
+        if len(other):
+            values, sizes[other] = self._encoded(data, starts[other], ends[other])
+            value_at[other] = len(ids) + np.cumsum(sizes[other]) - sizes[other]
+            ids = np.concatenate([ids, values])
+        return ids[spread(value_at, sizes)], np.concatenate([[0], np.cumsum(sizes)]), np.searchsorted(starts, offsets)
+
+    def _encoded(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self.encode([data[i:j].tobytes().decode() for i, j in zip(starts.tolist(), ends.tolist())])
+        return np.frombuffer(b"".join(encoded), np.int32), np.array([len(x) // 4 for x in encoded])
 
 
 class BytePairCodec:
@@ -163,7 +176,8 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets of the texts."""
-        return self.chunks.look_up(texts, word_starts)
+        ids, chunks, of_text = self.chunks.look_up(texts, word_starts)
+        return ids, chunks[of_text]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")

@@ -37,6 +37,14 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * powers(len(data), pow(BASE, -1, 1 << 64))[starts] + (ends - starts).astype(np.uint64))
 
 
+def equal_runs(a: np.ndarray, a_starts: np.ndarray, a_sizes: np.ndarray, b: np.ndarray, b_starts: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """Whether the n-th run of ``a`` has the same bytes as the n-th run of ``b``, for every n."""
+    sizes = np.where(a_sizes == b_sizes, a_sizes, 0)
+    differ = np.concatenate([[0], np.cumsum(a[spread(a_starts, sizes)] != b[spread(b_starts, sizes)])])
+    ends = np.cumsum(sizes)
+    return (a_sizes == b_sizes) & (differ[ends] == differ[ends - sizes])
+
+
 def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words without regard to case, the n + 1 word offsets of the texts, and where each word starts and ends in bytes.
 

@@ -65,7 +65,8 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the n + 1 offsets of the texts."""
-        return self.chunks.look_up(texts, lambda data: np.flatnonzero((data == 32) | (data == 10)))
+        ids, chunks, of_text = self.chunks.look_up(texts, lambda data: np.flatnonzero((data == 32) | (data == 10)))
+        return ids, chunks[of_text]
 
 
 @lru_cache(1)

@@ -60,3 +60,20 @@ def test_top_k_equals_brute_force(spark):
         if q % 100 == 0:
             assert got.pop(q) == sorted(((i, int(v @ w)) for i, w in known if i != q), key=lambda x: (-x[1], x[0]))[:4]
     assert not got
+
+
+def thue_morse(n, swap=False):
+    """The Thue-Morse word of n letters, or its complement; polynomial hashes modulo 2^64 do not tell them apart."""
+    return "".join("ab"[i.bit_count() % 2 ^ swap] for i in range(n))
+
+
+def test_words_of_equal_hash_keep_their_own_ids(spark, tmp_folder):
+    texts = [thue_morse(2048), thue_morse(2048, True), f"{thue_morse(2048, True)} {thue_morse(2048)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    library = Tokenizer.from_file(path("byte_bpe_50k.json"))
+    for r in bpe.with_token_ids(docs, path("byte_bpe_50k.json")).collect():
+        assert r.ids == library.encode(r.text, add_special_tokens=False).ids
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    token_files.write_token_files(docs, f"{tmp_folder}/ids", path("word_bpe_49k.json"), 2, 1)
+    for r in token_files.read_token_files(spark, f"{tmp_folder}/ids").collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == library.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
