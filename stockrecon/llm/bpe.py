@@ -138,16 +138,16 @@ class BytePairCodec:
         known |= {i: t.encode() for t, i in self.special.items()}
         self.bytes_of = [known.get(i, b"") for i in range(max(known) + 1)]
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.pieces = Remembered(lambda piece: np.array(self.merge(piece), np.int32).tobytes())
+        self.pieces = Remembered(lambda piece: np.array(self.merge(piece.encode()), np.int32).tobytes())
         self.chunks = ChunkTable(lambda chunks: list(map(self.encode_chunk, chunks)))
 
-    def merge(self, piece: str) -> list[int]:
+    def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece.
 
         A queue entry is a rank and, in its low bits, a place.  Place n, whose symbol is -1, stands
         before the first and after the last; no pair with it has a rank.
         """
-        symbols = [self.symbol[b] for b in piece.encode()]
+        symbols = [self.symbol[b] for b in piece]
         n, rank_of, bits = len(symbols), self.ranks.get, len(symbols).bit_length()
         after, before = list(range(1, n + 1)), [n, *range(n)]
         queue = [rank << bits | i for i in range(n - 1) if (rank := rank_of(symbols[i] << 32 | symbols[i + 1])) is not None]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
-from stockrecon.llm import bpe, chat_format, decontamination, fuzzy_passages, jaccard_join, language_id, line_dedup, repeated_substrings, token_files, topk_search
+from stockrecon.llm import bpe, chat_format, decontamination, fuzzy_passages, jaccard_join, language_id, line_dedup, repeated_substrings, token_counts, token_files, topk_search
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -80,3 +80,11 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on more than a tenth of its pages."""
     return line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds a context of 512 tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = token_counts.with_prefix_tokens(docs, vocabulary("byte_bpe_50k.json"))
+    n_tokens = token_counts.token_count(F.col("prefix_tokens"))
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > 512).alias("over_limit"))
