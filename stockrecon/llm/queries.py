@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
-from stockrecon.llm import bpe, chat_format, decontamination, fuzzy_passages, jaccard_join, language_id, line_dedup, repeated_substrings, token_counts, token_files, topk_search
+from stockrecon.llm import bpe, chat_format, decontamination, fuzzy_passages, jaccard_join, language_id, lexical_search, line_dedup, repeated_substrings, token_counts, token_files, topk_search
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -88,3 +88,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = token_counts.with_prefix_tokens(docs, vocabulary("byte_bpe_50k.json"))
     n_tokens = token_counts.token_count(F.col("prefix_tokens"))
     return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > 512).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by their weighted terms."""
+    return lexical_search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 20)

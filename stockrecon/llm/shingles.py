@@ -45,6 +45,17 @@ def equal_runs(a: np.ndarray, a_starts: np.ndarray, a_sizes: np.ndarray, b: np.n
     return (a_sizes == b_sizes) & (differ[ends] == differ[ends - sizes])
 
 
+def word_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end; no word crosses a text's end."""
+    inside = IN_WORD[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1] if len(data) else inside
+    after = np.concatenate([inside[1:], [False]]) & ~cut[1:] if len(data) else inside
+    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return starts, ends
+
+
 def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words without regard to case, the n + 1 word offsets of the texts, and where each word starts and ends in bytes.
 
@@ -53,12 +64,7 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     column = pc.fill_null(column, "")
     lower = pc.utf8_lower(column)
     data, offsets = flat(pc.if_else(pc.equal(pc.binary_length(lower), pc.binary_length(column)), lower, pc.ascii_lower(column)))
-    inside = IN_WORD[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[offsets] = True
-    before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1] if len(data) else inside
-    after = np.concatenate([inside[1:], [False]]) & ~cut[1:] if len(data) else inside
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    starts, ends = word_runs(data, offsets)
     return run_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends
 
 
