@@ -31,6 +31,7 @@ from stockrecon.llm.columns import slices
 SPACES = regex.compile(r"\s\s+(?=\S)")
 HALF_CONTRACTIONS = {"'re", "'ve", "'ll"}  # their first two characters are two pieces
 REMEMBERED_PAIRS = 1_000_000
+UNMADE = (-1, -1, -1)  # rank and parts of a single byte
 # The bytes after the first one of all white space outside ASCII, by first byte.
 WIDE_SPACES = {0xC2: ["85", "A0"], 0xE1: ["9A80"], 0xE2: [*(f"80{b:X}" for b in range(0x80, 0x8B)), "80A8", "80A9", "80AF", "819F"], 0xE3: ["8080"]}
 
@@ -64,6 +65,9 @@ class PrefixCounter:
             for b in token[0][:-1]:
                 node = node.setdefault(b, (-1, {}))[1]
             node[token[0][-1]] = (token[1], {})
+        self.made = {self.codec.merged[rank]: (rank, pair >> 32, pair & 0xFFFFFFFF) for pair, rank in self.codec.ranks.items()}
+        if any(self.made.get(part, UNMADE)[0] >= rank for rank, *parts in self.made.values() for part in parts):
+            raise ValueError("merges must follow those of their parts")
         self.beside: dict[int, bool] = {}
         self.pieces = Remembered(self.count_piece)
         self.chunks = ChunkTable(lambda chunks: [array("i", self.count_chunk(c)).tobytes() for c in chunks])
@@ -72,10 +76,33 @@ class PrefixCounter:
         """Find out and remember whether a token stays as it is when encoded together with the one before it (-1: none)."""
         if len(self.beside) >= REMEMBERED_PAIRS:
             self.beside.clear()
-        both = [token] if last < 0 else [last, token]
-        fits = self.beside[last << 32 | token] = self.codec.merge(b"".join(self.codec.bytes_of[t] for t in both)) == both
+        if last < 0:
+            fits = self.codec.merge(self.codec.bytes_of[token]) == [token]
+        else:
+            fits = self.beside.get(-1 << 32 | token)
+            fits = (self.may_follow(-1, token) if fits is None else fits) and self.stay_apart(last, token)
+        self.beside[last << 32 | token] = fits
         return fits
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge joins two tokens while they are built.
+
+        Their merges are undone, the latest first.  The symbols that touch at a time must not have a merge
+        that would have come before the one undone last; of equal ranks, the leftmost comes first.
+        """
+        before = len(self.codec.merged)
+        while True:
+            rank = self.codec.ranks.get(left << 32 | right)
+            if rank is not None and rank < before:
+                return False
+            (left_rank, _, ends), (right_rank, begins, _) = self.made.get(left, UNMADE), self.made.get(right, UNMADE)
+            if left_rank > right_rank:
+                left, before = ends, left_rank
+            elif right_rank >= 0:
+                right, before = begins, right_rank + 1
+            else:
+                return True
+
     def count_piece(self, piece: str) -> list[int]:
         """Token counts of a piece's prefixes of 1, 2, ... characters."""
         data, longest, beside = piece.encode(), self.longest, self.beside
