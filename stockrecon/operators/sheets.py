@@ -184,32 +184,42 @@ def duplicate_book_rows(valid_rows: DataFrame) -> DataFrame:
             .select("path", "row_number", "sku", "stock_date", "depot", "qty", "kept_qty"))
 
 
+def _review_rows(files: DataFrame, sheet_rows: DataFrame, rules: ReconcileRules) -> DataFrame:
+    """Data rows of reviewed workbooks with the positions of their headers, and ``flagged``."""
+    names = [rules.flag_column, *rules.review_headers]
+    positioned = with_positions(files.select("path", "headers", "file_name"), names)
+    flagged = F.coalesce(is_flag_set(cell_at("cells", _pos(rules.flag_column))), F.lit(False))
+    return data_rows(sheet_rows).join(positioned, "path").withColumn("flagged", flagged)
+
+
 def flagged_rows(files: DataFrame, sheet_rows: DataFrame,
                  rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
     """Data rows of reviewed workbooks whose flag cell is set; tested before anything else.
 
     ``files`` needs path and ``headers``; a file without the flag header yields nothing.
     """
-    names = [rules.flag_column, *rules.review_headers]
-    positioned = with_positions(files.select("path", "headers", "file_name"), names)
-    rows = data_rows(sheet_rows).join(positioned, "path")
-    return rows.where(is_flag_set(cell_at("cells", _pos(rules.flag_column))))
+    return _review_rows(files, sheet_rows, rules).where("flagged").drop("flagged")
 
 
-def correction_rows_checked(accepted: DataFrame, sheet_rows: DataFrame,
-                            rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
-    """Flagged rows of accepted reviewed files as line keys, with a reason when invalid."""
-    flagged = flagged_rows(accepted, sheet_rows, rules)
+def review_rows_checked(accepted: DataFrame, sheet_rows: DataFrame,
+                        rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
+    """All rows of accepted reviewed files as line keys: ``flagged``, and a reason when a flagged one is invalid."""
     named = {dst: cell_at("cells", _pos(src)) for src, dst in rules.review_headers.items()}
     section_text = named.pop("section")
-    cols = flagged.select("path", "file_name", "row_number", section_text.alias("__sez"),
-                          *[c.alias(n) for n, c in named.items()])
+    cols = _review_rows(accepted, sheet_rows, rules).select(
+        "path", "file_name", "row_number", "flagged", section_text.alias("__sez"), *[c.alias(n) for n, c in named.items()])
     section = whole_number("__sez")
     missing = null_reason(["sku", "location", "__sez", "site", "counted_by"], prefix="blank ")
     reason = F.coalesce(F.regexp_replace(missing, "__sez", "section"),
                         F.when(section.isNull(), F.lit("section is not a whole number")))
-    return cols.select("path", "file_name", "row_number", *_line_key_columns(section),
-                       reason.alias("reason"))
+    return cols.select("path", "file_name", "row_number", *_line_key_columns(section), "flagged",
+                       F.when(F.col("flagged"), reason).alias("reason"))
+
+
+def correction_rows_checked(accepted: DataFrame, sheet_rows: DataFrame,
+                            rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
+    """Flagged rows of accepted reviewed files as line keys, with a reason when invalid."""
+    return review_rows_checked(accepted, sheet_rows, rules).where("flagged").drop("flagged")
 
 
 def _line_key_columns(section):
@@ -224,5 +234,26 @@ def rejected_sheet_rows(checked: DataFrame, source: str) -> DataFrame:
 
 
 def correction_keys(checked: DataFrame) -> DataFrame:
-    """Distinct line keys of valid flagged rows."""
-    return checked.where(F.col("reason").isNull()).select(*LINE_KEY).distinct()
+    """Per line key, the first valid flagged row by (file_name, row_number)."""
+    return first_wins(checked.where(F.col("reason").isNull()), LINE_KEY, ["file_name", "row_number"])
+
+
+def row_outcomes(checked: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Give each row of accepted files one outcome: stored, repeated, rejected or unflagged.
+
+    ``stored`` is the table after the load, with origins.  A valid row that is not in it has a
+    key that an earlier row holds.
+    """
+    origin = [*key, "file_name", "row_number"]
+    marked = checked.join(stored.select(*origin, F.lit(True).alias("in_table")), origin, "left")
+    outcome = (F.when(~F.col("flagged"), "unflagged").when(F.col("reason").isNotNull(), "rejected")
+               .when(F.col("in_table"), "stored").otherwise("repeated"))
+    return marked.withColumn("outcome", outcome).drop("in_table")
+
+
+def file_audit(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per accepted file: rows read, stored, rejected, repeated and not flagged; zeros without rows."""
+    kinds = ["stored", "rejected", "repeated", "unflagged"]
+    counted = outcomes.groupBy("file_name").agg(
+        F.count("*").alias("rows_read"), *[F.count_if(F.col("outcome") == k).alias(f"rows_{k}") for k in kinds])
+    return files.select("file_name").distinct().join(counted, "file_name", "left").fillna(0)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockrecon.config import DEFAULT_RULES, ReconcileRules, new_work_dir
 from stockrecon.operators import catalog, counts as cnt, reconcile
 from stockrecon.plans import ingest
+from stockrecon.schemas import ORIGIN_COLUMNS
 from stockrecon.sources.tables import Inputs
 
 
@@ -75,7 +76,7 @@ class FirstRun:
 
     @cached_property
     def book_stock(self) -> DataFrame:
-        return self.book_stage.new_rows
+        return self.book_stage.new_rows.drop(*ORIGIN_COLUMNS)
 
     @cached_property
     def corrections_stage(self) -> ingest.IngestResult:
@@ -85,7 +86,7 @@ class FirstRun:
 
     @cached_property
     def corrections(self) -> DataFrame:
-        return self.corrections_stage.new_rows
+        return self.corrections_stage.new_rows.drop(*ORIGIN_COLUMNS)
 
     @cached_property
     def meta_added(self) -> DataFrame:

@@ -17,7 +17,7 @@ from stockrecon.config import BOOK_KIND, DEFAULT_RULES, REVIEW_KIND, ReconcileRu
 from stockrecon.functions import load_timestamp
 from stockrecon.operators import catalog, counts as cnt, sheets
 from stockrecon.operators.state import ledger_entries
-from stockrecon.schemas import BOOK_KEY, LINE_KEY
+from stockrecon.schemas import BOOK_KEY, LINE_KEY, ORIGIN_COLUMNS
 
 
 @dataclass
@@ -26,6 +26,8 @@ class IngestResult:
     rejected_rows: DataFrame
     ledger_rows: DataFrame | None = None
     rejected_files: DataFrame | None = None
+    accepted_files: DataFrame | None = None
+    checked_rows: DataFrame | None = None  # every input row of accepted files, valid or not
 
 
 Keep = Callable[[str, DataFrame], DataFrame]
@@ -63,13 +65,14 @@ def book_stock_stage(listing: DataFrame, sheet_rows: RowsOf, ledger: DataFrame,
     accepted = sheets.accepted_files(checks, BOOK_KIND)
     rows = keep("book_rows", sheets.book_rows_checked(accepted, cells, rules))
     valid = rows.where(F.col("reason").isNull())
-    winners = sheets.book_stock_first_wins(valid).select(*BOOK_KEY, "qty")
-    new = new_keys(winners, stored_book, BOOK_KEY)
+    new = new_keys(sheets.book_stock_first_wins(valid), stored_book, BOOK_KEY)
     return IngestResult(
-        new_rows=new.select("sku", "stock_date", "qty", "depot"),
+        new_rows=new.select("sku", "stock_date", "qty", "depot", *ORIGIN_COLUMNS),
         rejected_rows=sheets.rejected_sheet_rows(rows, "book_stock"),
         ledger_rows=ledger_entries(accepted, BOOK_KIND, loaded_at),
         rejected_files=sheets.rejected_files(checks),
+        accepted_files=accepted,
+        checked_rows=rows.withColumn("flagged", F.lit(True)),
     )
 
 
@@ -81,25 +84,30 @@ def corrections_stage(listing: DataFrame, sheet_rows: RowsOf, ledger: DataFrame,
     cells = sheet_rows(unseen)
     checks = keep("review_file_checks", sheets.file_checks(unseen, cells, rules))
     accepted = sheets.accepted_files(checks, REVIEW_KIND)
-    rows = keep("review_rows", sheets.correction_rows_checked(accepted, cells, rules))
-    new = new_keys(sheets.correction_keys(rows), stored, LINE_KEY)
+    rows = keep("review_rows", sheets.review_rows_checked(accepted, cells, rules))
+    new = new_keys(sheets.correction_keys(rows.where("flagged")), stored, LINE_KEY)
     return IngestResult(
         new_rows=new.select(*LINE_KEY, load_timestamp(loaded_at).alias("loaded_at"),
-                            F.lit(None).cast("string").alias("note")),
+                            F.lit(None).cast("string").alias("note"), *ORIGIN_COLUMNS),
         rejected_rows=sheets.rejected_sheet_rows(rows, "corrections"),
         ledger_rows=ledger_entries(accepted, REVIEW_KIND, loaded_at),
         rejected_files=sheets.rejected_files(checks),
+        accepted_files=accepted,
+        checked_rows=rows,
     )
 
 
 def counts_stage(raw: DataFrame, products: DataFrame, sites: DataFrame, users: DataFrame,
-                 stored: DataFrame | None) -> IngestResult:
-    """New count lines: resolved, validated, lowest id per line key, keys not yet stored."""
-    flat = cnt.flatten_counts(raw, products, sites, users)
+                 stored: DataFrame | None, keep: Keep = _as_is) -> IngestResult:
+    """New count lines: resolved, validated, lowest id per line key, keys not yet stored.
+
+    ``keep`` may write the resolved rows once; new lines and rejects then come from one extract.
+    """
+    flat = keep("count_rows", cnt.flatten_counts(raw, products, sites, users))
     winners = cnt.first_wins_dedup(cnt.conform_to_schema(flat))
     new = new_keys(winners, stored, LINE_KEY)
     return IngestResult(new_rows=new.select(*cnt.COUNT_COLUMNS),
-                        rejected_rows=cnt.rejected_counts(flat))
+                        rejected_rows=cnt.rejected_counts(flat), checked_rows=flat)
 
 
 def meta_stage(counts: DataFrame, products: DataFrame, stored_meta: DataFrame,

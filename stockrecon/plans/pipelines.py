@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import DEFAULT_RULES, ReconcileRules, new_work_dir
-from stockrecon.operators import reconcile
+from stockrecon.functions import load_timestamp
+from stockrecon.operators import reconcile, sheets
+from stockrecon.operators.joins import null_reason
 from stockrecon.plans import ingest
 from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
-from stockrecon.schemas import LEDGER
+from stockrecon.schemas import BOOK_KEY, COUNTS_REQUIRED, LEDGER, LINE_KEY, ORIGIN_COLUMNS
 from stockrecon.sources.tables import Inputs
 
 REPORT_TABLE = "report"
+AUDIT_TABLE = "load_audit"
 RUN_LOG_TABLE = "run_log"
 
 
@@ -98,15 +101,22 @@ def scratch_keeper(store: StateStore):
 
 def _append_counted(store: StateStore, table: str, rows: DataFrame) -> int:
     """Append rows and return how many were written (read from the new load's footers)."""
-    return store.rows_in(store.append(table, rows))
+    return store.rows_in(table, store.append(table, rows))
 
 
-def _workbook_stage(store: StateStore, table: str, result: ingest.IngestResult) -> dict:
+def _workbook_stage(store: StateStore, table: str, key: list[str], result: ingest.IngestResult,
+                    loaded_at=None) -> dict:
     # Data first; the ledger rows are written only once the data is stored, so a crash
     # in between leaves the files unrecorded and a re-run loads them again, idempotently.
     added = _append_counted(store, table, result.new_rows)
+    rows = scratch_keeper(store)("outcomes", sheets.row_outcomes(result.checked_rows, store.read_stored(table), key))
+    repeats = rows.where("outcome = 'repeated'").withColumn("loaded_at", load_timestamp(loaded_at))
+    store.append_absent(f"{table}_repeats", repeats, ORIGIN_COLUMNS)
     store.append_absent(REJECTS_TABLE, result.rejected_rows, ["source", "ref"])
     store.append_absent(REJECTED_FILES_TABLE, result.rejected_files, ["path"])
+    audit = sheets.file_audit(result.accepted_files, rows).withColumns(
+        {"source": F.lit(table), "loaded_at": load_timestamp(loaded_at)})
+    store.append_absent(AUDIT_TABLE, audit, ["source", "file_name"])
     files = _append_counted(store, "import_ledger", result.ledger_rows)
     return {"rows_added": added, "files_recorded": files}
 
@@ -117,7 +127,7 @@ def ingest_book_stock(store: StateStore, sources: Sources,
     result = ingest.book_stock_stage(sources.listing(), sources.sheet_rows,
                                      store.read("import_ledger"), store.read("book_stock"),
                                      rules, loaded_at, keep=scratch_keeper(store))
-    metrics = _workbook_stage(store, "book_stock", result)
+    metrics = _workbook_stage(store, "book_stock", BOOK_KEY, result, loaded_at)
     _log(store, "book_stock", **metrics)
     return metrics
 
@@ -128,23 +138,28 @@ def ingest_corrections(store: StateStore, sources: Sources,
     result = ingest.corrections_stage(sources.listing(), sources.sheet_rows,
                                       store.read("import_ledger"), store.read("corrections"),
                                       rules, loaded_at, keep=scratch_keeper(store))
-    metrics = _workbook_stage(store, "corrections", result)
+    metrics = _workbook_stage(store, "corrections", LINE_KEY, result, loaded_at)
     _log(store, "corrections", **metrics)
     return metrics
 
 
-def ingest_counts(store: StateStore, sources: Sources) -> dict:
-    """Append new count lines, and record how many source rows there were.
+def ingest_counts(store: StateStore, sources: Sources, loaded_at=None) -> dict:
+    """Append new count lines, and record what became of the source rows.
 
-    The source rows are landed once: the lines, the rejects and the row count then come from
-    the same extract, and a remote database is read a single time.
+    The resolved source rows are landed once: the lines, the rejects and the row counts then come
+    from the same extract, and a remote database is read a single time.
     """
-    raw = scratch_keeper(store)("count_rows", sources.raw_counts())
-    result = ingest.counts_stage(raw, sources.products(), sources.sites(), sources.users(),
-                                 store.read("counts"))
+    result = ingest.counts_stage(sources.raw_counts(), sources.products(), sources.sites(), sources.users(),
+                                 store.read("counts"), keep=scratch_keeper(store))
     added = _append_counted(store, "counts", result.new_rows)
     store.append_absent(REJECTS_TABLE, result.rejected_rows, ["source", "ref"])
-    metrics = {"source_rows": raw.count(), "rows_added": added}
+    rejected = null_reason(COUNTS_REQUIRED).isNotNull()
+    audit = result.checked_rows.agg(F.count("*").alias("rows_read"), F.count_if(rejected).alias("rows_rejected"))
+    store.append(AUDIT_TABLE, audit.withColumns({
+        "source": F.lit("counts"), "file_name": F.lit("inventory_counts"), "rows_stored": F.lit(added).cast("long"),
+        "rows_repeated": F.col("rows_read") - F.col("rows_rejected") - added, "rows_unflagged": F.lit(0).cast("long"),
+        "loaded_at": load_timestamp(loaded_at)}))
+    metrics = {"source_rows": result.checked_rows.count(), "rows_added": added}
     _log(store, "counts", **metrics)
     return metrics
 
@@ -179,7 +194,7 @@ def reconcile_run(store: StateStore, sources: Sources, *, skip_book_stock: bool
     if not skip_book_stock:
         ingest_book_stock(store, sources, rules, loaded_at)
     if not skip_counts:
-        ingest_counts(store, sources)
+        ingest_counts(store, sources, loaded_at)
     if not skip_meta:
         backfill_product_meta(store, sources, loaded_at)
     if not skip_corrections:

@@ -7,9 +7,10 @@ inputs describe (the given ledger and stored metadata), runs, and returns the re
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
-from stockrecon.plans import pipelines
+from stockrecon.plans import maintenance, pipelines
 from stockrecon.plans.pipelines import Sources
 from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
 from stockrecon.schemas import LINE_KEY
@@ -72,6 +73,21 @@ def quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
                   pipelines.ingest_corrections).read(REJECTED_FILES_TABLE)
 
 
+def audit_of_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the three ingests; returns per file what became of each of its rows."""
+    store = _after(spark, folder, pipelines.ingest_book_stock, pipelines.ingest_counts,
+                   pipelines.ingest_corrections)
+    return store.read(pipelines.AUDIT_TABLE).drop("loaded_at")
+
+
+def withdraw_ambiguous_sheets(spark: SparkSession, folder: str, named: str = "sostituisce") -> DataFrame:
+    """Load the book-stock workbooks, then take back those whose name says that they replace
+    another day's sheet, since they may have landed on the wrong day; returns the book stock."""
+    store = _after(spark, folder, pipelines.ingest_book_stock)
+    maintenance.withdraw_workbooks(store, store.read("import_ledger").where(F.col("file_name").contains(named)))
+    return store.read("book_stock")
+
+
 def reconcile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A full run (all four ingests, then the report) against the given stored state."""
     store = seeded_store(spark, folder)

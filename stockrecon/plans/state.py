@@ -8,23 +8,29 @@ There is no transactional table format here, so the rules are:
 * data is appended before the ledger rows that mark its files as loaded, and every ingest
   appends only keys that are not stored yet, so re-running after a crash neither duplicates
   nor loses rows;
+* rows of complete loads change only in a swap: their replacement is written beside them without
+  a marker, and one small file, put in place by a rename, then names the folders that it adds and
+  drops.  Until that file is there, readers see the old rows; dropped folders stay on disk;
 * a reset builds a new generation of all tables beside the current one and switches to it
   once it is complete, so readers never meet half-built state.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockrecon.schemas import STATE_TABLES
+from stockrecon.schemas import PARTITIONS, STATE_TABLES, STORED_TABLES
 
 REJECTS_TABLE = "rejected_rows"
 REJECTED_FILES_TABLE = "rejected_files"
 COMMITTED = "_SUCCESS"
 PUBLISHED = "_PUBLISHED"
+SWAP = "_swap-"
 
 
 @dataclass
@@ -68,25 +74,55 @@ class StateStore:
         return f"{self.root.rstrip('/')}/generation={self.generation:06d}/{name}"
 
     def loads(self, name: str) -> list[str]:
-        """Folders of the table's complete loads, oldest first."""
-        found = self._glob(f"generation={self.generation:06d}/{name}/load=*/{COMMITTED}")
-        return [p.removesuffix(f"/{COMMITTED}") for p in found]
+        """Folders that hold the table's rows, oldest first: its complete loads, or their
+        partitions, with all swaps applied."""
+        table = f"generation={self.generation:06d}/{name}"
+        swaps = [json.loads(self._text(p)) for p in self._glob(f"{table}/{SWAP}*")]
+        complete = {p.split("/")[-2] for p in self._glob(f"{table}/load=*/{COMMITTED}")}
+        complete |= {folder for swap in swaps for folder in swap["added"]}
+        dropped = {folder for swap in swaps for folder in swap["dropped"]}
+        return [f"{self.path(name)}/{p}" for p in sorted(self._parts(name, complete) - dropped)]
+
+    def _parts(self, name: str, loads: set[str]) -> set[str]:
+        """The partitions of some loads, or the loads themselves if the table has none."""
+        if name not in PARTITIONS:
+            return loads
+        found = self._glob(f"generation={self.generation:06d}/{name}/load=*/{PARTITIONS[name]}=*")
+        return {"/".join(p.split("/")[-2:]) for p in found if p.split("/")[-2] in loads}
+
+    def _text(self, path: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(path)
+        stream = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def rows_of(self, name: str, folders: list[str], schema=None) -> DataFrame:
+        """The rows in some of a table's folders; without a schema, columns as in the files."""
+        schema = schema if schema is not None else STORED_TABLES.get(name)
+        if not folders:
+            if schema is None:
+                raise ValueError(f"no stored table {name!r} and no schema to give it")
+            return self.spark.createDataFrame([], schema)
+        # A known schema skips the footer-reading job.
+        reader = self.spark.read.option("basePath", self.path(name))
+        rows = (reader if schema is None else reader.schema(schema)).parquet(*folders)
+        return rows.drop("load") if schema is None else rows.select(*schema.fieldNames())
 
     def read(self, name: str, schema=None) -> DataFrame:
         """The stored table; a table never written reads as empty."""
-        schema = schema if schema is not None else STATE_TABLES.get(name)
-        loads = self.loads(name)
-        if loads:
-            # A known schema skips the footer-reading job.
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(*loads)
-        if schema is None:
-            raise ValueError(f"no stored table {name!r} and no schema to give it")
-        return self.spark.createDataFrame([], schema)
+        rows = self.read_stored(name, schema)
+        return rows.select(*STATE_TABLES[name].fieldNames()) if schema is None and name in STATE_TABLES else rows
+
+    def read_stored(self, name: str, schema=None) -> DataFrame:
+        """The stored table with the origin of its rows, where it has one."""
+        return self.rows_of(name, self.loads(name), schema)
 
     def read_newest(self, name: str) -> DataFrame:
         """The rows of the table's last load alone."""
-        return self.spark.read.parquet(self.loads(name)[-1])
+        return self.rows_of(name, self.loads(name)[-1:])
 
     @staticmethod
     def _batch(batch_id: int) -> str:
@@ -101,41 +137,69 @@ class StateStore:
         """
         done = [p for p in self.loads(name) if self._batch(batch_id) in p]
         if done:
-            df = df.join(self.spark.read.parquet(*done).select(*key), key, "left_anti")
+            df = df.join(self.rows_of(name, done).select(*key), key, "left_anti")
         return self.append(name, df, f"batch-{int(batch_id):012d}-{uuid.uuid4().hex[:8]}")
 
     def before_batch(self, name: str, batch_id: int) -> DataFrame:
         """The stored table without rows of ``batch_id``: the state the batch started from,
         also when the batch is replayed after an attempt that stored some tables."""
         earlier = [p for p in self.loads(name) if self._batch(batch_id) not in p]
-        if not earlier:
-            return self.spark.createDataFrame([], STATE_TABLES[name])
-        return self.spark.read.schema(STATE_TABLES[name]).parquet(*earlier)
+        return self.rows_of(name, earlier).select(*STATE_TABLES[name].fieldNames())
 
     def append(self, name: str, df: DataFrame, load: str | None = None) -> str:
         """Append rows as a load folder ``<table>/load=<number>-<id>``; returns its path.
 
         Each append is one Spark job with its own commit; earlier loads are never touched.
         """
-        schema = STATE_TABLES.get(name)
-        out = df.select(*schema.fieldNames()) if schema is not None else df
-        if load is None:
-            taken = self._glob(f"generation={self.generation:06d}/{name}/load=[0-9]*")
-            last = int(taken[-1].rsplit("=", 1)[1].split("-")[0]) if taken else 0
-            load = f"{last + 1:012d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.path(name)}/load={load}"
-        (out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-         .parquet(path))
-        return path
+        load = load or self._next_load(name)
+        self._write(name, df, load, "true")
+        return f"{self.path(name)}/load={load}"
+
+    def _next_load(self, name: str) -> str:
+        taken = self._glob(f"generation={self.generation:06d}/{name}/load=[0-9]*")
+        last = int(taken[-1].rsplit("=", 1)[1].split("-")[0]) if taken else 0
+        return f"{last + 1:012d}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, name: str, df: DataFrame, load: str, marker: str) -> None:
+        schema, by = STORED_TABLES.get(name), PARTITIONS.get(name)
+        if schema is not None:
+            df = df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schema])
+        if by is not None:
+            df = df.hint("rebalance", by)  # few files a partition, yet a large one is split
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker)
+        (writer if by is None else writer.partitionBy(by)).parquet(f"{self.path(name)}/load={load}")
+
+    def swap(self, name: str, df: DataFrame, folders: list[str], check=None) -> None:
+        """Replace the rows in some of the table's folders by ``df``, in one step for readers.
+
+        ``check`` is given the rows as written and may raise, which leaves the table as it was.
+        """
+        load = self._next_load(name)
+        self._write(name, df, load, "false")
+        if check is not None:
+            check(self.rows_of(name, [f"{self.path(name)}/{p}" for p in self._parts(name, {f"load={load}"})]))
+        content = {"added": [f"load={load}"], "dropped": [p.removeprefix(f"{self.path(name)}/") for p in folders]}
+        sc = self.spark.sparkContext
+        done = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{SWAP}{load}")
+        part = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_unfinished{SWAP}{load}")
+        fs = done.getFileSystem(sc._jsc.hadoopConfiguration())
+        out = fs.create(part, False)
+        try:
+            out.write(bytearray(json.dumps(content).encode()))
+        finally:
+            out.close()
+        if not fs.rename(part, done):
+            raise OSError(f"could not put {done.toString()} in place")
 
     def append_absent(self, name: str, df: DataFrame, key: list[str]) -> str:
         """Append the rows whose key the table does not hold yet."""
         stored = self.read(name).select(*key)
         return self.append(name, df.join(stored, key, "left_anti"))
 
-    def rows_in(self, load_path: str) -> int:
+    def rows_in(self, name: str, load_path: str) -> int:
         """Rows written by one append (answered from the Parquet footers)."""
-        return self.spark.read.parquet(load_path).count()
+        return self.rows_of(name, [p for p in self.loads(name) if f"{p}/".startswith(f"{load_path}/")]).count()
 
     def seed(self, name: str, df: DataFrame) -> str:
         """Start a table with given rows, e.g. a ledger or metadata carried over."""

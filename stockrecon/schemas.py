@@ -62,6 +62,17 @@ REPORT = _schema(
     ("depot", S), ("counted_at", NTZ), ("stock_date", D), ("note", S), ("counted_by", S),
 )
 
+# Per file and load: how many of its rows were stored, or why not.
+LOAD_AUDIT = _schema(
+    ("source", S), ("file_name", S), ("rows_read", L), ("rows_stored", L), ("rows_rejected", L),
+    ("rows_repeated", L), ("rows_unflagged", L), ("loaded_at", TS),
+)
+WITHDRAWN_FILES = _schema(("kind", S), ("file_name", S), ("withdrawn_at", TS))
+
+# The workbook row that each stored row came from; NULL for rows carried over from elsewhere.
+ORIGIN = _schema(("file_name", S), ("row_number", L))
+ORIGIN_COLUMNS = ORIGIN.fieldNames()
+
 STATE_TABLES = {
     "book_stock": BOOK_STOCK,
     "counts": COUNTS,
@@ -70,4 +81,14 @@ STATE_TABLES = {
     "corrections": CORRECTIONS,
     "rejected_rows": REJECTED_ROWS,
     "rejected_files": REJECTED_FILES,
+    "load_audit": LOAD_AUDIT,
+    "withdrawn_files": WITHDRAWN_FILES,
+}
+# Tables loaded from workbooks also store each row's origin.  Valid rows that an earlier row
+# displaced are kept beside them, in "<table>_repeats".
+STORED_TABLES = STATE_TABLES | {
+    name: T.StructType([*STATE_TABLES[table].fields, *ORIGIN.fields])
+    for table in ("book_stock", "corrections") for name in (table, f"{table}_repeats")
 }
+# Tables stored in a folder per value, so that one value can be read or rewritten alone.
+PARTITIONS = {"book_stock": "stock_date"}
