@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockrecon.schemas import PARTITIONS, STATE_TABLES, STORED_TABLES
 
@@ -101,7 +102,7 @@ class StateStore:
 
     def rows_of(self, name: str, folders: list[str], schema=None) -> DataFrame:
         """The rows in some of a table's folders; without a schema, columns as in the files."""
-        schema = schema if schema is not None else STORED_TABLES.get(name)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or STORED_TABLES.get(name)
         if not folders:
             if schema is None:
                 raise ValueError(f"no stored table {name!r} and no schema to give it")
