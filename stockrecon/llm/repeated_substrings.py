@@ -12,9 +12,11 @@ A corpus has no suffix array that fits in one task, so only places that can repe
    Equal strings have equal anchors, and agree on 15 more bytes before or after it.  Each block sends
    the distinct hashes of anchors with those bytes, and learns which of them other documents have too.
 3. Around those anchors a context of 80 bytes holds every 50-byte string with that anchor.
-   Contexts that are equal within a block need no more than the smallest document.
-4. Contexts meet by anchor, and the repeats among them are found with the suffix array.  An anchor
-   with very many contexts is split by its 50-byte strings instead.
+   Contexts that are equal within a block need no more than the smallest document.  The others meet
+   by anchor as hashes, which settles those that another block has too.
+4. Only contexts of anchors that have several different ones are then fetched from the blocks, and the
+   repeats among them are found with the suffix array.  An anchor with very many contexts is split by
+   its 50-byte strings instead.
 """
 
 from __future__ import annotations
@@ -188,15 +190,62 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "anchors": pa.array(found, pa.binary())})
 
 
-FOUND = "anchor long, doc_id long, row_key long, block int, start int, stop int, place int, context binary"
+FOUND = "anchor long, doc_id long, row_key long, block int, start int, stop int, place int, same long"
+CONTEXTS = "anchor long, doc_id long, row_key long, block int, start int, stop int, place int, context binary"
+TYPES = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
 
 
 def _spans(row_key, block, start, stop) -> pa.Table:
     return pa.table({"row_key": pa.array(row_key, pa.int64()), "block": pa.array(block, pa.int32()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
 
 
+def _empty(columns: str) -> pa.Table:
+    return pa.schema([(n, TYPES[t]) for n, t in (x.split() for x in columns.split(", "))]).empty_table()
+
+
+def _settled(table: pa.Table) -> pa.Table:
+    """Take out contexts that equal one of a smaller document; what is left of them are spans without an anchor."""
+    ids = table.column("doc_id").to_numpy()
+    covered = ids > _smallest(table.column("same").to_numpy(), ids)
+    done, rest = table.filter(pa.array(covered)), table.filter(pa.array(~covered))
+    key, block, start, stop = (done.column(c).to_numpy() for c in ("row_key", "block", "start", "stop"))
+    rows, first = np.unique(key, return_index=True)
+    key, start, stop = _merged(key, start, stop)
+    none = pa.nulls(len(key), pa.int64())
+    spans = pa.table({"anchor": none, "doc_id": none, "row_key": pa.array(key, pa.int64()), "block": pa.array(block[first][np.searchsorted(rows, key)], pa.int32()),
+                      "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32()), "place": pa.nulls(len(key), pa.int32()), "same": none})
+    return pa.concat_tables([rest, spans])
+
+
+def _unsettled(table: pa.Table) -> pa.Table:
+    """What equal hashes do not settle: contexts of anchors that have several different ones."""
+    table = _settled(table)
+    span = table.column("anchor").is_null().to_numpy()
+    anchor, same = (table.column(c).fill_null(0).to_numpy() for c in ("anchor", "same"))
+    order = np.lexsort((same, anchor))
+    differ = (anchor[order][1:] == anchor[order][:-1]) & (same[order][1:] != same[order][:-1])
+    return table.filter(pa.array(span | np.isin(anchor, anchor[order][1:][differ])))
+
+
+def _fetched(texts: pa.Table, wanted: pa.Table) -> pa.Table:
+    """The bytes of wanted contexts of a block."""
+    parts = [_empty(CONTEXTS)]
+    keys, order = wanted.column("row_key").to_numpy(), np.argsort(wanted.column("row_key").to_numpy(), kind="stable")
+    for batch in slices(texts.to_batches() if len(wanted) else [], "text"):
+        data, offsets = flat(batch.column("text"))
+        rows, first = np.unique(batch.column("row_key").to_numpy(), return_index=True)  # equal rows have one key
+        low, high = np.searchsorted(keys[order], rows, "left"), np.searchsorted(keys[order], rows, "right")
+        mine = order[spread(low, high - low)]
+        at = np.repeat(offsets[first], high - low) + wanted.column("start").to_numpy()[mine]
+        sizes = (wanted.column("stop").to_numpy() - wanted.column("start").to_numpy())[mine]
+        bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        context = pa.Array.from_buffers(pa.binary(), len(mine), [None, pa.py_buffer(bounds), pa.py_buffer(data[spread(at, sizes)])])
+        parts.append(wanted.take(pa.array(mine)).drop(["same"]).append_column("context", context).cast(parts[0].schema))
+    return pa.concat_tables(parts)
+
+
 def _contexts(buckets: int, texts: pa.Table, replies: pa.Table) -> pa.Table:
-    """Contexts of shared anchors; those that equal one of a smaller document come without context."""
+    """Contexts of shared anchors, without their bytes; those that equal one of a smaller document of the block come as spans."""
     shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x.as_buffer(), np.uint32) | np.uint64(b.as_py()) << np.uint64(32)
                                                                  for b, x in zip(replies.column("bucket"), replies.column("anchors"))]]))
     parts = []
@@ -210,25 +259,11 @@ def _contexts(buckets: int, texts: pa.Table, replies: pa.Table) -> pa.Table:
         low, high = np.maximum(offsets[text], place - (WINDOWS - 1)), np.minimum(offsets[text + 1], place + LENGTH)
         full = high - low >= LENGTH
         h, place, text, low, high = (x[full] for x in (h, place, text, low, high))
-        bounds = np.concatenate([[0], np.cumsum(high - low)]).astype(np.int32)
-        context = pa.Array.from_buffers(pa.binary(), len(h), [None, pa.py_buffer(bounds), pa.py_buffer(data[spread(low, high - low)])])
         same = mix(run_hashes(data, low, high) + (place - low).astype(np.uint64)).view(np.int64)
         parts.append(pa.table({"anchor": h.view(np.int64), "doc_id": _ids(batch.column("doc_id"))[text], "row_key": batch.column("row_key").to_numpy()[text],
                                "block": batch.column("block").to_numpy()[text], "start": pa.array(low - offsets[text], pa.int32()), "stop": pa.array(high - offsets[text], pa.int32()),
-                               "place": pa.array(place - low, pa.int32()), "context": context, "same": same}))
-    if not parts:
-        return pa.schema([(n, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[t]) for n, t in (x.split() for x in FOUND.split(", "))]).empty_table()
-    table = pa.concat_tables(parts)
-    ids = table.column("doc_id").to_numpy()
-    covered = ids > _smallest(table.column("same").to_numpy(), ids)
-    table = table.drop(["same"])
-    done, rest = table.filter(pa.array(covered)), table.filter(pa.array(~covered))
-    start, stop, key = (done.column(c).to_numpy() for c in ("start", "stop", "row_key"))
-    key, start, stop = _merged(key, start, stop)
-    none = lambda kind: pa.nulls(len(key), kind)
-    spans = pa.table({"anchor": none(pa.int64()), "doc_id": none(pa.int64()), "row_key": key, "block": pa.array(np.full(len(key), texts.column("block")[0].as_py()), pa.int32()),
-                      "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32()), "place": none(pa.int32()), "context": none(pa.binary())})
-    return pa.concat_tables([rest, spans])
+                               "place": pa.array(place - low, pa.int32()), "same": same}))
+    return _settled(pa.concat_tables(parts)) if parts else _empty(FOUND)
 
 
 def _merged(key: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -303,16 +338,25 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                .groupBy("bucket").applyInArrow(_shared_anchors, "block int, bucket int, anchors binary"))
     (texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(partial(_contexts, buckets), FOUND)).write.parquet(f"{folder}/found")
     found = spark.read.schema(FOUND).parquet(f"{folder}/found")
-    contexts = found.where("anchor IS NOT NULL")
+    contexts, bins = found.where("anchor IS NOT NULL"), F.pmod("anchor", F.lit(4 * blocks))
     many = contexts.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MANY_CONTEXTS).select("of").checkpoint()
-    usual = contexts.join(many, contexts.anchor == many.of, "left_anti") if not many.isEmpty() else contexts
-    spans = (usual.withColumn("bin", F.pmod("anchor", F.lit(4 * blocks))).groupBy("bin")
-             .applyInArrow(_repeated_in_contexts, "row_key long, block int, start int, stop int")
-             .unionByName(found.where("anchor IS NULL").select("row_key", "block", "start", "stop")))
-    if not many.isEmpty():
-        spans = spans.unionByName(_repeated_strings(contexts.join(many, contexts.anchor == many.of, "left_semi")))
-    return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
+    some = not many.isEmpty()
+    usual = contexts.join(many, contexts.anchor == many.of, "left_anti") if some else contexts
+    usual.groupBy(bins.alias("bin")).applyInArrow(_unsettled, FOUND).write.parquet(f"{folder}/unsettled")
+    rest = spark.read.schema(FOUND).parquet(f"{folder}/unsettled")
+    spans = found.where("anchor IS NULL").unionByName(rest.where("anchor IS NULL")).select("row_key", "block", "start", "stop")
+
+    def with_bytes(wanted: DataFrame) -> DataFrame:
+        return texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_fetched, CONTEXTS)
+
+    spans = spans.unionByName(with_bytes(rest.where("anchor IS NOT NULL")).groupBy(bins.alias("bin"))
+                              .applyInArrow(_repeated_in_contexts, "row_key long, block int, start int, stop int"))
+    if some:
+        spans = spans.unionByName(_repeated_strings(with_bytes(contexts.join(many, contexts.anchor == many.of, "left_semi").drop("of"))))
+    out = texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, removed array<struct<start:int,stop:int>>, kept binary")
+    spark.sql(f"DROP TABLE {name}")  # its files stay, and the plan has found them
+    return out
 
 
 def _repeated_strings(contexts: DataFrame) -> DataFrame:
