@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from stockrecon.llm.columns import flat, slices, spread
+from stockrecon.llm.scratch import held
 from stockrecon.llm.shingles import equal_runs, run_hashes
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -81,7 +81,7 @@ class ChunkTable:
 
     def clear(self) -> None:
         self.hashes, self.ids, self.bytes = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.uint8)
-        self.places = np.zeros((4, 0), np.int64)  # start and size in ids, start and size in bytes
+        self.places = np.zeros((4, 0), np.int32)  # start and size in ids, start and size in bytes
 
     def look_up(self, texts: pa.Array, cuts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All values end to end, the offsets of the m chunks in them (m + 1), and of the n texts in the chunks (n + 1).
@@ -99,7 +99,7 @@ class ChunkTable:
         if len(new):
             i, j = starts[first[new]], ends[first[new]]
             values, sizes = self._encoded(data, i, j)
-            places = np.array([len(self.ids) + np.cumsum(sizes) - sizes, sizes, len(self.bytes) + np.cumsum(j - i) - (j - i), j - i])
+            places = np.array([len(self.ids) + np.cumsum(sizes) - sizes, sizes, len(self.bytes) + np.cumsum(j - i) - (j - i), j - i], np.int32)
             self.places, self.hashes = np.insert(self.places, at[new], places, axis=1), np.insert(self.hashes, at[new], hashes[new])
             self.ids, self.bytes = np.concatenate([self.ids, values]), np.concatenate([self.bytes, data[spread(i, j - i)]])
             at = np.searchsorted(self.hashes, hashes)
@@ -183,29 +183,28 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(1)
-def codec(spec: str) -> BytePairCodec:
-    """One codec in each worker process, with what it remembers."""
-    return BytePairCodec(spec)
-
-
-def with_token_ids(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def with_token_ids(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of every whole text; NULL and empty texts have none.
 
+    ``decoded`` names a column for the text that the ids stand for, found in the same pass.
+
     ``vocabulary``: path of the JSON file, read here and sent to the tasks.  An existing column
     ``ids`` is replaced; all others are kept.  Rows are independent, so nothing is shuffled.
     """
     spec = df.sparkSession.sparkContext.broadcast(open(vocabulary, encoding="utf-8").read())
-    df = df.drop(ids)
+    df = df.drop(ids, *[decoded] * bool(decoded))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(spec.value)
+        bpe = held(BytePairCodec, spec.value)
         for batch in slices(batches, text):
             values, offsets = bpe.encode(batch.column(text))
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
+            more = {ids: column}
+            if decoded:
+                more[decoded] = pa.array([bpe.decode(values[i:j].tolist()) for i, j in zip(offsets, offsets[1:])], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *more.values()], names=[*batch.schema.names, *more])
 
-    return df.mapInArrow(encode, f"{_schema(df)}`{ids}` array<int>")
+    return df.mapInArrow(encode, f"{_schema(df)}`{ids}` array<int>" + f", `{decoded}` string" * bool(decoded))
 
 
 def with_decoded_text(df: DataFrame, vocabulary: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -214,7 +213,7 @@ def with_decoded_text(df: DataFrame, vocabulary: str, ids: str = "ids", decoded:
     df = df.drop(decoded)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = codec(spec.value)
+        bpe = held(BytePairCodec, spec.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon.llm.columns import flat, slices
+from stockrecon.llm.scratch import release
 
 SEGMENT = 512
 NO_LANGUAGE = "und"
@@ -142,6 +143,7 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
     schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in docs.schema)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         parser = model.value
         for batch in slices(batches, text, 2 << 20):
             texts = pc.fill_null(batch.column(text), "")

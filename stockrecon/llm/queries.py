@@ -63,10 +63,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
-    path = vocabulary("byte_bpe_50k.json")
-    encoded = bpe.with_token_ids(table(spark, folder, "documents").select("doc_id", "text"), path).drop("text")
-    digests = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
-    return bpe.with_decoded_text(digests, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = bpe.with_token_ids(table(spark, folder, "documents").select("doc_id", "text"), vocabulary("byte_bpe_50k.json"), decoded="decoded")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:

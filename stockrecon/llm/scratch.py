@@ -1,11 +1,15 @@
-"""Intermediate tables in the session's shared scratch folder."""
+"""Intermediate tables in the session's shared scratch folder, and what workers keep between tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stockrecon.config import new_work_dir
 
+_held: dict = {}
+
 
 def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write a table once and read it back.
@@ -16,3 +20,19 @@ def written(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     path = f"{folder or new_work_dir(df.sparkSession, 'tables')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def held(build: Callable, spec: str):
+    """``build(spec)``, kept in this worker process until another operator asks for tables of its own.
+
+    Workers serve the tasks of all operators in turn, so each holds the tables of the last one only.
+    """
+    if (build, spec) not in _held:
+        release()
+        _held[build, spec] = build(spec)
+    return _held[build, spec]
+
+
+def release() -> None:
+    """Free what this worker process keeps for other operators."""
+    _held.clear()

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from stockrecon.llm.bpe import PIECES, BytePairCodec, ChunkTable, Remembered
 from stockrecon.llm.columns import slices
+from stockrecon.llm.scratch import held
 
 SPACES = regex.compile(r"\s\s+(?=\S)")
 HALF_CONTRACTIONS = {"'re", "'ve", "'ll"}  # their first two characters are two pieces
@@ -159,12 +159,6 @@ class PrefixCounter:
         return (values + np.repeat(before, np.diff(ends))).astype(np.int32), ends[of_text]
 
 
-@lru_cache(1)
-def counter(spec: str) -> PrefixCounter:
-    """One counter in each worker process, with what it remembers."""
-    return PrefixCounter(spec)
-
-
 def with_prefix_tokens(df: DataFrame, vocabulary: str, text: str = "text", prefixes: str = "prefix_tokens") -> DataFrame:
     """Add the token counts of the prefixes of 1, 2, ... characters of every whole text.
 
@@ -175,7 +169,7 @@ def with_prefix_tokens(df: DataFrame, vocabulary: str, text: str = "text", prefi
     df = df.drop(prefixes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = counter(spec.value)
+        tokens = held(PrefixCounter, spec.value)
         for batch in slices(batches, text):
             counts, offsets = tokens.count(batch.column(text))
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(counts))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stockrecon.llm.bpe import ChunkTable, Remembered
 from stockrecon.llm.columns import slices
-from stockrecon.llm.scratch import written
+from stockrecon.llm.scratch import held, written
 from stockrecon.llm.simple8b import pack, unpack
 
 BLOCK_BYTES = 1 << 20  # of text
@@ -69,12 +68,6 @@ class PieceEncoder:
         return ids, chunks[of_text]
 
 
-@lru_cache(1)
-def encoder(spec: str) -> PieceEncoder:
-    """One encoder in each worker process, with what it remembers."""
-    return PieceEncoder(spec)
-
-
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, shards: int,
                       doc_id: str = "doc_id", text: str = "text") -> None:
     """Encode every whole text, append ``end_id``, and write ``shards`` files by ascending id.
@@ -85,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     spec = docs.sparkSession.sparkContext.broadcast(open(vocabulary, encoding="utf-8").read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, shard, first = encoder(spec.value), TaskContext.get().partitionId(), 0
+        tokens, shard, first = held(PieceEncoder, spec.value), TaskContext.get().partitionId(), 0
         for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             ids, offsets = tokens.encode(batch.column("text"))
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1

@@ -21,10 +21,11 @@ def path(name):
 
 def test_bpe_equals_library(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, ids int")
-    got = bpe.with_decoded_text(bpe.with_token_ids(docs, path("byte_bpe_50k.json")), path("byte_bpe_50k.json")).collect()
+    encoded = bpe.with_token_ids(docs, path("byte_bpe_50k.json"), decoded="at_once")
+    got = bpe.with_decoded_text(encoded, path("byte_bpe_50k.json")).collect()
     library = Tokenizer.from_file(path("byte_bpe_50k.json"))
     for r in got:
-        assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids and r.decoded == (r.text or "")
+        assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids and r.decoded == r.at_once == (r.text or "")
     assert len(got) == len(TEXTS)
 
 
