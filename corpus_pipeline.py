@@ -44,8 +44,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text, and whether they decode to the same text."""
-    path = vocabulary("byte_bpe_50k.json")
-    decoded = bpe.with_decoded_text(bpe.with_token_ids(docs, path), path, decoded="_decoded")
+    decoded = bpe.with_token_ids(docs, vocabulary("byte_bpe_50k.json"), decoded="_decoded")
     return decoded.withColumn("round_trip", F.coalesce("text", F.lit("")) == F.col("_decoded")).drop("_decoded")
 
 
