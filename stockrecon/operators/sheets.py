@@ -1,7 +1,8 @@
 """Landing-folder workbooks: listing rules, ledger check, header checks and row rules.
 
 Workbooks arrive decoded as sheet rows ``(path, row_number, cells)`` with row 1 the
-header (see ``stockrecon.sources.workbooks`` for decoding real files).  Every step here
+header (see ``stockrecon.sources.workbooks`` for decoding real files); a workbook that could
+not be decoded has a single row 0 with the error.  Every step here
 is a DataFrame transformation; the per-file header row is joined back to the data rows
 by path instead of collecting anything to the driver.
 """
@@ -83,16 +84,17 @@ def file_checks(unseen: DataFrame, sheet_rows: DataFrame,
     A book-stock file needs a real date in its name; every file needs its required
     headers.  Accepted files keep their ``headers`` column for the row step.
     """
-    checked = require_columns(unseen, sheet_rows, rules).withColumn(
+    errors = sheet_rows.where(F.col("row_number") == 0).select("path", F.col("cells")[0].alias("__error"))
+    checked = require_columns(unseen, sheet_rows, rules).join(errors, "path", "left").withColumn(
         "file_date", date_from_filename("file_name"))
     no_date = (F.col("kind") == BOOK_KIND) & F.col("file_date").isNull()
     reason = F.concat_ws(
         "; ",
         F.when(no_date, F.lit("no valid dd-MM-yyyy date in file name")),
-        F.when(~F.col("ok"), F.concat(F.lit("missing columns: "),
-                                      F.array_join("missing", ", "))),
+        F.when(F.col("__error").isNotNull(), F.concat(F.lit("cannot decode: "), F.col("__error")))
+        .when(~F.col("ok"), F.concat(F.lit("missing columns: "), F.array_join("missing", ", "))),
     )
-    return checked.withColumn("reason", F.nullif(reason, F.lit("")))
+    return checked.withColumn("reason", F.nullif(reason, F.lit(""))).drop("__error")
 
 
 def rejected_files(checks: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def landing_sources(spark: SparkSession, root: str, base: Sources | None = None)
         paths = [row.path for row in files.select("path").distinct().collect()]
         decoded = new_work_dir(spark, "decoded")
         workbooks.read_workbooks(spark, paths).write.parquet(decoded)
-        return workbooks.sheet_rows_of(spark.read.schema(workbooks.DECODED).parquet(decoded))
+        return workbooks.sheet_rows_and_errors(spark.read.schema(workbooks.DECODED).parquet(decoded))
 
     if base is None:
         def none():

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockrecon.config import DEFAULT_RULES, ReconcileRules, WORKBOOK_SUFFIX
 from stockrecon.plans import pipelines
 from stockrecon.plans.pipelines import Sources
-from stockrecon.plans.state import REJECTED_FILES_TABLE, StateStore
+from stockrecon.plans.state import StateStore
 from stockrecon.sources import workbooks
 
 
@@ -56,12 +56,8 @@ def _process(store: StateStore, base: Sources, rules: ReconcileRules,
         listing_path = path + "-listing"
         _listing(batch).write.parquet(listing_path)
         listing = spark.read.parquet(listing_path)
-        failed = workbooks.undecodable_files(decoded)
-        store.append(REJECTED_FILES_TABLE, failed.join(listing, "path").select(
-            "path", F.lit(None).cast("string").alias("kind"), "file_name",
-            F.concat(F.lit("cannot decode: "), F.col("error")).alias("reason")))
         sources = Sources(base.raw_counts, base.products, base.sites, base.users,
-                          lambda: listing, lambda files: workbooks.sheet_rows_of(decoded))
+                          lambda: listing, lambda files: workbooks.sheet_rows_and_errors(decoded))
         pipelines.ingest_book_stock(store, sources, rules)
         pipelines.ingest_corrections(store, sources, rules)
         if after is not None:
