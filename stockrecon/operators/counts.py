@@ -7,7 +7,7 @@ fail validation claim no key and go to the rejects table with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockrecon.functions import calendar_day, canonical_sku, timestamp_to_seconds
@@ -74,6 +74,19 @@ def first_wins_dedup(conformed: DataFrame) -> DataFrame:
     return first_wins(conformed, LINE_KEY, ["id"])
 
 
+def count_versions(conformed: DataFrame) -> DataFrame:
+    """Every quantity that a line has had, oldest first, with the time it held.
+
+    A later edit or recount opens a version if it changes the quantity; ``id`` and the other columns
+    are those of the row that opened it.  ``valid_to`` is NULL for the version in force.
+    """
+    edits, changes = (Window.partitionBy(*LINE_KEY).orderBy(*order) for order in (["modified_at", "id"], ["version"]))
+    before = F.lag("qty").over(edits)
+    opened = conformed.withColumn("opens", before.isNull() | (before != F.col("qty")))
+    opened = opened.withColumn("version", F.sum(F.col("opens").cast("long")).over(edits)).where("opens").drop("opens")
+    return opened.withColumns({"valid_from": F.col("modified_at"), "valid_to": F.lead("modified_at").over(changes)})
+
+
 def counts_from_raw(raw: DataFrame, products: DataFrame, sites: DataFrame,
                     users: DataFrame) -> DataFrame:
     """The counts table one load into empty state produces (no id column)."""

@@ -79,22 +79,39 @@ def require_columns(files: DataFrame, sheet_rows: DataFrame,
 
 def file_checks(unseen: DataFrame, sheet_rows: DataFrame,
                 rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
-    """Unseen files with their headers, name date and a rejection reason (NULL = accepted).
+    """Unseen files with their headers, name date, decoding error and a rejection reason (NULL = accepted).
 
     A book-stock file needs a real date in its name; every file needs its required
     headers.  Accepted files keep their ``headers`` column for the row step.
     """
-    errors = sheet_rows.where(F.col("row_number") == 0).select("path", F.col("cells")[0].alias("__error"))
+    errors = sheet_rows.where(F.col("row_number") == 0).select("path", F.col("cells")[0].alias("error"))
     checked = require_columns(unseen, sheet_rows, rules).join(errors, "path", "left").withColumn(
         "file_date", date_from_filename("file_name"))
     no_date = (F.col("kind") == BOOK_KIND) & F.col("file_date").isNull()
     reason = F.concat_ws(
         "; ",
         F.when(no_date, F.lit("no valid dd-MM-yyyy date in file name")),
-        F.when(F.col("__error").isNotNull(), F.concat(F.lit("cannot decode: "), F.col("__error")))
+        F.when(F.col("error").isNotNull(), F.concat(F.lit("cannot decode: "), F.col("error")))
         .when(~F.col("ok"), F.concat(F.lit("missing columns: "), F.array_join("missing", ", "))),
     )
-    return checked.withColumn("reason", F.nullif(reason, F.lit(""))).drop("__error")
+    return checked.withColumn("reason", F.nullif(reason, F.lit("")))
+
+
+def workbook_faults(files: DataFrame, sheet_rows: DataFrame,
+                    rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
+    """Files that an ingest refuses and the first thing wrong with each: path, fault, missing, detail.
+
+    ``fault`` is 'unreadable' (``detail`` holds the decoder's error), 'no_date' or
+    'missing_columns' (``missing`` lists them in binary order; a sheet without rows lacks all).
+    """
+    checks = file_checks(files, sheet_rows, rules)
+    no_date = (F.col("kind") == BOOK_KIND) & F.col("file_date").isNull()
+    fault = (F.when(F.col("error").isNotNull(), "unreadable")
+             .when(no_date, "no_date").otherwise("missing_columns"))
+    none = F.array().cast("array<string>")
+    return checks.where(F.col("reason").isNotNull()).withColumn("fault", fault).select(
+        "path", "fault", F.when(F.col("fault") == "missing_columns", F.col("missing")).otherwise(none).alias("missing"),
+        F.col("reason").alias("detail"))
 
 
 def rejected_files(checks: DataFrame) -> DataFrame:
@@ -172,8 +189,8 @@ def book_rows_checked(accepted: DataFrame, sheet_rows: DataFrame,
 
 
 def book_stock_first_wins(valid_rows: DataFrame) -> DataFrame:
-    """Per (sku, stock_date, depot), the row first by (file_name, row_number)."""
-    return first_wins(valid_rows, BOOK_KEY, ["file_name", "row_number"])
+    """Per (sku, stock_date, depot), the row first by (file_name, row_number); of files with one name, by path."""
+    return first_wins(valid_rows, BOOK_KEY, ["file_name", "path", "row_number"])
 
 
 def duplicate_book_rows(valid_rows: DataFrame) -> DataFrame:

@@ -487,3 +487,36 @@ forms AS (SELECT field, value, lower(trim(value, ' ')) AS folded, CAST(sum(c) AS
                  CAST(sum(b) AS BIGINT) AS book_rows FROM spelled GROUP BY field, value)
 SELECT f.* FROM forms f
 WHERE EXISTS (SELECT 1 FROM forms o WHERE o.field = f.field AND o.folded = f.folded AND o.value <> f.value)""")
+TIMING_DIFFERENCES_SQL = _q("""
+, reported AS (SELECT DISTINCT sku, site, CAST(counted_at AS DATE) AS day, counted_total, book_qty,
+                      count(*) OVER (PARTITION BY sku, site, CAST(counted_at AS DATE)) AS lines FROM report)
+SELECT r.sku, r.site, r.day, r.counted_total, r.book_qty, b.stock_date AS matching_day,
+       CAST(b.stock_date - r.day AS INTEGER) AS days_off, r.lines
+FROM reported r JOIN book_stock b ON b.sku = r.sku AND b.qty = r.counted_total AND b.stock_date <> r.day
+     AND b.depot = CASE WHEN r.site = 'Rende' THEN '00' ELSE 'FE' END
+QUALIFY row_number() OVER (PARTITION BY r.sku, r.site, r.day ORDER BY abs(b.stock_date - r.day), b.stock_date) = 1""")
+STOCK_ADJUSTMENTS_SQL = _q("""
+, counted AS (SELECT sku, CASE WHEN site = 'Rende' THEN '00' ELSE 'FE' END AS depot,
+                     max(CAST(counted_at AS DATE)) AS count_day, CAST(sum(qty) AS BIGINT) AS counted_qty
+              FROM counts GROUP BY ALL),
+latest AS (SELECT sku, depot, qty FROM book_stock
+           QUALIFY row_number() OVER (PARTITION BY sku, depot ORDER BY stock_date DESC) = 1)
+SELECT c.sku, c.depot, c.count_day, c.counted_qty, b.stock_date AS book_day, b.qty AS book_then, l.qty AS book_now,
+       c.counted_qty - b.qty AS adjustment, l.qty + c.counted_qty - b.qty AS expected_qty
+FROM counted c ASOF LEFT JOIN book_stock b ON b.sku = c.sku AND b.depot = c.depot AND c.count_day >= b.stock_date
+LEFT JOIN latest l ON l.sku = c.sku AND l.depot = c.depot
+WHERE c.counted_qty IS DISTINCT FROM b.qty""")
+SWAPPED_ARTICLES_SQL = _q("""
+, items AS (SELECT DISTINCT sku, site, stock_date, discrepancy,
+                   list_distinct(list_filter(string_split(lower(description), ' '), lambda w: w <> '')) AS words
+            FROM report WHERE discrepancy <> 0 AND description IS NOT NULL),
+pairs AS (SELECT s.site, s.stock_date, s.sku AS short_sku, p.sku AS surplus_sku, s.discrepancy AS qty,
+                 len(list_intersect(s.words, p.words)) AS common, len(s.words) + len(p.words) AS total
+          FROM items s JOIN items p ON s.site = p.site AND s.stock_date = p.stock_date AND s.discrepancy = -p.discrepancy
+          WHERE s.discrepancy > 0)
+SELECT site, stock_date, short_sku, surplus_sku, qty, common / (total - common) AS similarity
+FROM pairs WHERE total > 0 AND common / (total - common) >= 0.5""")
+COUNT_VERSIONS_SQL = _q(f"""
+, edits AS (SELECT *, lag(qty) OVER (PARTITION BY {LINE_KEY} ORDER BY modified_at, id) AS before FROM conformed)
+SELECT {LINE_KEY}, row_number() OVER w AS version, id, qty, modified_at AS valid_from, lead(modified_at) OVER w AS valid_to
+FROM edits WHERE before IS DISTINCT FROM qty WINDOW w AS (PARTITION BY {LINE_KEY} ORDER BY modified_at, id)""")

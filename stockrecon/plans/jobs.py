@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockrecon import functions as fx
 from stockrecon.config import BOOK_KIND, REVIEW_KIND
-from stockrecon.operators import catalog, counts as cnt, reconcile, sheets, stock_views
+from stockrecon.operators import catalog, counts as cnt, findings, reconcile, sheets, stock_views
 from stockrecon.operators.state import insert_if_absent
 from stockrecon.plans.first_run import FirstRun
 from stockrecon.plans.ingest import new_keys
@@ -452,3 +452,23 @@ def values_spelled_differently(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs, sites, shelves, people and depots with more than one spelling."""
     run = FirstRun(spark, folder, materialize=True)
     return stock_views.spelling_variants(run.counts, run.keep("book", run.book_stock))
+
+
+def counts_matching_other_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported discrepancies that vanish against the book figure of another day."""
+    run = FirstRun(spark, folder, materialize=True)
+    book = run.keep("book", run.book_stock)
+    report = reconcile.discrepancy_report(run.counts, run.meta, book, run.corrections, run.rules)
+    return findings.timing_differences(report, book, run.rules)
+
+
+def bookings_to_settle(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings that bring the book stock in line with the counts."""
+    run = FirstRun(spark, folder)
+    return findings.stock_adjustments(run.counts, run.book_stock, run.rules)
+
+
+def articles_probably_swapped(spark: SparkSession, folder: str) -> DataFrame:
+    """Shortages next to an equal surplus of a similar article."""
+    run = FirstRun(spark, folder, materialize=True)
+    return findings.swapped_articles(run.keep("report", run.report))

@@ -23,8 +23,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockrecon.config import DEFAULT_RULES, ReconcileRules, new_work_dir
-from stockrecon.functions import load_timestamp
+from stockrecon.config import BOOK_FOLDER, DEFAULT_RULES, ReconcileRules, new_work_dir
+from stockrecon.functions import file_basename, load_timestamp
 from stockrecon.operators import reconcile, sheets
 from stockrecon.operators.joins import null_reason
 from stockrecon.plans import ingest
@@ -82,6 +82,29 @@ def landing_sources(spark: SparkSession, root: str, base: Sources | None = None)
     return replace(base, listing=listing, sheet_rows=sheet_rows)
 
 
+def delivered_sources(deliveries: DataFrame) -> Sources:
+    """Sources whose book-stock workbooks are rows (path, modified_at, content), whatever their folder.
+
+    Each file is decoded once: the cells are written and read back.  The other inputs are not given.
+    """
+    from stockrecon.sources import workbooks
+
+    spark = deliveries.sparkSession
+
+    def listing():
+        return deliveries.select("path", F.lit(BOOK_FOLDER).alias("folder"), file_basename("path").alias("file_name"), "modified_at")
+
+    def sheet_rows(files):
+        decoded = new_work_dir(spark, "decoded")
+        wanted = deliveries.join(files.select("path"), "path", "left_semi")
+        workbooks.decode_files(wanted, as_shown=True).write.parquet(decoded)
+        return workbooks.sheet_rows_and_errors(spark.read.schema(workbooks.DECODED).parquet(decoded))
+
+    def none():
+        raise ValueError("this source was not given")
+    return Sources(none, none, none, none, listing, sheet_rows)
+
+
 def _log(store: StateStore, stage: str, **metrics) -> None:
     rows = [(stage, k, int(v or 0)) for k, v in metrics.items()]
     store.spark.createDataFrame(rows, "stage string, metric string, value bigint") \

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
+from stockrecon.operators import sheets
 from stockrecon.plans import maintenance, pipelines
 from stockrecon.plans.pipelines import Sources
 from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
@@ -88,6 +89,26 @@ def withdraw_ambiguous_sheets(spark: SparkSession, folder: str, named: str = "so
     return store.read("book_stock")
 
 
+def versions_of_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the counts, let recounts replace them, and return every figure each line has had."""
+    store = _after(spark, folder, pipelines.ingest_counts, maintenance.apply_recounts)
+    return store.read("count_versions").select(*LINE_KEY, "version", "id", "qty", "valid_from", "valid_to")
+
+
+def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the branches' workbooks from their bytes into an empty state; returns the book stock."""
+    store = StateStore(spark, new_work_dir(spark, "deliveries"))
+    pipelines.ingest_book_stock(store, pipelines.delivered_sources(Inputs(spark, folder).table("workbook_files")))
+    return store.read("book_stock")
+
+
+def faults_of_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The branches' workbooks that cannot be loaded, with what is wrong with each."""
+    sources = pipelines.delivered_sources(Inputs(spark, folder).table("workbook_files"))
+    files = sheets.landing_file_scan(sources.listing())
+    return sheets.workbook_faults(files, sources.sheet_rows(files))
+
+
 def reconcile_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A full run (all four ingests, then the report) against the given stored state."""
     store = seeded_store(spark, folder)

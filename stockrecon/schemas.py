@@ -27,6 +27,10 @@ LINE_KEY = ["sku", "section", "site", "location", "counted_by"]
 COUNTS_REQUIRED = ["sku", "qty", "location", "section", "site", "counted_at",
                    "modified_at", "counted_by"]
 
+# Every quantity a line has had; the counts table may hold the last ones (see apply_recounts).
+COUNT_VERSIONS = T.StructType([*COUNTS.fields, *_schema(
+    ("version", L), ("id", L), ("valid_from", NTZ), ("valid_to", NTZ)).fields])
+
 LEDGER = _schema(("kind", S), ("file_name", S), ("loaded_at", TS))
 LEDGER_KEY = ["kind", "file_name"]
 
@@ -76,6 +80,7 @@ ORIGIN_COLUMNS = ORIGIN.fieldNames()
 STATE_TABLES = {
     "book_stock": BOOK_STOCK,
     "counts": COUNTS,
+    "count_versions": COUNT_VERSIONS,
     "import_ledger": LEDGER,
     "product_meta": PRODUCT_META,
     "corrections": CORRECTIONS,

@@ -53,6 +53,9 @@ PAIRS = [
     ("periods_of_book_stock", "BOOK_STOCK_PERIODS_SQL"),
     ("shelves_counted_twice", "DOUBLE_COUNTED_SHELVES_SQL"),
     ("values_spelled_differently", "SPELLING_VARIANTS_SQL"),
+    ("counts_matching_other_days", "TIMING_DIFFERENCES_SQL"),
+    ("bookings_to_settle", "STOCK_ADJUSTMENTS_SQL"),
+    ("articles_probably_swapped", "SWAPPED_ARTICLES_SQL"),
 ]
 
 
