@@ -7,6 +7,8 @@ equal words is met; an item with fewer words is one window of its own length.  T
 item at that place: enough words must agree, and the slots must be filled consistently, which
 means that one value of the item always became the same value of the document.  Two values may
 become the same one.  A long run of equal words without placeholders needs no consistent slots.
+A window of placeholders only would fit every table of numbers, so it stands for its values as
+written.  Each place is tested on the few words around it, never on a copy of the whole document.
 Only DataFrame functions are used.  Documents meet by the hash of their text, so that NULL or
 repeated ids do no harm and copies share one comparison.
 """
@@ -37,18 +39,25 @@ def template_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(t, r"[^\p{L}<> ]+", "")), " ")
 
 
-def _windows(words: Column, size: int | Column) -> Column:
-    """Place and hash of every window of ``size`` words."""
-    last = F.size(words) - size
-    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("window")))
-
-
 def _literal(word: Column) -> Column:
     """Whether a template word is a word, neither a placeholder nor bare punctuation."""
     return (word != "") & ~word.startswith("<")
 
 
+def _bare(word: Column) -> Column:
+    """A word as written, in lower case and without punctuation at its ends."""
+    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%]+$", ""))
+
+
+def _windows(words: Column, plain: Column, size: int | Column) -> Column:
+    """Place and hash of every window of ``size`` template words; without a literal word, of the words as written."""
+    last = F.size(words) - size
+    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    part = lambda column, i: F.slice(column, i + 1, size)
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.when(F.exists(part(words, i), _literal), F.xxhash64(part(words, i)))
+                                                  .otherwise(F.xxhash64(F.transform(part(plain, i), _bare))).alias("window")))
+
+
 def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("key"), F.hash(text).alias("key2")]
 
@@ -70,27 +79,28 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     # Inside a sentence the item's first word may look like a name.
     within = F.concat(F.array(F.lit("<p>")), F.slice("item_words", 2, window - 1))
     inner = F.when(F.exists(within, _literal), F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(within).alias("window"))))
-    sought = (items.select("item", F.explode(F.concat(_windows(F.col("item_words"), window), F.coalesce(inner, F.array()))).alias("w"))
-              .select("item", F.col("w.place").alias("item_place"), F.col("w.window").alias("window")))
+    sought = (items.select("item", F.size("item_words").alias("size"), F.explode(F.concat(_windows(F.col("item_words"), F.col("item_plain"), window), F.coalesce(inner, F.array()))).alias("w"))
+              .select("item", "size", F.col("w.place").alias("item_place"), F.col("w.window").alias("window")))
     texts = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
-    met = (texts.select(*_text_key(F.col("text")), template_words(F.col("text")).alias("words"))
-           .select("key", "key2", F.explode(F.concat(*[_windows(F.col("words"), size) for size in sizes or [WINDOW]])).alias("w"))
+    met = (texts.select(*_text_key(F.col("text")), template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain"))
+           .select("key", "key2", F.explode(F.concat(*[_windows(F.col("words"), F.col("plain"), size) for size in sizes or [WINDOW]])).alias("w"))
            .select("key", "key2", F.col("w.place").alias("place"), F.col("w.window").alias("window"))
            .join(sought, "window")
-           .select("key", "key2", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
-    copies = written(met.groupBy("key", "key2").agg(F.collect_list(F.struct("item", "shift")).alias("met")), "met")
+           .select("key", "key2", "item", "size", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    copies = written(met.groupBy("key", "key2").agg(F.collect_list(F.struct("item", "size", "shift")).alias("met")), "met")
+    around = lambda column, m: F.slice(column, F.greatest(m["shift"], F.lit(0)) + 1, m["size"] + F.least(m["shift"], F.lit(0)))
+    places = F.transform("met", lambda m: F.struct(m["item"].alias("item"), F.least(m["shift"], F.lit(0)).alias("shift"),
+                                                   around("words", m).alias("words"), around("plain", m).alias("plain")))
     laid = (texts.select(*_text_key(F.col("text")), "text").join(copies, ["key", "key2"]).dropDuplicates(["key", "key2"])
-            .select("key", "key2", plain_words(F.col("text")).alias("plain"), template_words(F.col("text")).alias("words"), F.explode("met").alias("m"))
-            .select("key", "key2", "plain", "words", F.col("m.item").alias("item"), F.col("m.shift").alias("shift"))
-            .join(items, "item"))
+            .select("key", "key2", "met", plain_words(F.col("text")).alias("plain"), template_words(F.col("text")).alias("words"))
+            .select("key", "key2", F.inline(places)).join(items, "item"))
     here = lambda column, j: F.get(F.col(column), j + F.col("shift"))  # NULL outside the document
-    bare = lambda word: F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%]+$", ""))
     agree = F.filter(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: (F.get(F.col("item_words"), j) == here("words", j))
-                     | ((j == 0) & (bare(F.get(F.col("item_plain"), j)) == bare(here("plain", j)))))
+                     | ((j == 0) & (_bare(F.get(F.col("item_plain"), j)) == _bare(here("plain", j)))))
     whole = (F.size("item_words") >= WINDOW) | (F.size("agree") == F.size("item_words"))
     slots = F.filter("agree", lambda j: F.get(F.col("item_words"), j).startswith("<"))
     filled = F.array_distinct(F.transform(slots, lambda j: F.struct(
-        F.get(F.col("item_words"), j).alias("kind"), bare(F.get(F.col("item_plain"), j)).alias("was"), bare(here("plain", j)).alias("now"))))
+        F.get(F.col("item_words"), j).alias("kind"), _bare(F.get(F.col("item_plain"), j)).alias("was"), _bare(here("plain", j)).alias("now"))))
     consistent = F.size(F.array_distinct(F.transform("filled", lambda s: F.struct(s.kind, s.was)))) == F.size("filled")
     same = F.transform(F.sequence(F.lit(0), F.size("item_words") - 1), lambda j: F.when(
         F.array_contains("agree", j) & ~F.get(F.col("item_words"), j).startswith("<"), "=").otherwise("."))
@@ -101,16 +111,19 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             .groupBy("key", "key2").agg(F.sort_array(F.collect_list(F.struct("item", "words"))).alias("items")))
 
 
+def _rows_with_key(docs: DataFrame, text: str) -> DataFrame:
+    """Each input row as one struct beside the key of its text, so that no column name can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *_text_key(F.col(text)))
+
+
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold benchmark items, with all their columns and ``items``."""
-    found = written(contaminated_texts(docs, benchmark, text, **options), "found").withColumnsRenamed({"key": "_key", "key2": "_key2", "items": "_items"})
-    key, key2 = _text_key(F.col(text))
-    return docs.join(found, (F.col("_key") == key) & (F.col("_key2") == key2)).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c != "items"], F.col("_items").alias("items"))
+    found = written(contaminated_texts(docs, benchmark, text, **options), "found")
+    return _rows_with_key(docs, text).join(found, ["key", "key2"]).select(
+        *[F.col(f"row.`{c}`") for c in docs.columns if c != "items"], "items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark item."""
-    found = written(contaminated_texts(docs, benchmark, text, **options), "found").select(F.col("key").alias("_key"), F.col("key2").alias("_key2"))
-    key, key2 = _text_key(F.col(text))
-    return docs.join(found, (F.col("_key") == key) & (F.col("_key2") == key2), "left_anti")
+    found = written(contaminated_texts(docs, benchmark, text, **options), "found").select("key", "key2")
+    return _rows_with_key(docs, text).join(found, ["key", "key2"], "left_anti").select("row.*")
