@@ -4,7 +4,10 @@ Candidates come from chosen paths: in every run the texts are split by a sampled
 shingle that is least under one hash function, so that two texts agree on it with a probability
 equal to their similarity), and buckets that are still large are split again by the next one.
 Small buckets are compared by brute force on the sampled tokens.  The number of runs follows
-from the target recall.  Texts that share only a common passage part after a few splits.
+from the target recall.  Texts that share only a common passage part after a few splits.  Where many
+texts share a template, buckets stay large for longer, and a longer path parts more of the pairs
+sought; so the texts of such buckets get further runs on fresh hash functions, as many as paths of
+that length need for the same recall.  What the longest paths leave together is one group.
 
 The candidates' connected groups are then compared exactly, on whole shingle sets and all pairs of
 a group, so no link inside a group depends on luck.  Groups of any size are cut into blocks, and a
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,8 @@ from stockrecon.llm.shingles import BASE, mix, powers, shingles, words
 from stockrecon.operators.components import connected_components
 
 TOKENS = 32  # sampled from every text
-SPLITS = 4  # expected in a run; further ones reuse the tokens of other runs
+SPLITS = 4  # of a run over all texts
+MORE_SPLITS = (8, 12, 16)  # of the further runs over texts in buckets that are still large
 SMALL_BUCKET = 1000
 BLOCK_TEXTS, BLOCK_BYTES = 3000, 8 << 20
 
@@ -83,9 +88,39 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return label
 
 
-def candidate_links(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Links a, b between texts that seem alike; each bucket gives at most one per text."""
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**SPLITS))
+def runs_needed(threshold: float, recall: float, splits: int) -> int:
+    """Runs after which a pair as alike as ``threshold`` has shared a whole path with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**splits))
+
+
+def long_paths(texts: DataFrame, splits: int, runs: int, size: int) -> DataFrame:
+    """words_key and path of every text (words_key, text) in each of ``runs`` runs on hash functions of their own."""
+    first = TOKENS + splits * splits * 100  # apart from the tokens of every text and of other path lengths
+    factors = (mix(np.arange(first, first + runs * splits, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)).reshape(runs, splits)
+
+    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hashes, offsets, _, _ = words(batch.column("text"))
+            tokens, at = shingles(hashes, offsets, size)
+            full = np.flatnonzero(np.diff(at))
+            if not len(full):
+                continue
+            keys = batch.column("words_key").take(pa.array(full))
+            for run, own in enumerate(factors):
+                path = np.full(len(full), run, np.uint64)
+                for factor in own:
+                    path = mix(path * np.uint64(BASE) + (np.minimum.reduceat(tokens * factor, at[full]) >> np.uint64(32)))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(path.view(np.int64))], names=["words_key", "path"])
+
+    return texts.mapInArrow(paths, "words_key string, path long")
+
+
+def candidate_links(texts: DataFrame, whole: DataFrame, threshold: float, recall: float, size: int) -> DataFrame:
+    """Links a, b between texts that seem alike; each bucket gives at most one per text.
+
+    ``whole`` has the texts themselves (text_key, text); only those in crowded buckets are read from it.
+    """
+    runs = runs_needed(threshold, recall, SPLITS)
     least = threshold - 4.2 * math.sqrt(threshold * (1 - threshold) / TOKENS)
 
     def paths(depth: int) -> DataFrame:
@@ -119,27 +154,41 @@ def candidate_links(texts: DataFrame, threshold: float, recall: float) -> DataFr
             keys = table.column("words_key")
             yield pa.RecordBatch.from_arrays([keys.take(pa.array(linked)), keys.take(pa.array(label[linked]))], names=["a", "b"])
 
+    def within(buckets: DataFrame, rows: DataFrame) -> DataFrame:
+        """Links of texts that meet in small buckets."""
+        members = rows.join(buckets.where(F.col("n") <= SMALL_BUCKET), F.col("path") == F.col("of")).select("path", "words_key")
+        return (members.join(texts.select("words_key", "tokens"), "words_key").select("path", "words_key", "tokens")
+                .repartition("path").sortWithinPartitions("path").mapInArrow(alike, "a string, b string"))
+
+    def sizes_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("path").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+
     found, large = [], None
-    for depth in range(1, TOKENS + 1):
+    for depth in range(1, SPLITS + 1):
         rows = paths(depth)
         if large is not None:
             rows = rows.join(large, rows.parent == large.large, "left_semi")
-        sizes = rows.groupBy(F.col("path").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-        small = sizes if depth == TOKENS else sizes.where(F.col("n") <= SMALL_BUCKET)
-        members = rows.join(small, rows.path == small.of).select("path", "words_key")
-        if depth == TOKENS:  # all sampled tokens are equal
-            first = members.groupBy(F.col("path").alias("of")).agg(F.min("words_key").alias("b"))
-            found.append(members.join(first, members.path == first.of).select(F.col("words_key").alias("a"), "b"))
-        else:
-            found.append(members.join(texts.select("words_key", "tokens"), "words_key").select("path", "words_key", "tokens")
-                         .repartition("path").sortWithinPartitions("path").mapInArrow(alike, "a string, b string"))
-        large = sizes.where(F.col("n") > SMALL_BUCKET).select(F.col("of").alias("large"))
+        buckets = sizes_of(rows)
+        found.append(within(buckets, rows))
+        large = buckets.where(F.col("n") > SMALL_BUCKET).select(F.col("of").alias("large"))
         if large.isEmpty():
-            break
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+            return _all(found)
+    for splits in MORE_SPLITS:
+        crowded = texts.join(rows.join(large, rows.path == large.large, "left_semi").select("words_key").distinct(), "words_key", "left_semi")
+        crowded = crowded.select("words_key", "text_key").join(whole, "text_key").dropDuplicates(["text_key"]).select("words_key", "text")
+        rows = written(long_paths(crowded, splits, runs_needed(threshold, recall, splits), size), "paths")
+        buckets = sizes_of(rows)
+        found.append(within(buckets, rows))
+        large = buckets.where(F.col("n") > SMALL_BUCKET).select(F.col("of").alias("large"))
+        if large.isEmpty():
+            return _all(found)
+    together = rows.join(large, rows.path == large.large, "left_semi")
+    first = together.groupBy(F.col("path").alias("of")).agg(F.min("words_key").alias("b"))
+    return _all([*found, together.join(first, together.path == first.of).select(F.col("words_key").alias("a"), "b")])
+
+
+def _all(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _with_end(batches: Iterator) -> Iterator:
@@ -230,9 +279,9 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     prints = written(text_prints(docs, doc_id, text, size), "prints", folder)
     texts = written(prints.groupBy("words_key").agg(F.count(F.lit(1)).alias("weight"), F.min("first_id").alias("first_id"), F.min("text_key").alias("text_key"),
                                                   F.min("bytes").alias("bytes"), F.min("tokens").alias("tokens")), "texts", folder)
-    groups = connected_components(written(candidate_links(texts, threshold, recall), "candidates", folder))
-    members = texts.drop("tokens", "first_id").join(groups.select(F.col("node").alias("words_key"), F.col("component").alias("group")), "words_key")
     whole = docs.select(F.col(text).alias("text"), text_key(F.col(text)).alias("text_key"))
+    groups = connected_components(written(candidate_links(texts, whole, threshold, recall, size), "candidates", folder))
+    members = texts.drop("tokens", "first_id").join(groups.select(F.col("node").alias("words_key"), F.col("component").alias("group")), "words_key")
     members = members.join(whole, "text_key").dropDuplicates(["text_key"])
     exact = written(exact_links(members, threshold, size), "links", folder)
     classes = connected_components(exact.where("other IS NOT NULL").select("words_key", "other")).select(F.col("node").alias("words_key"), F.col("component").alias("class"))
@@ -244,23 +293,26 @@ def similarity_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     return prints.select("text_key", "words_key").distinct().join(result, "words_key").select("text_key", "class_key", "class_id", "links")
 
 
+def _rows_with_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each input row as one struct beside its id and the key of its text, so that no column name can clash."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), text_key(F.col(text)).alias("text_key"))
+
+
 def with_similarity_class(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with class_id and links.  Texts that are NULL or have no word are a class of their own with no links."""
-    found = similarity_classes(docs, doc_id, text, **options)
-    found = found.select(F.col("text_key").alias("_key"), F.col("class_id").alias("_class"), F.col("links").alias("_links"))
-    return docs.join(found, text_key(F.col(text)) == F.col("_key"), "left").select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("class_id", "links")],
-        F.coalesce("_class", F.col(doc_id)).alias("class_id"), F.coalesce("_links", F.lit(0)).alias("links"))
+    found = similarity_classes(docs, doc_id, text, **options).select("text_key", "class_id", "links")
+    return _rows_with_key(docs, doc_id, text).join(found, "text_key", "left").select(
+        *[F.col(f"row.`{c}`") for c in docs.columns if c not in ("class_id", "links")],
+        F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of every class, that with the smallest id; texts without a word all stay."""
     folder = new_work_dir(docs.sparkSession, "kept-texts")
-    found = similarity_classes(docs, doc_id, text, **options)
-    first = (docs.select(F.col(doc_id).alias("_id"), text_key(F.col(text)).alias("text_key")).join(found, "text_key")
-             .groupBy("class_key").agg(F.min(F.struct(F.col("_id").isNull().alias("no_id"), "_id", "text_key")).alias("first")))
-    kept = written(first.select(F.col("first.text_key").alias("_key"), F.col("first._id").alias("_first")), "first", folder)
+    found, rows = similarity_classes(docs, doc_id, text, **options), _rows_with_key(docs, doc_id, text)
+    first = (rows.select("id", "text_key").join(found, "text_key")
+             .groupBy("class_key").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first")))
+    kept = written(first.select(F.col("first.text_key").alias("text_key"), F.col("first.id").alias("first")), "first", folder)
     has_words = F.col(text).rlike(r"[A-Za-z0-9]|[^\x00-\x7F]")
-    chosen = (docs.join(kept, (text_key(F.col(text)) == F.col("_key")) & F.col(doc_id).eqNullSafe(F.col("_first")))
-              .dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    chosen = rows.join(kept, "text_key").where(F.col("id").eqNullSafe(F.col("first"))).dropDuplicates(["text_key"]).select("row.*")
     return chosen.unionByName(docs.where(F.col(text).isNull() | ~has_words))

@@ -84,3 +84,30 @@ def test_more_partitions_than_rows(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == {(1, 1, 1), (2, 1, 1), (3, 3, 0)}
+
+
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
+    """Made-up texts share half of their words, so that buckets stay large over many splits."""
+    monkeypatch.setattr(jaccard_join, "SMALL_BUCKET", 12)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    template, rows, pairs = [word() for _ in range(100)], [], 300
+    for _ in range(pairs):
+        one = template + [word() for _ in range(50)]
+        other = list(one)
+        for at in (5, 25, 145):  # 14 shingles of 146 differ: a similarity of 0.83
+            other[at] = word()
+        rows += [one, other]
+    texts = [" ".join(r) for r in rows]
+    alike = [len(shingle_set(a) & shingle_set(b)) / len(shingle_set(a) | shingle_set(b)) for a, b in zip(texts[::2], texts[1::2])]
+    assert 0.8 <= min(alike) and max(alike) < 0.85
+    got = {r.doc_id: r for r in with_similarity_class(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    met = sum(got[i].class_id == i and got[i + 1].class_id == i and got[i].links == 1 for i in range(0, 2 * pairs, 2))
+    assert met >= 0.95 * pairs
+    assert all(r.links <= 1 for r in got.values())
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 3, 4, 5), (2, "A b c d e f", 6, 7, 8)], "doc_id long, text string, _key long, id long, row long")
+    assert sorted(tuple(r) for r in with_similarity_class(docs).collect()) == [(1, "a b c d e f", 3, 4, 5, 1, 1), (2, "A b c d e f", 6, 7, 8, 1, 1)]
+    assert [tuple(r) for r in drop_similar(docs).collect()] == [(1, "a b c d e f", 3, 4, 5)]
