@@ -49,15 +49,28 @@ def _bare(word: Column) -> Column:
     return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}%]+$", ""))
 
 
-def _windows(words: Column, plain: Column, size: int | Column) -> Column:
-    """Place and hash of every window of ``size`` template words; without a literal word, of the words as written."""
+def _windows(words: Column, plain: Column | None, size: int | Column) -> Column:
+    """Place and hash of every window of ``size`` template words; without a literal word, of the words as written.
+
+    ``plain`` may be None where every window has a literal word.
+    """
     last = F.size(words) - size
     places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     part = lambda column, i: F.slice(column, i + 1, size)
+    if plain is None:
+        return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(part(words, i)).alias("window")))
     return F.transform(places, lambda i: F.struct(i.alias("place"), F.when(F.exists(part(words, i), _literal), F.xxhash64(part(words, i)))
                                                   .otherwise(F.xxhash64(F.transform(part(plain, i), _bare))).alias("window")))
 
 
+def _text_windows(words: Column, text: Column, size: int) -> Column:
+    """The windows of a text, whose words as written are only looked at if some window has no literal word."""
+    other = "(?:<[^ ]*)?"
+    bare_run = F.array_join(words, " ").rlike(f"(?:^| )(?:{other} ){{{size - 1}}}{other}(?: |$)")
+    careful = F.flatten(F.transform(F.array(plain_words(text)), lambda plain: _windows(words, plain, size)))
+    return F.when(bare_run, careful).otherwise(_windows(words, None, size))
+
+
 def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("key"), F.hash(text).alias("key2")]
 
@@ -82,8 +95,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     sought = (items.select("item", F.size("item_words").alias("size"), F.explode(F.concat(_windows(F.col("item_words"), F.col("item_plain"), window), F.coalesce(inner, F.array()))).alias("w"))
               .select("item", "size", F.col("w.place").alias("item_place"), F.col("w.window").alias("window")))
     texts = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
-    met = (texts.select(*_text_key(F.col("text")), template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain"))
-           .select("key", "key2", F.explode(F.concat(*[_windows(F.col("words"), F.col("plain"), size) for size in sizes or [WINDOW]])).alias("w"))
+    met = (texts.select(*_text_key(F.col("text")), template_words(F.col("text")).alias("words"), "text")
+           .select("key", "key2", F.explode(F.concat(*[_text_windows(F.col("words"), F.col("text"), size) for size in sizes or [WINDOW]])).alias("w"))
            .select("key", "key2", F.col("w.place").alias("place"), F.col("w.window").alias("window"))
            .join(sought, "window")
            .select("key", "key2", "item", "size", (F.col("place") - F.col("item_place")).alias("shift")).distinct())

@@ -87,13 +87,13 @@ def test_more_partitions_than_rows(spark):
 
 
 def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
-    """Made-up texts share half of their words, so that buckets stay large over many splits."""
-    monkeypatch.setattr(jaccard_join, "SMALL_BUCKET", 12)
+    """Made-up texts share four fifths of their words, so that buckets stay large over many splits."""
+    monkeypatch.setattr(jaccard_join, "SMALL_BUCKET", 3)
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
-    template, rows, pairs = [word() for _ in range(100)], [], 300
+    template, rows, pairs = [word() for _ in range(120)], [], 300
     for _ in range(pairs):
-        one = template + [word() for _ in range(50)]
+        one = template + [word() for _ in range(30)]
         other = list(one)
         for at in (5, 25, 145):  # 14 shingles of 146 differ: a similarity of 0.83
             other[at] = word()
