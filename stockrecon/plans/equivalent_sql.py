@@ -520,3 +520,62 @@ COUNT_VERSIONS_SQL = _q(f"""
 , edits AS (SELECT *, lag(qty) OVER (PARTITION BY {LINE_KEY} ORDER BY modified_at, id) AS before FROM conformed)
 SELECT {LINE_KEY}, row_number() OVER w AS version, id, qty, modified_at AS valid_from, lead(modified_at) OVER w AS valid_to
 FROM edits WHERE before IS DISTINCT FROM qty WINDOW w AS (PARTITION BY {LINE_KEY} ORDER BY modified_at, id)""")
+
+# The report after the changes to the catalog were applied to the state that a first run stores.
+RECODED_REPORT_SQL = _q("""
+SELECT r.* FROM (
+  WITH latest AS (
+    SELECT id, cod, old_cod, uf_cod, descrizione FROM catalog_changes c
+    WHERE change_id = (SELECT max(change_id) FROM catalog_changes d WHERE d.id = c.id)),
+  catalog AS (
+    SELECT * FROM latest
+    UNION ALL
+    SELECT id, cod, old_cod, uf_cod, descrizione FROM product_catalog WHERE id NOT IN (SELECT id FROM latest)),
+  stored AS (
+    SELECT sku FROM book_stock UNION SELECT sku FROM corrections UNION SELECT sku FROM meta),
+  by_code AS (
+    SELECT coalesce(cod, old_cod) AS code, min(id) AS id FROM product_catalog GROUP BY 1),
+  by_old_code AS (SELECT old_cod AS code, min(id) AS id FROM product_catalog GROUP BY 1),
+  renamed AS (
+    SELECT s.sku AS was, coalesce(c.cod, c.old_cod, s.sku) AS sku
+    FROM stored s LEFT JOIN by_code a ON a.code = s.sku LEFT JOIN by_old_code b ON b.code = s.sku
+    LEFT JOIN catalog c ON c.id = coalesce(a.id, b.id)),
+  books AS (
+    SELECT n.sku, b.stock_date, b.depot, CAST(sum(b.qty) AS BIGINT) AS qty
+    FROM book_stock b JOIN renamed n ON n.was = b.sku GROUP BY ALL),
+  resolved AS (
+    SELECT DISTINCT n.sku, k.section, k.site, k.location, k.counted_by
+    FROM corrections k JOIN renamed n ON n.was = k.sku),
+  kept_meta AS (
+    SELECT n.sku, m.alt_code, m.description FROM meta m JOIN renamed n ON n.was = m.sku
+    QUALIFY row_number() OVER (PARTITION BY n.sku ORDER BY n.was <> n.sku, n.was) = 1),
+  recounted AS (
+    SELECT c.* REPLACE (coalesce(p.cod, p.old_cod) AS sku)
+    FROM (SELECT r.id_prod, f.* FROM inventory_counts r JOIN flat f USING (id)) c
+    LEFT JOIN catalog p ON p.id = c.id_prod),
+  new_counts AS (
+    SELECT sku, qty, location, section, site, date_trunc('second', counted_at_raw)::TIMESTAMP AS counted_at,
+           note, counted_by
+    FROM recounted
+    WHERE sku IS NOT NULL AND qty IS NOT NULL AND location IS NOT NULL AND section IS NOT NULL
+      AND site IS NOT NULL AND counted_at_raw IS NOT NULL AND modified_at_raw IS NOT NULL
+      AND counted_by IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sku, section, site, location, counted_by ORDER BY id) = 1),
+  without_meta AS (SELECT sku FROM new_counts EXCEPT SELECT sku FROM kept_meta),
+  new_meta AS (
+    SELECT coalesce(cod, old_cod) AS sku, uf_cod AS alt_code, descrizione AS description FROM catalog
+    WHERE (cod IN (FROM without_meta) OR old_cod IN (FROM without_meta)) AND descrizione IS NOT NULL
+      AND coalesce(cod, old_cod) NOT IN (SELECT sku FROM kept_meta)
+    QUALIFY row_number() OVER (PARTITION BY coalesce(cod, old_cod) ORDER BY id) = 1),
+  all_meta AS (FROM kept_meta UNION ALL FROM new_meta)
+  SELECT c.sku, m.alt_code, m.description, c.qty AS counted_qty, t.total AS counted_total, b.qty AS book_qty,
+         b.qty - t.total AS discrepancy, c.site, c.location, c.section, b.depot, c.counted_at, b.stock_date,
+         c.note, c.counted_by
+  FROM new_counts c
+  JOIN (SELECT sku, site, CAST(sum(qty) AS BIGINT) AS total FROM new_counts GROUP BY ALL) t USING (sku, site)
+  LEFT JOIN all_meta m ON m.sku = c.sku
+  LEFT JOIN books b ON b.sku = m.sku AND b.stock_date = CAST(c.counted_at AS DATE)
+       AND b.depot = CASE WHEN c.site = 'Rende' THEN '00' ELSE 'FE' END
+  WHERE b.qty IS DISTINCT FROM t.total
+    AND (c.sku, c.section, c.site, c.location, c.counted_by) NOT IN (
+        SELECT (sku, section, site, location, counted_by) FROM resolved)) r""")

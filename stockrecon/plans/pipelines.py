@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,13 @@ class Sources:
                    listing=lambda: i.landing, sheet_rows=lambda files: i.sheet_rows)
 
 
+def arrived_before(sources: Sources, end: datetime) -> Sources:
+    """The sources as they were at a time (UTC): workbooks changed and lines counted before it."""
+    return replace(
+        sources, listing=lambda: sources.listing().where(F.col("modified_at") < F.lit(f"{end}Z").cast("timestamp")),
+        raw_counts=lambda: sources.raw_counts().where(F.col("data_creazione") < F.lit(str(end)).cast("timestamp_ntz")))
+
+
 def landing_sources(spark: SparkSession, root: str, base: Sources | None = None) -> Sources:
     """Sources whose workbooks come from real landing folders under ``root``.
 
@@ -225,6 +233,13 @@ def reconcile_run(store: StateStore, sources: Sources, *, skip_book_stock: bool
     return report(store, rules)
 
 
+def reconcile_day(store: StateStore, sources: Sources, run_date: date, **options) -> None:
+    """A full run whose report is kept under its date in ``daily_reports``; a repeated run replaces it."""
+    rows = reconcile_run(store, sources, **options).withColumn("run_date", F.lit(run_date))
+    earlier = [p for p in store.loads("daily_reports") if p.endswith(f"/run_date={run_date}")]
+    store.swap("daily_reports", rows, earlier)
+
+
 def seed_state(store: StateStore, ledger: DataFrame | None = None,
                meta: DataFrame | None = None) -> None:
     """Start a state folder from an existing ledger and stored metadata."""

@@ -6,11 +6,14 @@ inputs describe (the given ledger and stored metadata), runs, and returns the re
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockrecon.config import new_work_dir
 from stockrecon.operators import sheets
+from stockrecon.operators.changes import open_since
 from stockrecon.plans import maintenance, pipelines
 from stockrecon.plans.pipelines import Sources
 from stockrecon.plans.state import REJECTED_FILES_TABLE, REJECTS_TABLE, StateStore
@@ -95,6 +98,26 @@ def versions_of_counts(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("count_versions").select(*LINE_KEY, "version", "id", "qty", "valid_from", "valid_to")
 
 
+def report_after_recoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all ingests, bring the stored state to the codes of the changed catalog, then report."""
+    store = _after(spark, folder, pipelines.ingest_book_stock, pipelines.ingest_counts,
+                   pipelines.backfill_product_meta, pipelines.ingest_corrections)
+    maintenance.recode(store, Sources.from_folder(spark, folder), Inputs(spark, folder).table("catalog_changes"))
+    return pipelines.report(store)
+
+
+def history_of_daily_reports(spark: SparkSession, folder: str, first: date = date(2026, 3, 2),
+                             last: date = date(2026, 3, 15)) -> DataFrame:
+    """Run once per day with what had arrived by its end (UTC), and once more, dated a day later, with
+    everything; returns since when each discrepancy has been open."""
+    store, sources = seeded_store(spark, folder, "history"), Sources.from_folder(spark, folder)
+    days = [first + timedelta(days=n) for n in range((last - first).days + 2)]
+    for day, end in zip(days, days[1:]):
+        pipelines.reconcile_day(store, pipelines.arrived_before(sources, datetime.combine(end, time())), day)
+    pipelines.reconcile_day(store, sources, days[-1])
+    return open_since(store.read("daily_reports"), days)
+
+
 def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load the branches' workbooks from their bytes into an empty state; returns the book stock."""
     store = StateStore(spark, new_work_dir(spark, "deliveries"))

@@ -171,16 +171,25 @@ class StateStore:
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker)
         (writer if by is None else writer.partitionBy(by)).parquet(f"{self.path(name)}/load={load}")
 
-    def swap(self, name: str, df: DataFrame, folders: list[str], check=None) -> None:
+    def changes_applied(self, name: str) -> int | None:
+        """The highest ``change_id`` that a swap of the table was marked with."""
+        swaps = self._glob(f"generation={self.generation:06d}/{name}/{SWAP}*")
+        marks = [json.loads(self._text(p)).get("change_id") for p in swaps]
+        return max((m for m in marks if m is not None), default=None)
+
+    def swap(self, name: str, df: DataFrame, folders: list[str], check=None, change_id: int | None = None) -> None:
         """Replace the rows in some of the table's folders by ``df``, in one step for readers.
 
         ``check`` is given the rows as written and may raise, which leaves the table as it was.
+        ``change_id`` marks the swap as the one that applied changes up to this number, so that
+        they are not applied twice.
         """
         load = self._next_load(name)
         self._write(name, df, load, "false")
         if check is not None:
             check(self.rows_of(name, [f"{self.path(name)}/{p}" for p in self._parts(name, {f"load={load}"})]))
-        content = {"added": [f"load={load}"], "dropped": [p.removeprefix(f"{self.path(name)}/") for p in folders]}
+        content = {"added": [f"load={load}"], "dropped": [p.removeprefix(f"{self.path(name)}/") for p in folders],
+                   "change_id": change_id}
         sc = self.spark.sparkContext
         done = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/{SWAP}{load}")
         part = sc._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_unfinished{SWAP}{load}")

@@ -66,6 +66,9 @@ REPORT = _schema(
     ("depot", S), ("counted_at", NTZ), ("stock_date", D), ("note", S), ("counted_by", S),
 )
 
+# The report of each day's run.
+DAILY_REPORTS = T.StructType([*REPORT.fields, *_schema(("run_date", D)).fields])
+
 # Per file and load: how many of its rows were stored, or why not.
 LOAD_AUDIT = _schema(
     ("source", S), ("file_name", S), ("rows_read", L), ("rows_stored", L), ("rows_rejected", L),
@@ -88,6 +91,7 @@ STATE_TABLES = {
     "rejected_files": REJECTED_FILES,
     "load_audit": LOAD_AUDIT,
     "withdrawn_files": WITHDRAWN_FILES,
+    "daily_reports": DAILY_REPORTS,
 }
 # Tables loaded from workbooks also store each row's origin.  Valid rows that an earlier row
 # displaced are kept beside them, in "<table>_repeats".
@@ -96,4 +100,4 @@ STORED_TABLES = STATE_TABLES | {
     for table in ("book_stock", "corrections") for name in (table, f"{table}_repeats")
 }
 # Tables stored in a folder per value, so that one value can be read or rewritten alone.
-PARTITIONS = {"book_stock": "stock_date"}
+PARTITIONS = {"book_stock": "stock_date", "daily_reports": "run_date"}
