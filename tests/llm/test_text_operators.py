@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+from collections import Counter
 
 from stockrecon.llm import chat_format, decontamination, language_id, line_dedup
 
@@ -50,6 +52,27 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], "source string, text string")).count() == 0
 
 
+def test_repeated_lines_by_host_against_plain_python(spark):
+    # Made-up pages with clashing column names, addresses without a host, and copies.
+    rng = random.Random(5)
+    urls = ["http://A.example/x", "https://a.example/y?q=1", "http://b.example", "no address", None]
+    pages = [(i, rng.choice(urls[:1] * 6 + urls), "\n".join(rng.choice(["menu", " menu", "", f"own {i}", "now and then", "é"] + [f"l{n}" for n in range(40)])
+                                                          for _ in range(rng.randrange(6)))) for i in range(300)]
+    host = lambda url: url.split("/")[2].lower() if url and "//" in url else None
+    sites, held = Counter(host(u) for _, u, _ in pages), Counter()
+    for _, url, text in pages:
+        held.update({(host(url), line.strip()) for line in text.split("\n") if line.strip()})
+    often = {key for key, n in held.items() if n >= 5 and n > 0.1 * sites[key[0]]}
+    expected = {i: "\n".join(line for line in text.split("\n") if (host(url), line.strip()) not in often) for i, url, text in pages}
+    names = ["page", "url", "text", "site", "of", "repeated", "cleaned", "_lines", "a.b", "lines_dropped"]
+    docs = spark.createDataFrame([(*p, *range(7)) for p in pages], names)
+    got = line_dedup.drop_repeated_lines(docs, line_dedup.host("url"))
+    rows = got.collect()
+    assert got.columns == names and {r.page: r.text for r in rows} == expected and all(tuple(r[3:9]) == tuple(range(6)) for r in rows)
+    lost = {i: sum((host(url), line.strip()) in often for line in text.split("\n")) for i, url, text in pages}
+    assert often and {r.page: r.lines_dropped for r in rows} == lost
+
+
 def test_benchmark_with_other_values(spark):
     # A made-up question, then the same with other names, numbers and units.
     item = "On Monday morning Alice bought 12 apples and gave 5 kg of them to her brother Bob, so how many apples does Alice have left?"
