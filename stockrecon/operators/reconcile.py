@@ -8,7 +8,8 @@ differs from the site total, unless a reviewer already marked its line key resol
 Plan shape: the per-(sku, site) totals are a grouped sum (partial sums before the
 shuffle) joined back to the lines, not a window, so one hot SKU at one site never has
 to sit in a single task; adaptive execution splits skewed join partitions and turns
-joins whose measured side is small into broadcasts.
+joins whose measured side is small into broadcasts.  The lines meet the books first, then, in one
+join, everything known of their SKU, so descriptions never travel with them.
 """
 
 from __future__ import annotations
@@ -85,10 +86,27 @@ def discrepancy_filter(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("counted_total").eqNullSafe(F.col("book_qty")))
 
 
+def with_all_figures(lines: DataFrame, counts: DataFrame, meta: DataFrame, book: DataFrame,
+                     rules: ReconcileRules = DEFAULT_RULES, site_depots: DataFrame | None = None) -> DataFrame:
+    """Some of the lines in ``counts`` with their total, metadata and book row.
+
+    Gives what ``attach_site_totals``, ``enrich_with_meta`` and ``match_book_stock`` give one after
+    the other, but the lines are shuffled twice instead of once for each of them.
+    """
+    booked = match_book_stock(lines.withColumn("meta_sku", F.col("sku")), book, rules, site_depots).drop("meta_sku")
+    totals = site_totals(counts).groupBy("sku").agg(F.collect_list(F.struct("site", "total")).alias("__totals"))
+    known = with_group_figures(booked, enrich_with_meta(totals, meta), ["sku"])
+    own = F.filter("__totals", lambda t: t["site"].eqNullSafe(F.col("site")))
+    return known.withColumns({
+        "counted_total": own[0]["total"],
+        **{c: F.when(F.col("meta_sku").isNotNull(), F.col(c)) for c in ("book_qty", "depot", "stock_date")},
+    }).drop("__totals")
+
+
 def reconciled_lines(counts: DataFrame, meta: DataFrame, book: DataFrame,
                      rules: ReconcileRules = DEFAULT_RULES) -> DataFrame:
     """Every count line with its total, metadata and book row (before any filter)."""
-    return match_book_stock(enrich_with_meta(attach_site_totals(counts), meta), book, rules)
+    return with_all_figures(counts, counts, meta, book, rules)
 
 
 def full_report(counts: DataFrame, meta: DataFrame, book: DataFrame,
@@ -103,11 +121,11 @@ def discrepancy_report(counts: DataFrame, meta: DataFrame, book: DataFrame,
                        site_depots: DataFrame | None = None) -> DataFrame:
     """Lines to review: unbalanced or without a book row, and not yet marked resolved.
 
-    Totals are taken over all lines first, so corrected lines still count in them; the
-    corrections anti join then drops resolved lines before the metadata and book joins.
+    Totals are taken over all lines, so corrected lines still count in them; the corrections
+    anti join drops resolved lines before all other joins.
     """
-    lines = exclude_corrected(attach_site_totals(counts), corrections)
-    matched = match_book_stock(enrich_with_meta(lines, meta), book, rules, site_depots)
+    lines = exclude_corrected(counts, corrections)
+    matched = with_all_figures(lines, counts, meta, book, rules, site_depots)
     return report_projection(discrepancy_filter(matched))
 
 

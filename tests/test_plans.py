@@ -11,6 +11,7 @@ from stockrecon.operators import catalog, reconcile
 from stockrecon.plans import jobs, pipelines
 from stockrecon.plans.pipelines import Sources
 from stockrecon.plans.state import StateStore
+from stockrecon.schemas import BOOK_STOCK, CORRECTIONS, COUNTS, PRODUCT_META
 from tests.conftest import data_dir
 
 
@@ -37,6 +38,22 @@ def test_report_and_backfill_are_jvm_only_and_equi_joined(spark, stored):
             assert bad not in plan, bad
 
 
+def test_descriptions_do_not_travel_with_the_lines(spark, tmp_folder):
+    """With broadcasts off, lines are shuffled for corrections, books and what is known of their SKU."""
+    state = {"counts": COUNTS, "product_meta": PRODUCT_META, "book_stock": BOOK_STOCK, "corrections": CORRECTIONS}
+    for name, schema in state.items():
+        spark.createDataFrame([], schema).write.parquet(os.path.join(tmp_folder, name))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = reconcile.discrepancy_report(*[spark.read.parquet(os.path.join(tmp_folder, name)) for name in state])
+        plan = report._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [line for line in plan if "Join" in line]
+    assert "__group" in joins[0] and sum("__group" in line for line in joins) == 1  # the join by SKU is the last
+
+
 def test_totals_never_read_the_notes(spark):
     scans = [line for line in _plan(jobs.sku_site_totals(spark, data_dir("sf0.001"))).split("\n")
              if "inventory_counts" in line]
