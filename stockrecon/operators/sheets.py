@@ -4,7 +4,7 @@ Workbooks arrive decoded as sheet rows ``(path, row_number, cells)`` with row 1
 header (see ``stockrecon.sources.workbooks`` for decoding real files); a workbook that could
 not be decoded has a single row 0 with the error.  Every step here
 is a DataFrame transformation; the per-file header row is joined back to the data rows
-by path instead of collecting anything to the driver.
+by path, with the list of files sent to the rows so that the rows themselves stay in place.
 """
 
 from __future__ import annotations
@@ -145,7 +145,7 @@ def map_headers(files: DataFrame, sheet_rows: DataFrame,
     Header positions are found once per file; each row is then read by position.
     """
     positioned = with_positions(files, rules.book_headers)
-    rows = data_rows(sheet_rows).join(positioned, "path", "inner")
+    rows = data_rows(sheet_rows).join(F.broadcast(positioned), "path", "inner")
     extra = [c for c in files.columns if c not in ("path", "headers")]
     return rows.select("path", "row_number", *read_cells(rows, rules.book_headers), *extra)
 
@@ -208,7 +208,7 @@ def _review_rows(files: DataFrame, sheet_rows: DataFrame, rules: ReconcileRules)
     names = [rules.flag_column, *rules.review_headers]
     positioned = with_positions(files.select("path", "headers", "file_name"), names)
     flagged = F.coalesce(is_flag_set(cell_at("cells", _pos(rules.flag_column))), F.lit(False))
-    return data_rows(sheet_rows).join(positioned, "path").withColumn("flagged", flagged)
+    return data_rows(sheet_rows).join(F.broadcast(positioned), "path").withColumn("flagged", flagged)
 
 
 def flagged_rows(files: DataFrame, sheet_rows: DataFrame,
