@@ -8,8 +8,9 @@ differs from the site total, unless a reviewer already marked its line key resol
 Plan shape: the per-(sku, site) totals are a grouped sum (partial sums before the
 shuffle) joined back to the lines, not a window, so one hot SKU at one site never has
 to sit in a single task; adaptive execution splits skewed join partitions and turns
-joins whose measured side is small into broadcasts.  The lines meet the books first, then, in one
-join, everything known of their SKU, so descriptions never travel with them.
+joins whose measured side is small into broadcasts.  The lines meet everything known of their SKU
+(totals, metadata and the book rows of the counting days) in one join, so they are shuffled once and
+descriptions never travel with them.
 """
 
 from __future__ import annotations
@@ -42,6 +43,16 @@ def enrich_with_meta(lines: DataFrame, meta: DataFrame) -> DataFrame:
     return lines.join(m, lines.sku == m.meta_sku, "left")
 
 
+def _with_day_and_depot(lines: DataFrame, rules: ReconcileRules, site_depots: DataFrame | None) -> DataFrame:
+    """Each line with the day (``__day``) and the depot (``__want_depot``) whose book row it is compared with."""
+    own = F.lit(None)
+    if site_depots is not None:
+        lines = lines.join(site_depots.select("site", F.col("depot").alias("__own_depot")), "site", "left")
+        own = F.col("__own_depot")
+    return lines.withColumn("__day", calendar_day("counted_at")).withColumn(
+        "__want_depot", F.coalesce(own, _depot(rules))).drop("__own_depot")
+
+
 def match_book_stock(lines: DataFrame, book: DataFrame,
                      rules: ReconcileRules = DEFAULT_RULES,
                      site_depots: DataFrame | None = None) -> DataFrame:
@@ -50,12 +61,7 @@ def match_book_stock(lines: DataFrame, book: DataFrame,
     to another day.  ``site_depots`` (site, depot; a site once) goes before the rules."""
     b = book.select(F.col("sku").alias("__bsku"), F.col("stock_date"),
                     F.col("depot").alias("__bdepot"), F.col("qty").alias("book_qty"))
-    own = F.lit(None)
-    if site_depots is not None:
-        lines = lines.join(site_depots.select("site", F.col("depot").alias("__own_depot")), "site", "left")
-        own = F.col("__own_depot")
-    keyed = lines.withColumn("__day", calendar_day("counted_at")).withColumn(
-        "__want_depot", F.coalesce(own, _depot(rules))).drop("__own_depot")
+    keyed = _with_day_and_depot(lines, rules, site_depots)
     cond = ((keyed.meta_sku == b.__bsku) & (keyed.__day == b.stock_date)
             & (keyed.__want_depot == b.__bdepot))
     return (keyed.join(b, cond, "left")
@@ -91,16 +97,22 @@ def with_all_figures(lines: DataFrame, counts: DataFrame, meta: DataFrame, book:
     """Some of the lines in ``counts`` with their total, metadata and book row.
 
     Gives what ``attach_site_totals``, ``enrich_with_meta`` and ``match_book_stock`` give one after
-    the other, but the lines are shuffled twice instead of once for each of them.
+    the other, but the lines are shuffled once instead of once for each of them.  A SKU brings
+    along its book rows of the days on which anything was counted; ``book`` has one row per key.
     """
-    booked = match_book_stock(lines.withColumn("meta_sku", F.col("sku")), book, rules, site_depots).drop("meta_sku")
+    days = counts.select(calendar_day("counted_at").alias("stock_date")).distinct()
+    books = book.join(days, "stock_date", "left_semi").groupBy(F.col("sku").alias("meta_sku")).agg(
+        F.collect_list(F.struct("stock_date", "depot")).alias("__books"), F.collect_list(F.struct("qty")).alias("__qtys"))
     totals = site_totals(counts).groupBy("sku").agg(F.collect_list(F.struct("site", "total")).alias("__totals"))
-    known = with_group_figures(booked, enrich_with_meta(totals, meta), ["sku"])
+    figures = enrich_with_meta(totals, meta).join(books, "meta_sku", "left")
+    known = with_group_figures(_with_day_and_depot(lines, rules, site_depots), figures, ["sku"])
     own = F.filter("__totals", lambda t: t["site"].eqNullSafe(F.col("site")))
-    return known.withColumns({
-        "counted_total": own[0]["total"],
-        **{c: F.when(F.col("meta_sku").isNotNull(), F.col(c)) for c in ("book_qty", "depot", "stock_date")},
-    }).drop("__totals")
+    place = F.array_position("__books", F.struct(F.col("__day").alias("stock_date"), F.col("__want_depot").alias("depot")))
+    found = known.withColumns({"counted_total": own[0]["total"], "__place": F.nullif(place, F.lit(0)).cast("int")})
+    return found.withColumns({
+        "book_qty": F.get("__qtys", F.col("__place") - 1)["qty"],
+        **{c: F.when(F.col("__place").isNotNull(), F.col(of)) for c, of in (("depot", "__want_depot"), ("stock_date", "__day"))},
+    }).drop("__totals", "__books", "__qtys", "__place", "__day", "__want_depot")
 
 
 def reconciled_lines(counts: DataFrame, meta: DataFrame, book: DataFrame,
