@@ -25,6 +25,17 @@ def test_first_last_and_reopened(spark):
         "back": (D[0], D[4], 3, True, True, None), "once": (D[3], D[3], 1, False, False, 9)}
 
 
+def test_runs_without_new_workbooks_write_nothing_for_them(spark):
+    folder = data_dir("odd")
+    store, sources = runs.seeded_store(spark, folder), Sources.from_folder(spark, folder)
+    tables = ["book_stock", "corrections", "book_stock_repeats", "corrections_repeats", "rejected_rows", "load_audit", "import_ledger"]
+    load = lambda: [stage(store, sources) for stage in (pipelines.ingest_book_stock, pipelines.ingest_corrections)]
+    assert all(m["files_recorded"] > 0 for m in load())
+    stored = [store.loads(t) for t in tables]
+    sources = pipelines.arrived_before(sources, datetime(2020, 1, 1))  # before any workbook
+    assert load() == [{"rows_added": 0, "files_recorded": 0}] * 2 and [store.loads(t) for t in tables] == stored
+
+
 def test_runs_build_on_each_other_and_can_be_repeated(spark):
     folder = data_dir("odd")
     store, sources = runs.seeded_store(spark, folder), Sources.from_folder(spark, folder)
