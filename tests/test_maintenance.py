@@ -13,7 +13,7 @@ from stockrecon.operators.changes import report_changes
 from stockrecon.plans import maintenance, pipelines
 from stockrecon.plans.pipelines import Sources
 from stockrecon.plans.state import StateStore
-from stockrecon.schemas import LINE_KEY, REPORT, REPORT_COLUMNS
+from stockrecon.schemas import BOOK_STOCK, LINE_KEY, REPORT, REPORT_COLUMNS
 from tests.golden import BOOK_HEADER, D1, D2, write_inputs
 
 # Made-up workbooks: the first takes keys that other files hold too, the second is a copy
@@ -106,3 +106,12 @@ def test_report_changes_and_reasons(spark):
         "balanced": ("left", "total", 5, None, 6, None, 1, None), "new": ("entered", "new_line", None, 1, None, None, None, None),
         "grown": ("entered", "total", None, 8, None, 7, None, -1)}
     assert report_changes(after, after, keys("new"), keys("new")).count() == 0 and LINE_KEY == ["sku", "section", "site", "location", "counted_by"]
+
+
+def test_folders_of_some_days_of_the_book(spark, tmp_folder):
+    days = [dt.date(2026, 3, n) for n in (2, 3, 4)]
+    store = StateStore(spark, tmp_folder)
+    for day in days:
+        store.append("book_stock", spark.createDataFrame([("a", day, day.day, "00"), ("a", days[0], 9, "FE")], BOOK_STOCK))
+    rows = store.rows_of("book_stock", store.loads("book_stock", {days[1], dt.date(2020, 1, 1)})).collect()
+    assert [(r.stock_date, r.qty) for r in rows] == [(days[1], 3)] and store.loads("book_stock", set()) == []
