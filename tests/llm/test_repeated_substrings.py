@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from stockrecon.llm import repeated_substrings as rs
 
@@ -65,3 +67,18 @@ def test_maximal_repeats_of_a_small_text():
 
 def test_empty_table(spark):
     assert rs.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_block_takes_a_few_times_its_text():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(2000)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    block = pa.table({"doc_id": ids, "text": texts, "row_key": ids, "block": pa.array([0] * len(texts), pa.int32())})
+    send = rs._block_anchors(3)
+    send(block.slice(0, 10))  # makes what is kept for later calls
+    tracemalloc.start()
+    try:
+        send(block)
+        assert tracemalloc.get_traced_memory()[1] < 8 * 2000 * len(texts)
+    finally:
+        tracemalloc.stop()
