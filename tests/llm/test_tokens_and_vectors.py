@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -78,3 +79,24 @@ def test_words_of_equal_hash_keep_their_own_ids(spark, tmp_folder):
     token_files.write_token_files(docs, f"{tmp_folder}/ids", path("word_bpe_49k.json"), 2, 1)
     for r in token_files.read_token_files(spark, f"{tmp_folder}/ids").collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
+
+
+def test_table_of_known_words_grows_in_many_steps():
+    encoded = []
+
+    def encode(chunks):
+        encoded.extend(chunks)
+        return [np.frombuffer(c.encode(), np.uint8).astype(np.int32).tobytes() for c in chunks]
+
+    table, rng = bpe.ChunkTable(encode), np.random.default_rng(2)
+    for n in (1, 50, 3, 400, 7, 7, 1000):
+        texts = [" ".join(map(str, rng.integers(0, 900, n))), "", " 5 5"]
+        values, _, of_text = table.look_up(pa.array(texts), bpe.word_starts)
+        assert bytes(values.astype(np.uint8)).decode() == "".join(texts) and len(of_text) == 4
+    assert len(encoded) == len(set(encoded)) == len(table) and len(table.levels) < 10
+
+
+def test_words_are_remembered_once():
+    codec = bpe.BytePairCodec(open(path("byte_bpe_50k.json"), encoding="utf-8").read())
+    codec.encode(pa.array(["these words stand alone, but one"]))
+    assert set(codec.pieces) == {" alone", ","}
